@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from nubila.operators import observations as obs
-from nubila.operators import summary
-from nubila.sources.tables import read_table
+from nubila.operators import quality, regression, streaks, summary, views
+from nubila.sources.tables import read_table, run_dir
 
 
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,3 +52,190 @@ def daily_summary_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def touched_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every station-day with at least one valid reading."""
     return summary.touched_days(obs.valid_readings(_messages(spark, base_dir)))
+
+
+# --- dashboard views -------------------------------------------------------
+
+# Default parameters of the dashboard jobs.
+FILTER_DAY = "2025-10-26"
+INTRADAY_DAY = "2025-11-15"
+HISTORY_FROM = "2025-10-01"
+HISTORY_TO = "2025-12-31"
+LATEST_K = 10
+GAP_THRESHOLD_SECONDS = 600
+
+
+def filter_day(spark: SparkSession, base_dir: str, day: str = FILTER_DAY) -> DataFrame:
+    """Stored observations of one day across stations."""
+    raw = _messages(spark, base_dir)
+    raw = raw.where(views.day_prefilter(F.col("value"), day))
+    return views.filter_day(obs.valid_readings(raw), day)
+
+
+def intraday_series(spark: SparkSession, base_dir: str, day: str = INTRADAY_DAY) -> DataFrame:
+    """One day's readings per station in time order, with position."""
+    raw = _messages(spark, base_dir)
+    raw = raw.where(views.day_prefilter(F.col("value"), day))
+    return views.intraday_series(obs.valid_readings(raw), day)
+
+
+def history_series(
+    spark: SparkSession, base_dir: str, start: str = HISTORY_FROM, end: str = HISTORY_TO
+) -> DataFrame:
+    """Daily summaries of every station over a date range, for charts."""
+    return views.history_series(_stored(spark, base_dir), start, end)
+
+
+def latest_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each station's most recent stored observation."""
+    return views.latest_observations(obs.valid_readings(_messages(spark, base_dir)))
+
+
+def latest_predictions(
+    spark: SparkSession, base_dir: str, k: int = LATEST_K, model: regression.LinearModel | None = None
+) -> DataFrame:
+    """The k most recent predictions of each station."""
+    model = model or STAND_IN_MODEL
+    valid = obs.valid_readings(_messages(spark, base_dir))
+    recent = views.latest_keys(valid, "City", "Schedule", k)
+    stored = obs.latest_per_key(recent.select(*obs.OBSERVATION_COLUMNS, "rank"), ["City", "Schedule"])
+    return regression.score(stored, model, ["City", "Schedule", "rank"]).select(
+        "City", "Schedule", "Prediction", "rank"
+    )
+
+
+def latest_frame_labels(spark: SparkSession, base_dir: str, k: int = LATEST_K) -> DataFrame:
+    """The k most recent labels of each camera."""
+    labels = read_table(spark, base_dir, "frame_labels")
+    rank = F.dense_rank().over(
+        Window.partitionBy("Camera").orderBy(F.col("Schedule").desc(), F.col("seq").desc())
+    )
+    top = labels.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
+    return top.dropDuplicates(["seq"]).select("Camera", "seq", "Schedule", "Evaluate", "rank")
+
+
+# --- data quality ------------------------------------------------------------
+
+
+def reading_quality_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station-day message, correction, sentinel and null counts."""
+    return quality.reading_quality_by_day(obs.valid_readings(_messages(spark, base_dir)))
+
+
+def late_reading_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Station-days that received readings on a later day."""
+    valid = obs.valid_readings(_messages(spark, base_dir), keep=["kafka_ts"])
+    return quality.late_reading_days(valid)
+
+
+def reading_gaps(
+    spark: SparkSession, base_dir: str, threshold_seconds: int = GAP_THRESHOLD_SECONDS
+) -> DataFrame:
+    """Gaps longer than a threshold between a station's consecutive readings."""
+    return quality.reading_gaps(_stored(spark, base_dir), threshold_seconds)
+
+
+# --- regression ----------------------------------------------------------------
+
+# Test values of the stand-in scoring model: intercept 12 and per feature
+# (Temperature, Humidity, Wind, Visibility, Pressure, condition code) a mean,
+# a scale and a weight.
+STAND_IN_MODEL = regression.LinearModel(
+    means=(15.0, 60.0, 8.0, 8.0, 1010.0, 1.0),
+    stds=(8.0, 20.0, 5.0, 4.0, 10.0, 1.0),
+    weights=(1.0, -0.5, 0.3, 0.2, -0.1, 0.7),
+    intercept=12.0,
+)
+
+
+def encode_condition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three-level condition code of every valid reading."""
+    return regression.encode_condition(obs.decode_observations(_messages(spark, base_dir)))
+
+
+def project_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The six model inputs of each stored observation as floats."""
+    return regression.project_features(_stored(spark, base_dir))
+
+
+def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The six model inputs of each stored observation as one vector."""
+    return regression.assemble_features(_stored(spark, base_dir))
+
+
+def score_regression(
+    spark: SparkSession, base_dir: str, model: regression.LinearModel | None = None
+) -> DataFrame:
+    """Prediction for every stored observation."""
+    return regression.score(_stored(spark, base_dir), model or STAND_IN_MODEL, ["City", "Schedule"])
+
+
+def prediction_records(
+    spark: SparkSession, base_dir: str, model: regression.LinearModel | None = None
+) -> DataFrame:
+    """Each valid reading's prediction with its own station, time and inputs."""
+    decoded = obs.decode_observations(_messages(spark, base_dir))
+    inputs = [regression.measure_value(m).cast("float").alias(m) for m in obs.MEASURES]
+    scored = decoded.select(
+        "seq",
+        "City",
+        "Schedule",
+        *inputs,
+        (model or STAND_IN_MODEL).score(regression.feature_columns()).alias("Prediction"),
+    )
+    return scored
+
+
+def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training features centred and scaled by mean and sample deviation."""
+    return regression.standardize_features(read_table(spark, base_dir, "training_rows"))
+
+
+def train_regression(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fit and save the three-stage model; one row per fitted term."""
+    fitted = regression.fit_pipeline(read_table(spark, base_dir, "training_rows"))
+    fitted.write().overwrite().save(model_path or run_dir(spark, "regression_model"))
+    return regression.term_table(spark, regression.model_from_pipeline(fitted))
+
+
+def score_saved_model(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every stored observation with a saved model (trained first if no path is given)."""
+    if model_path is None:
+        model_path = run_dir(spark, "regression_model")
+        regression.fit_pipeline(read_table(spark, base_dir, "training_rows")).write().save(model_path)
+    model = regression.load_model(model_path)
+    return regression.score(_stored(spark, base_dir), model, ["City", "Schedule"])
+
+
+# --- frame labels, streaks and restarts -----------------------------------------------
+
+
+def _labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "frame_labels")
+
+
+def cloudy_run_length(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running length of each camera's cloudy streak at every frame."""
+    runs = streaks.run_lengths(_labels(spark, base_dir))
+    return runs.select("seq", "Camera", "Evaluate", "run_length")
+
+
+def cloudy_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One alert per cloudy streak, on its second frame."""
+    return streaks.cloudy_alerts(_labels(spark, base_dir))
+
+
+def alert_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cloudy-streak alerts as outbox messages naming the station."""
+    alerts = streaks.cloudy_alerts(_labels(spark, base_dir))
+    return streaks.alert_outbox(alerts, read_table(spark, base_dir, "stations"))
+
+
+def camera_daily_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per camera and day: frames by label and alerts raised."""
+    return streaks.camera_daily_label_counts(_labels(spark, base_dir))
+
+
+def flag_restart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Restart flag of every classified frame."""
+    return streaks.flag_restart(_labels(spark, base_dir))

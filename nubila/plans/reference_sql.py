@@ -78,3 +78,220 @@ SELECT City, CAST(Schedule AS DATE) AS Day, count(DISTINCT seq) AS messages, max
 FROM valid GROUP BY City, CAST(Schedule AS DATE)
 """
 )
+
+DAILY_SUMMARY_TEXT_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + """,
+raw AS (
+    SELECT City, Day,
+           avg(coalesce(Temperature, -999)) AS TempAvg, min(coalesce(Temperature, -999)) AS TempMin,
+           max(coalesce(Temperature, -999)) AS TempMax, avg(coalesce(Humidity, -999)) AS Humidity,
+           avg(coalesce(Visibility, -999)) AS Visibility, avg(coalesce(Wind, -999)) AS WindAvg,
+           max(coalesce(Wind, -999)) AS WindMax, avg(coalesce(Pressure, -999)) AS Pressure
+    FROM stored GROUP BY City, Day
+)
+SELECT City, Day,
+"""
+    + ",\n".join(
+        f"CASE WHEN {m} < 0 THEN '(' || CAST(CAST(round_even(abs({m}), 0) AS BIGINT) AS VARCHAR) || ')' "
+        f"ELSE CAST(CAST(round_even({m}, 0) AS BIGINT) AS VARCHAR) END AS {m}"
+        for m in ("TempAvg", "TempMin", "TempMax", "Humidity", "Visibility", "WindAvg", "WindMax", "Pressure")
+    )
+    + "\nFROM raw"
+)
+
+HISTORY_SERIES_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + _SUMMARY_SELECT
+    + "WHERE Day BETWEEN DATE '2025-10-01' AND DATE '2025-12-31' GROUP BY City, Day ORDER BY City, Day"
+)
+
+FILTER_DAY_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + """
+SELECT City, Schedule, seq, Temperature, Humidity, Wind, Visibility, Pressure, Condition
+FROM stored WHERE Day = DATE '2025-10-26'
+"""
+)
+
+INTRADAY_SERIES_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + """
+SELECT City, Schedule, seq, Temperature, Humidity, Wind, Visibility, Pressure, Condition,
+       CAST(row_number() OVER (PARTITION BY City ORDER BY Schedule) AS INTEGER) AS position
+FROM stored WHERE Day = DATE '2025-11-15' ORDER BY City, Schedule
+"""
+)
+
+LATEST_OBSERVATIONS_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + """
+SELECT City, Schedule, seq, Temperature, Humidity, Wind, Visibility, Pressure, Condition
+FROM stored QUALIFY row_number() OVER (PARTITION BY City ORDER BY Schedule DESC) = 1
+"""
+)
+
+# The stand-in scoring model: 12 + sum c (x - m) / s over the five measures
+# (sentinel and null as missing) and the condition code.
+_STAND_IN_PREDICTION = """
+12 + (NULLIF(Temperature, -999) - 15) / 8.0 * 1
+   + (NULLIF(Humidity, -999) - 60) / 20.0 * -0.5
+   + (NULLIF(Wind, -999) - 8) / 5.0 * 0.3
+   + (NULLIF(Visibility, -999) - 8) / 4.0 * 0.2
+   + (NULLIF(Pressure, -999) - 1010) / 10.0 * -0.1
+   + (CASE WHEN Condition IN ('SERENO', 'SERENO O NUBI NON SIGNIFICATIVE') THEN 0
+           WHEN Condition IN ('POCO NUVOLOSO', 'NUVOLOSO') THEN 1 ELSE 2 END - 1) / 1.0 * 0.7
+"""
+
+SCORE_REGRESSION_SQL = (
+    "WITH " + VALID_READINGS_CTE + "SELECT City, Schedule, " + _STAND_IN_PREDICTION + " AS Prediction FROM stored"
+)
+
+LATEST_PREDICTIONS_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + "SELECT City, Schedule, "
+    + _STAND_IN_PREDICTION
+    + """ AS Prediction,
+       CAST(row_number() OVER (PARTITION BY City ORDER BY Schedule DESC) AS INTEGER) AS rank
+FROM stored QUALIFY rank <= 10
+"""
+)
+
+PREDICTION_RECORDS_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + """
+SELECT seq, City, Schedule,
+       CAST(NULLIF(Temperature, -999) AS FLOAT) AS Temperature, CAST(NULLIF(Humidity, -999) AS FLOAT) AS Humidity,
+       CAST(NULLIF(Wind, -999) AS FLOAT) AS Wind, CAST(NULLIF(Visibility, -999) AS FLOAT) AS Visibility,
+       CAST(NULLIF(Pressure, -999) AS FLOAT) AS Pressure, """
+    + _STAND_IN_PREDICTION
+    + " AS Prediction FROM valid"
+)
+
+ENCODE_CONDITION_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + """
+SELECT seq, Condition,
+       CAST(CASE WHEN Condition IN ('SERENO', 'SERENO O NUBI NON SIGNIFICATIVE') THEN 0
+                 WHEN Condition IN ('POCO NUVOLOSO', 'NUVOLOSO') THEN 1 ELSE 2 END AS INTEGER) AS code
+FROM valid
+"""
+)
+
+PROJECT_FEATURES_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + """
+SELECT City, Schedule,
+       CAST(NULLIF(Temperature, -999) AS FLOAT) AS Temperature, CAST(NULLIF(Humidity, -999) AS FLOAT) AS Humidity,
+       CAST(NULLIF(Wind, -999) AS FLOAT) AS Wind, CAST(NULLIF(Visibility, -999) AS FLOAT) AS Visibility,
+       CAST(NULLIF(Pressure, -999) AS FLOAT) AS Pressure,
+       CAST(CASE WHEN Condition IN ('SERENO', 'SERENO O NUBI NON SIGNIFICATIVE') THEN 0
+                 WHEN Condition IN ('POCO NUVOLOSO', 'NUVOLOSO') THEN 1 ELSE 2 END AS FLOAT) AS Condition
+FROM stored
+"""
+)
+
+READING_QUALITY_BY_DAY_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + """
+SELECT City, CAST(Schedule AS DATE) AS Day, count(*) AS messages, count(DISTINCT Schedule) AS times,
+       CAST(sum(coalesce((Temperature = -999)::INT, 0) + coalesce((Humidity = -999)::INT, 0)
+                + coalesce((Wind = -999)::INT, 0) + coalesce((Visibility = -999)::INT, 0)
+                + coalesce((Pressure = -999)::INT, 0)) AS BIGINT) AS sentinels,
+       CAST(sum((Temperature IS NULL)::INT + (Humidity IS NULL)::INT + (Wind IS NULL)::INT
+                + (Visibility IS NULL)::INT + (Pressure IS NULL)::INT) AS BIGINT) AS nulls,
+       count(*) FILTER (WHERE Condition IS NULL) AS null_conditions,
+       count(*) FILTER (WHERE Temperature = -999 AND Humidity = -999 AND Wind = -999
+                          AND Visibility = -999 AND Pressure = -999) AS failed
+FROM valid GROUP BY City, CAST(Schedule AS DATE)
+"""
+)
+
+LATE_READING_DAYS_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + """,
+arrivals AS (
+    SELECT *, timezone('Europe/Rome', kafka_ts) AS arrival FROM valid
+)
+SELECT City, CAST(Schedule AS DATE) AS Day, count(*) AS messages,
+       count(*) FILTER (WHERE CAST(arrival AS DATE) > CAST(Schedule AS DATE)) AS late,
+       max(date_diff('microsecond', Schedule, arrival) / 3.6e9)
+           FILTER (WHERE CAST(arrival AS DATE) > CAST(Schedule AS DATE)) AS max_delay_hours
+FROM arrivals GROUP BY City, CAST(Schedule AS DATE)
+HAVING count(*) FILTER (WHERE CAST(arrival AS DATE) > CAST(Schedule AS DATE)) > 0
+"""
+)
+
+READING_GAPS_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + """,
+pairs AS (
+    SELECT City, lag(Schedule) OVER (PARTITION BY City ORDER BY Schedule) AS gap_start, Schedule AS gap_end
+    FROM stored
+)
+SELECT City, gap_start, gap_end, date_diff('second', gap_start, gap_end) AS gap_seconds
+FROM pairs WHERE gap_start IS NOT NULL AND date_diff('second', gap_start, gap_end) > 600
+"""
+)
+
+# Run length of the cloudy streak at every distinct frame label, per camera
+# in seq order.
+RUN_LENGTH_CTE = """
+labels AS (
+    SELECT DISTINCT ON (seq) * FROM frame_labels
+),
+grouped AS (
+    SELECT *, sum(CASE WHEN Evaluate = 'nuvoloso' THEN 0 ELSE 1 END)
+                  OVER (PARTITION BY Camera ORDER BY seq ROWS UNBOUNDED PRECEDING) AS grp
+    FROM labels
+),
+runs AS (
+    SELECT *, CAST(CASE WHEN Evaluate = 'nuvoloso'
+                        THEN row_number() OVER (PARTITION BY Camera, grp ORDER BY seq)
+                             - CASE WHEN grp > 0 THEN 1 ELSE 0 END
+                        ELSE 0 END AS BIGINT) AS run_length
+    FROM grouped
+)
+"""
+
+CLOUDY_RUN_LENGTH_SQL = "WITH " + RUN_LENGTH_CTE + "SELECT seq, Camera, Evaluate, run_length FROM runs"
+
+CLOUDY_ALERTS_SQL = "WITH " + RUN_LENGTH_CTE + "SELECT Camera, seq, Schedule FROM runs WHERE run_length = 2"
+
+CAMERA_DAILY_LABEL_COUNTS_SQL = (
+    "WITH "
+    + RUN_LENGTH_CTE
+    + """
+SELECT Camera, CAST(Schedule AS DATE) AS Day, count(*) AS frames,
+       count(*) FILTER (WHERE Evaluate = 'nd') AS nd,
+       count(*) FILTER (WHERE Evaluate = 'nuvoloso') AS cloudy,
+       count(*) FILTER (WHERE Evaluate IS NULL OR Evaluate NOT IN ('nd', 'nuvoloso')) AS other,
+       count(*) FILTER (WHERE run_length = 2) AS alerts
+FROM runs GROUP BY Camera, CAST(Schedule AS DATE)
+"""
+)
+
+FLAG_RESTART_SQL = """
+SELECT DISTINCT ON (seq) seq, Camera,
+       CASE WHEN Evaluate = 'nd' THEN 'True' ELSE 'False' END AS restart_request
+FROM frame_labels
+"""
+
+LATEST_FRAME_LABELS_SQL = """
+WITH labels AS (SELECT DISTINCT ON (seq) * FROM frame_labels)
+SELECT Camera, seq, Schedule, Evaluate,
+       CAST(row_number() OVER (PARTITION BY Camera ORDER BY Schedule DESC, seq DESC) AS INTEGER) AS rank
+FROM labels QUALIFY rank <= 10
+"""

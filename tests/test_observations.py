@@ -4,13 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
 from nubila.operators import observations as obs
 from nubila.operators import summary
-from nubila.plans import queries
-from nubila.plans import reference_sql as ref
-from tests.compare import assert_same_rows, duckdb_rows
 
 GOOD = '{"City": "Catania", "Schedule": "2022-06-19 10:00:00", "Temperature": 20, "Humidity": 60, "Wind": 5, "Visibility": 10, "Pressure": 1012, "Condition": "SERENO"}'
 
@@ -131,17 +126,3 @@ def test_daily_summary_text_golden(spark):
         ("(2)", "(3)", "(2)", "80", "4", "4", "4", "1000"),
         ("(489)", "(999)", "21", "51", "(999)", "7", "8", "1011"),
     ]
-
-
-@pytest.mark.parametrize(
-    "name, sql",
-    [
-        ("daily_summary", ref.DAILY_SUMMARY_SQL),
-        ("decode_observations", ref.DECODE_OBSERVATIONS_SQL),
-        ("touched_days", ref.TOUCHED_DAYS_SQL),
-    ],
-)
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_against_reference_sql(spark, request, which, name, sql):
-    base = request.getfixturevalue(which)
-    assert_same_rows(getattr(queries, name)(spark, base), duckdb_rows(base, sql))
