@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nubila.operators import observations as obs
-from nubila.operators import quality, regression, streaks, summary, views
+from nubila.operators import archive, quality, regression, store, streaks, summary, views
+from nubila.sources import archives as sources_archives
 from nubila.sources.tables import read_table, run_dir
 
 
@@ -239,3 +240,141 @@ def camera_daily_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def flag_restart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Restart flag of every classified frame."""
     return streaks.flag_restart(_labels(spark, base_dir))
+
+
+# --- bulk archives ----------------------------------------------------------------
+
+
+def _archive_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "archive_lines")
+
+
+def bulk_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily-summary archive as a typed table."""
+    return archive.bulk_archive_load(_archive_lines(spark, base_dir))
+
+
+def reading_archive_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The readings archive as a typed observation table."""
+    return archive.reading_archive_load(_archive_lines(spark, base_dir))
+
+
+def merge_history_and_live(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archived and live readings merged, live replacing archived per key."""
+    archived = archive.reading_documents(_archive_lines(spark, base_dir))
+    live = obs.valid_readings(_messages(spark, base_dir))
+    return archive.merge_history_and_live(archived, live)
+
+
+def split_new_and_existing_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each touched station-day already has a stored summary."""
+    summaries = archive.summary_documents(_archive_lines(spark, base_dir))
+    live = obs.valid_readings(_messages(spark, base_dir))
+    return archive.split_new_and_existing_days(live, summaries)
+
+
+def _recomputed_live_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return summary.daily_summary(_stored(spark, base_dir))
+
+
+def archive_summary_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archived summaries that disagree with a recomputation from live readings."""
+    archived = archive.bulk_archive_load(_archive_lines(spark, base_dir))
+    return archive.archive_summary_drift(archived, _recomputed_live_days(spark, base_dir))
+
+
+def bulk_archive_update(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The summary archive with recomputed station-days rewritten."""
+    return archive.bulk_archive_update(_archive_lines(spark, base_dir), _recomputed_live_days(spark, base_dir))
+
+
+def replace_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored summaries with every station-day touched by live readings recomputed.
+
+    The stored summaries are loaded from the archive into a day-partitioned
+    table; the recomputed station-days then replace only their own rows.
+    """
+    lines = _archive_lines(spark, base_dir)
+    live = obs.valid_readings(_messages(spark, base_dir))
+    readings = archive.merge_history_and_live(archive.reading_documents(lines), live)
+    touched = archive.live_days(live)
+    days = readings.withColumn("Day", F.to_date("Schedule")).join(touched, ["City", "Day"], "left_semi")
+    fresh = summary.daily_summary(days)
+    root = run_dir(spark, "replace_daily_summary")
+    table = store.SummaryStore(spark, f"{root}/daily_summary")
+    table.overwrite(archive.bulk_archive_load(lines))
+    table.replace(fresh, staging=f"{root}/_staging")
+    return table.read().select(*summary.SUMMARY_COLUMNS)
+
+
+# --- keyed tables ---------------------------------------------------------------------
+
+
+def upsert_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The day-partitioned observations table after merging every message."""
+    root = run_dir(spark, "upsert_observations")
+    parsed = obs.parse_readings(_messages(spark, base_dir))
+    parsed.where(F.col("reason").isNotNull()).select("seq", "reason", "value").dropDuplicates(
+        ["seq"]
+    ).write.mode("overwrite").parquet(f"{root}/rejects")
+    valid = parsed.where(F.col("reason").isNull()).select(*obs.OBSERVATION_COLUMNS)
+    table = store.ObservationStore(spark, f"{root}/observations")
+    table.merge(store.with_day(valid), f"{root}/_staging")
+    return table.read().select(*obs.OBSERVATION_COLUMNS, "Day")
+
+
+def upsert_predictions(
+    spark: SparkSession, base_dir: str, model: regression.LinearModel | None = None
+) -> DataFrame:
+    """The predictions table, scored from the winning observation of each key."""
+    from nubila.streaming.readings import prediction_rows
+
+    root = run_dir(spark, "upsert_predictions")
+    valid = obs.valid_readings(_messages(spark, base_dir))
+    observations = store.ObservationStore(spark, f"{root}/observations")
+    rows = store.with_day(valid)
+    days = observations.touched_days(rows)
+    observations.merge(rows, f"{root}/_staging/observations")
+    predictions = store.PredictionStore(spark, f"{root}/predictions")
+    predictions.replace_days(
+        prediction_rows(observations.read_days(days), model or STAND_IN_MODEL),
+        days,
+        f"{root}/_staging/predictions",
+    )
+    return predictions.read().select(
+        "City", "Schedule", *obs.MEASURES, "Prediction"
+    )
+
+
+def archive_bootstrap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load both archives into typed tables; one row count per table.
+
+    Archived readings carry ``seq`` -1, so any live message replaces them.
+    Unreadable lines are quarantined.
+    """
+    root = run_dir(spark, "archive_bootstrap")
+    lines = _archive_lines(spark, base_dir)
+    sources_archives.unreadable_lines(lines).write.mode("overwrite").parquet(f"{root}/quarantine")
+    readings = archive.reading_archive_load(lines).select(
+        "City", "Schedule", F.lit(-1).cast("bigint").alias("seq"), *obs.MEASURES, "Condition"
+    )
+    observations = store.ObservationStore(spark, f"{root}/observations")
+    observations.overwrite(store.with_day(readings))
+    summaries = store.SummaryStore(spark, f"{root}/daily_summary")
+    summaries.overwrite(archive.bulk_archive_load(lines))
+    counts = [
+        observations.read().select("City", "Schedule").distinct().agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit("observations").alias("table"), "rows"),
+        summaries.read().select("City", "Day").distinct().agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit("daily_summary").alias("table"), "rows"),
+    ]
+    return counts[0].unionByName(counts[1])
+
+
+def bulk_archive_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export stored observations as archive records and size-bounded NDJSON files."""
+    root = run_dir(spark, "bulk_archive_export")
+    archive.export_records(_stored(spark, base_dir)).write.mode("overwrite").parquet(f"{root}/records")
+    records = spark.read.parquet(f"{root}/records")
+    sources_archives.write_archive(records, f"{root}/archive", mode="overwrite")
+    return records

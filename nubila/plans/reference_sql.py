@@ -295,3 +295,209 @@ SELECT Camera, seq, Schedule, Evaluate,
        CAST(row_number() OVER (PARTITION BY Camera ORDER BY Schedule DESC, seq DESC) AS INTEGER) AS rank
 FROM labels QUALIFY rank <= 10
 """
+
+# Document lines of the bulk archives: JSON objects without a top-level
+# index field, with their position (file, then line number).
+ARCHIVE_DOCS_CTE = """
+docs AS (
+    SELECT archive, line_id, file, line_no, CAST(line AS JSON) AS j
+    FROM archive_lines
+    WHERE json_valid(line) AND json_type(line) = 'OBJECT' AND json_extract(line, '$.index') IS NULL
+),
+"""
+
+
+def _archived_measure(m: str) -> str:
+    return (
+        f"CASE WHEN json_type(j, '$.{m}') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.{m}'), '[0-9]+') "
+        f"THEN TRY_CAST(json_extract_string(j, '$.{m}') AS INTEGER) "
+        f"WHEN json_type(j, '$.{m}') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.{m}'), '\\([0-9]+\\)') "
+        f"THEN TRY_CAST(-TRY_CAST(regexp_extract(json_extract_string(j, '$.{m}'), '[0-9]+') AS BIGINT) AS INTEGER) "
+        f"WHEN json_type(j, '$.{m}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(CAST(json_extract(j, '$.{m}') AS VARCHAR) AS INTEGER) END AS {m}"
+    )
+
+
+def _reading_measure(m: str) -> str:
+    return (
+        f"CASE WHEN json_type(j, '$.{m}') IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(CAST(json_extract(j, '$.{m}') AS VARCHAR) AS INTEGER) END AS {m}"
+    )
+
+
+_SUMMARY_NAMES = ("TempAvg", "TempMin", "TempMax", "Humidity", "Visibility", "WindAvg", "WindMax", "Pressure")
+_MEASURE_NAMES = ("Temperature", "Humidity", "Wind", "Visibility", "Pressure")
+
+SUMMARY_DOCS_CTE = (
+    ARCHIVE_DOCS_CTE
+    + """
+hist_typed AS (
+    SELECT CASE WHEN json_type(j, '$.City') = 'VARCHAR' THEN json_extract_string(j, '$.City') END AS City,
+           CASE WHEN json_type(j, '$.Day') = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(j, '$.Day'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN TRY_CAST(json_extract_string(j, '$.Day') AS DATE) END AS Day,
+           line_id, file, line_no,
+"""
+    + ",\n".join(_archived_measure(m) for m in _SUMMARY_NAMES)
+    + """
+    FROM docs WHERE archive = 'historical'
+),
+hist AS (
+    SELECT * FROM hist_typed WHERE City IS NOT NULL AND Day IS NOT NULL
+),
+hist_latest AS (
+    SELECT * FROM hist QUALIFY row_number() OVER (PARTITION BY City, Day ORDER BY file DESC, line_no DESC) = 1
+),
+"""
+)
+
+_READING_DOCS_BODY = (
+    """
+rows_typed AS (
+    SELECT CASE WHEN json_type(j, '$.City') = 'VARCHAR' THEN json_extract_string(j, '$.City') END AS City,
+           CASE WHEN json_type(j, '$.Schedule') = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(j, '$.Schedule'),
+                                       '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(json_extract_string(j, '$.Schedule'), '%Y-%m-%d %H:%M:%S') END AS Schedule,
+           line_id, file, line_no,
+"""
+    + ",\n".join(_reading_measure(m) for m in _MEASURE_NAMES)
+    + """,
+           CASE WHEN json_type(j, '$.Condition') = 'VARCHAR' THEN json_extract_string(j, '$.Condition') END AS Condition
+    FROM docs WHERE archive = 'daily_rows'
+),
+arch AS (
+    SELECT * FROM rows_typed WHERE City IS NOT NULL AND Schedule IS NOT NULL
+),
+"""
+)
+
+READING_DOCS_CTE = ARCHIVE_DOCS_CTE + _READING_DOCS_BODY
+
+BULK_ARCHIVE_LOAD_SQL = (
+    "WITH "
+    + SUMMARY_DOCS_CTE.rstrip().rstrip(",")
+    + "\nSELECT City, Day, "
+    + ", ".join(_SUMMARY_NAMES)
+    + " FROM hist_latest"
+)
+
+READING_ARCHIVE_LOAD_SQL = (
+    "WITH "
+    + READING_DOCS_CTE.rstrip().rstrip(",")
+    + """
+SELECT City, Schedule, line_id, Temperature, Humidity, Wind, Visibility, Pressure, Condition
+FROM arch QUALIFY row_number() OVER (PARTITION BY City, Schedule ORDER BY file DESC, line_no DESC) = 1
+"""
+)
+
+MERGE_HISTORY_AND_LIVE_SQL = (
+    "WITH "
+    + READING_DOCS_CTE
+    + VALID_READINGS_CTE
+    + """,
+both_sides AS (
+    SELECT City, Schedule, 'live' AS source, Temperature, Humidity, Wind, Visibility, Pressure, Condition,
+           1 AS r, seq, '' AS file, 0 AS line_no FROM valid
+    UNION ALL
+    SELECT City, Schedule, 'archive', Temperature, Humidity, Wind, Visibility, Pressure, Condition,
+           0, 0, file, line_no FROM arch
+)
+SELECT City, Schedule, source, Temperature, Humidity, Wind, Visibility, Pressure, Condition
+FROM both_sides
+QUALIFY row_number() OVER (PARTITION BY City, Schedule ORDER BY r DESC, seq DESC, file DESC, line_no DESC) = 1
+"""
+)
+
+SPLIT_NEW_AND_EXISTING_DAYS_SQL = (
+    "WITH "
+    + SUMMARY_DOCS_CTE
+    + VALID_READINGS_CTE
+    + """
+SELECT DISTINCT v.City, CAST(v.Schedule AS DATE) AS Day,
+       CASE WHEN EXISTS (SELECT 1 FROM hist h WHERE h.City = v.City AND h.Day = CAST(v.Schedule AS DATE))
+            THEN 'update' ELSE 'insert' END AS status
+FROM valid v
+"""
+)
+
+ARCHIVE_SUMMARY_DRIFT_SQL = (
+    "WITH "
+    + SUMMARY_DOCS_CTE
+    + VALID_READINGS_CTE
+    + ", recomputed AS ("
+    + _SUMMARY_SELECT
+    + "GROUP BY City, Day)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT a.City, a.Day, '{m}' AS measure, a.{m} AS archived, r.{m} AS recomputed "
+        f"FROM hist_latest a JOIN recomputed r ON a.City = r.City AND a.Day = r.Day "
+        f"WHERE a.{m} IS DISTINCT FROM r.{m}"
+        for m in _SUMMARY_NAMES
+    )
+)
+
+REPLACE_DAILY_SUMMARY_SQL = (
+    "WITH "
+    + SUMMARY_DOCS_CTE
+    + _READING_DOCS_BODY
+    + VALID_READINGS_CTE
+    + """,
+merged AS (
+    SELECT * FROM (
+        SELECT City, Schedule, Temperature, Humidity, Wind, Visibility, Pressure, 1 AS r, seq, '' AS file, 0 AS line_no
+        FROM valid
+        UNION ALL
+        SELECT City, Schedule, Temperature, Humidity, Wind, Visibility, Pressure, 0, 0, file, line_no FROM arch
+    ) QUALIFY row_number() OVER (PARTITION BY City, Schedule ORDER BY r DESC, seq DESC, file DESC, line_no DESC) = 1
+),
+touched AS (
+    SELECT DISTINCT City, CAST(Schedule AS DATE) AS Day FROM valid
+),
+fresh AS (
+    SELECT m.City, CAST(m.Schedule AS DATE) AS Day,
+           CAST(round_even(avg(NULLIF(Temperature, -999)), 0) AS INTEGER) AS TempAvg,
+           min(NULLIF(Temperature, -999)) AS TempMin,
+           max(NULLIF(Temperature, -999)) AS TempMax,
+           CAST(round_even(avg(NULLIF(Humidity, -999)), 0) AS INTEGER) AS Humidity,
+           CAST(round_even(avg(NULLIF(Visibility, -999)), 0) AS INTEGER) AS Visibility,
+           CAST(round_even(avg(NULLIF(Wind, -999)), 0) AS INTEGER) AS WindAvg,
+           max(NULLIF(Wind, -999)) AS WindMax,
+           CAST(round_even(avg(NULLIF(Pressure, -999)), 0) AS INTEGER) AS Pressure
+    FROM merged m JOIN touched t ON m.City = t.City AND CAST(m.Schedule AS DATE) = t.Day
+    GROUP BY m.City, CAST(m.Schedule AS DATE)
+)
+SELECT City, Day, TempAvg, TempMin, TempMax, Humidity, Visibility, WindAvg, WindMax, Pressure FROM hist_latest h
+WHERE NOT EXISTS (SELECT 1 FROM touched t WHERE t.City = h.City AND t.Day = h.Day)
+UNION ALL
+SELECT * FROM fresh
+"""
+)
+
+UPSERT_OBSERVATIONS_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + "SELECT City, Schedule, seq, Temperature, Humidity, Wind, Visibility, Pressure, Condition, Day FROM stored"
+)
+
+UPSERT_PREDICTIONS_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + """
+SELECT City, Schedule,
+       CAST(NULLIF(Temperature, -999) AS FLOAT) AS Temperature, CAST(NULLIF(Humidity, -999) AS FLOAT) AS Humidity,
+       CAST(NULLIF(Wind, -999) AS FLOAT) AS Wind, CAST(NULLIF(Visibility, -999) AS FLOAT) AS Visibility,
+       CAST(NULLIF(Pressure, -999) AS FLOAT) AS Pressure, """
+    + _STAND_IN_PREDICTION
+    + " AS Prediction FROM stored"
+)
+
+ARCHIVE_BOOTSTRAP_SQL = (
+    "WITH "
+    + SUMMARY_DOCS_CTE
+    + _READING_DOCS_BODY.rstrip().rstrip(",")
+    + """
+SELECT 'observations' AS "table", count(DISTINCT (City, Schedule)) AS rows FROM arch
+UNION ALL
+SELECT 'daily_summary', count(DISTINCT (City, Day)) FROM hist
+"""
+)

@@ -30,6 +30,12 @@ CASES = [
     ("camera_daily_label_counts", ref.CAMERA_DAILY_LABEL_COUNTS_SQL),
     ("flag_restart", ref.FLAG_RESTART_SQL),
     ("latest_frame_labels", ref.LATEST_FRAME_LABELS_SQL),
+    ("bulk_archive_load", ref.BULK_ARCHIVE_LOAD_SQL),
+    ("reading_archive_load", ref.READING_ARCHIVE_LOAD_SQL),
+    ("merge_history_and_live", ref.MERGE_HISTORY_AND_LIVE_SQL),
+    ("split_new_and_existing_days", ref.SPLIT_NEW_AND_EXISTING_DAYS_SQL),
+    ("archive_summary_drift", ref.ARCHIVE_SUMMARY_DRIFT_SQL),
+    ("replace_daily_summary", ref.REPLACE_DAILY_SUMMARY_SQL),
 ]
 
 
