@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nubila.operators import observations as obs
-from nubila.operators import archive, quality, regression, store, streaks, summary, views
+from nubila.operators import archive, frames, ingest, quality, regression, store, streaks, summary, views
 from nubila.sources import archives as sources_archives
+from nubila.sources import pages as sources_pages
 from nubila.sources.tables import read_table, run_dir
 
 
@@ -378,3 +379,95 @@ def bulk_archive_export(spark: SparkSession, base_dir: str) -> DataFrame:
     records = spark.read.parquet(f"{root}/records")
     sources_archives.write_archive(records, f"{root}/archive", mode="overwrite")
     return records
+
+
+# --- frames ---------------------------------------------------------------------------
+
+
+def _frames(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "frame_messages")
+
+
+def decode_frames(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frame messages parsed into camera, capture time and image text."""
+    return frames.decode_frames(_frames(spark, base_dir))
+
+
+def frame_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frame messages that cannot be classified, with the first reason."""
+    return frames.frame_rejects(_frames(spark, base_dir))
+
+
+def frame_pixels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decoded pixel grids of every valid frame."""
+    return frames.frame_pixels(_frames(spark, base_dir))
+
+
+def frame_tensors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classifier inputs of every valid frame."""
+    return frames.frame_tensors(_frames(spark, base_dir))
+
+
+def score_frames(spark: SparkSession, base_dir: str, model=None) -> DataFrame:
+    """Classifier scores of every valid frame."""
+    return frames.score_frames(_frames(spark, base_dir), model)
+
+
+def label_frames(spark: SparkSession, base_dir: str, model=None) -> DataFrame:
+    """Label and confidence of every valid frame."""
+    return frames.label_frames(_frames(spark, base_dir), model)
+
+
+def package_frames(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every readable frame resized to 720 x 390 and wrapped as base64 PNG."""
+    return frames.package_frames(_frames(spark, base_dir))
+
+
+def publish_restart_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One restart-request message per classified frame, written keyed by camera."""
+    root = run_dir(spark, "publish_restart_requests")
+    messages = streaks.restart_messages(_labels(spark, base_dir))
+    messages.repartition("key").write.mode("overwrite").parquet(f"{root}/restart_request")
+    return spark.read.parquet(f"{root}/restart_request").select("seq", "key", "value")
+
+
+# --- station pages and routing -------------------------------------------------------------
+
+
+def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "station_pages")
+
+
+def extract_station_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paragraph texts of each fetched page's observation block."""
+    return sources_pages.extract_station_pages(_pages(spark, base_dir))
+
+
+def clean_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Six readings per fetched page, -999 for values that fail to parse."""
+    return ingest.clean_readings(_pages(spark, base_dir))
+
+
+def build_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each page's cleaned reading wrapped as a tagged ingest event."""
+    return ingest.build_events(_pages(spark, base_dir))
+
+
+def station_page_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reading messages from fetched pages, written to the readings topic folder."""
+    root = run_dir(spark, "station_page_ingest")
+    ingest.station_page_ingest(_pages(spark, base_dir)).write.mode("overwrite").parquet(f"{root}/web_data")
+    return spark.read.parquet(f"{root}/web_data").select("page_id", "key", "value")
+
+
+def route_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tagged ingest events routed to their topic folders."""
+    root = run_dir(spark, "route_by_tag")
+    routed = ingest.route_by_tag(read_table(spark, base_dir, "ingest_events"))
+    routed.write.mode("overwrite").partitionBy("topic").parquet(f"{root}/topics")
+    return spark.read.parquet(f"{root}/topics").select("event_id", "topic", "value")
+
+
+def filter_restarts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Control messages that ask for a camera restart."""
+    return ingest.filter_restarts(read_table(spark, base_dir, "control_messages"))

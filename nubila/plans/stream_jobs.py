@@ -11,13 +11,18 @@ production the same queries read Kafka topics via
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nubila.operators import regression
 from nubila.operators.observations import OBSERVATION_COLUMNS
 from nubila.operators.summary import SUMMARY_COLUMNS
 from nubila.plans.queries import STAND_IN_MODEL
 from nubila.sources.tables import read_table, run_dir
-from nubila.sources.topics import folder_topic, land_topic
+from nubila.operators import ingest
+from nubila.sources.topics import folder_topic, land_topic, without_replays
+from nubila.streaming.alerts import start_alert_stream
+from nubila.streaming.frames import FrameTables, start_frame_stream
+from nubila.streaming.labels import start_label_stream
 from nubila.streaming.readings import ReadingTables, start_reading_stream
 
 # Micro-batches a replayed readings table is cut into.
@@ -65,3 +70,194 @@ def stream_observation_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archive records appended by the readings stream, one per valid message."""
     tables = run_reading_stream(spark, base_dir)
     return spark.read.parquet(tables.archive_records).select("seq", "id", "action", "document")
+
+
+# --- topic scans ----------------------------------------------------------------------
+
+# Messages per micro-batch when a frames table is replayed (frames are heavy).
+FRAMES_PER_TRIGGER = 200
+
+
+def _file_sink(frame: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None):
+    writer = frame.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return writer.outputMode("append").trigger(availableNow=True).start()
+
+
+def _replay(spark: SparkSession, base_dir: str, table: str, job: str, rows_per_file=None, files=None):
+    root = run_dir(spark, job)
+    rows = read_table(spark, base_dir, table)
+    land_topic(rows, f"{root}/topic", rows_per_file=rows_per_file, files=files)
+    return root, folder_topic(spark, f"{root}/topic", rows.schema)
+
+
+def observation_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The readings topic read from its earliest message, replays dropped."""
+    root, source = _replay(spark, base_dir, "station_messages", "observation_scan", files=READING_BATCHES)
+    scan = without_replays(source).select("seq", "kafka_ts", "key", "value")
+    _file_sink(scan, f"{root}/scan", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/scan").select("seq", "kafka_ts", "key", "value")
+
+
+def frame_scan(spark: SparkSession, base_dir: str, per_batch: int = FRAMES_PER_TRIGGER) -> DataFrame:
+    """The frames topic read from its earliest message, at most ``per_batch`` a batch."""
+    root, source = _replay(spark, base_dir, "frame_messages", "frame_scan", rows_per_file=per_batch)
+    scan = without_replays(source).select("seq", "kafka_ts", "key", "value")
+    _file_sink(scan, f"{root}/scan", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/scan").select("seq", "kafka_ts", "key", "value")
+
+
+def control_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Restart-request messages decoded, read from the latest offset.
+
+    The stream starts on an empty topic; the table's rows then land after
+    the start, as new messages would.
+    """
+    root = run_dir(spark, "control_scan")
+    rows = read_table(spark, base_dir, "control_messages")
+    rows.limit(0).write.mode("overwrite").parquet(f"{root}/topic")
+    source = folder_topic(spark, f"{root}/topic", rows.schema)
+    decoded = ingest.control_requests(source).select("seq", "kafka_partition", "Camera", "restart_request")
+    query = (
+        decoded.writeStream.format("parquet")
+        .option("path", f"{root}/scan")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(processingTime="0 seconds")
+        .start()
+    )
+    try:
+        land_topic(rows, f"{root}/topic", files=2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return spark.read.parquet(f"{root}/scan").select("seq", "kafka_partition", "Camera", "restart_request")
+
+
+def stream_camera_restarts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per camera: restarts requested on the control topic and the latest one."""
+    root = run_dir(spark, "stream_camera_restarts")
+    rows = read_table(spark, base_dir, "control_messages")
+    rows.limit(0).write.mode("overwrite").parquet(f"{root}/topic")
+    source = folder_topic(spark, f"{root}/topic", rows.schema)
+    tally = ingest.camera_restarts(ingest.filter_restarts(source))
+    table = f"{root}/restarts"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(table)
+
+    query = (
+        tally.writeStream.outputMode("complete")
+        .foreachBatch(publish)
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(processingTime="0 seconds")
+        .start()
+    )
+    try:
+        land_topic(rows, f"{root}/topic", files=2)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return spark.read.parquet(table).select("Camera", "restarts", "last_request")
+
+
+def stream_route_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tagged ingest events routed continuously to their topic folders."""
+    root = run_dir(spark, "stream_route_by_tag")
+    events = read_table(spark, base_dir, "ingest_events")
+    land_topic(events, f"{root}/events", files=READING_BATCHES, order_col="event_id")
+    stream = folder_topic(spark, f"{root}/events", events.schema)
+    _file_sink(ingest.route_by_tag(stream), f"{root}/topics", f"{root}/checkpoint", ["topic"]).awaitTermination()
+    return spark.read.parquet(f"{root}/topics").select("event_id", "topic", "value")
+
+
+# --- frames and labels ------------------------------------------------------------------
+
+
+def run_frame_stream(spark: SparkSession, base_dir: str, per_batch: int = FRAMES_PER_TRIGGER, model=None):
+    """Replay ``frame_messages`` through the frames stream; returns its tables."""
+    root, source = _replay(spark, base_dir, "frame_messages", "frames_stream", rows_per_file=per_batch)
+    tables = FrameTables(f"{root}/tables")
+    start_frame_stream(source, tables, f"{root}/checkpoint", model, trigger={"availableNow": True}).awaitTermination()
+    return tables
+
+
+def stream_frames(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels written by the frames stream, with each frame's restart request."""
+    tables = run_frame_stream(spark, base_dir)
+    labels = spark.read.parquet(tables.labels)
+    requests = spark.read.parquet(tables.restart_requests).select(
+        "seq", F.get_json_object("value", "$.restart_request").alias("restart_request")
+    )
+    return labels.join(requests, "seq", "left").select(
+        "seq", "Camera", "Schedule", "Evaluate", "confidence", "restart_request"
+    )
+
+
+def _label_topic(spark: SparkSession, base_dir: str, job: str):
+    root = run_dir(spark, job)
+    labels = read_table(spark, base_dir, "frame_labels")
+    land_topic(labels, f"{root}/topic", files=READING_BATCHES)
+    return root, folder_topic(spark, f"{root}/topic", labels.schema)
+
+
+def append_frame_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The label store after appending a stream of label batches once each."""
+    root, source = _label_topic(spark, base_dir, "append_frame_labels")
+    store_path = f"{root}/labels"
+    start_label_stream(source, store_path, f"{root}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return spark.read.parquet(store_path).select("seq", "Camera", "Schedule", "ScheduleText", "Evaluate")
+
+
+def stream_cloudy_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts raised by the stateful streak stream over the label topic."""
+    root, source = _label_topic(spark, base_dir, "stream_cloudy_alerts")
+    start_alert_stream(
+        source, f"{root}/outbox", f"{root}/checkpoint", trigger={"availableNow": True}
+    ).awaitTermination()
+    return spark.read.parquet(f"{root}/outbox").select("Camera", "seq", "Schedule")
+
+
+def run_all_streams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Start the readings and frames streams together; stop when either fails.
+
+    Returns one row per stream with the rows of the table it maintains.
+    """
+    root = run_dir(spark, "all_streams")
+    messages = read_table(spark, base_dir, "station_messages")
+    frames_raw = read_table(spark, base_dir, "frame_messages")
+    land_topic(messages, f"{root}/web_data", files=READING_BATCHES)
+    land_topic(frames_raw, f"{root}/web_image", rows_per_file=FRAMES_PER_TRIGGER)
+    readings = ReadingTables(f"{root}/readings")
+    frame_tables = FrameTables(f"{root}/frames")
+    queries = [
+        start_reading_stream(
+            folder_topic(spark, f"{root}/web_data", messages.schema),
+            readings,
+            f"{root}/checkpoints/readings",
+            STAND_IN_MODEL,
+            trigger={"availableNow": True},
+        ),
+        start_frame_stream(
+            folder_topic(spark, f"{root}/web_image", frames_raw.schema),
+            frame_tables,
+            f"{root}/checkpoints/frames",
+            trigger={"availableNow": True},
+        ),
+    ]
+    try:
+        while any(q.isActive for q in queries):
+            spark.streams.awaitAnyTermination()
+            spark.streams.resetTerminated()
+            for q in queries:
+                if q.exception() is not None:
+                    raise RuntimeError(f"stream {q.id} failed") from None
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    observations = spark.read.parquet(readings.observations).agg(F.count(F.lit(1)).alias("rows"))
+    labels = spark.read.parquet(frame_tables.labels).agg(F.count(F.lit(1)).alias("rows"))
+    return observations.select(F.lit("readings").alias("stream"), "rows").unionByName(
+        labels.select(F.lit("frames").alias("stream"), "rows")
+    )
