@@ -70,13 +70,13 @@ class DayPartitionedTable:
         """The distinct days of a batch (a short list: one entry per day)."""
         return [r[0] for r in batch.select(PARTITION).distinct().collect()]
 
-    def merge(self, batch: DataFrame, staging: str) -> DataFrame | None:
+    def merge(self, batch: DataFrame, staging: str, days: list | None = None) -> DataFrame | None:
         """Upsert ``batch``: per key, the row with the highest order wins.
 
-        Returns the merged rows of the touched days (read from the staged
-        copy), or None when the batch is empty.
+        Returns the merged rows of the touched days, or None when the batch
+        is empty.  ``days`` may pass the batch's days when already known.
         """
-        days = self.touched_days(batch)
+        days = self.touched_days(batch) if days is None else days
         if not days:
             return None
         rows = batch
@@ -100,10 +100,19 @@ class DayPartitionedTable:
         self._write_days(combined, staging)
         return self.read_days(days)
 
-    def replace_days(self, rows: DataFrame, days: list, staging: str) -> None:
-        """Overwrite the given day partitions with exactly ``rows``."""
+    def replace_days(self, rows: DataFrame, days: list) -> None:
+        """Overwrite the given day partitions with exactly ``rows``.
+
+        ``rows`` must not be read from this table (it is written directly).
+        """
         if days:
-            self._write_days(rows.where(F.col(PARTITION).isin(days)), staging)
+            (
+                rows.where(F.col(PARTITION).isin(days))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(PARTITION)
+                .parquet(self.path)
+            )
 
 
 def ObservationStore(spark: SparkSession, path: str) -> DayPartitionedTable:

@@ -335,13 +335,9 @@ def upsert_predictions(
     observations = store.ObservationStore(spark, f"{root}/observations")
     rows = store.with_day(valid)
     days = observations.touched_days(rows)
-    observations.merge(rows, f"{root}/_staging/observations")
+    merged = observations.merge(rows, f"{root}/_staging/observations", days)
     predictions = store.PredictionStore(spark, f"{root}/predictions")
-    predictions.replace_days(
-        prediction_rows(observations.read_days(days), model or STAND_IN_MODEL),
-        days,
-        f"{root}/_staging/predictions",
-    )
+    predictions.replace_days(prediction_rows(merged, model or STAND_IN_MODEL), days)
     return predictions.read().select(
         "City", "Schedule", *obs.MEASURES, "Prediction"
     )

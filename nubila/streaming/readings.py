@@ -91,24 +91,25 @@ def process_reading_batch(
         ).parquet(f"{tables.rejects}/batch_id={batch_id}")
 
         valid = parsed.where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS).dropDuplicates(["seq"])
-        rows = store.with_day(valid)
+        rows = store.with_day(valid).persist()
         observations = store.ObservationStore(spark, tables.observations)
         days = observations.touched_days(rows)
         if not days:
+            rows.unpersist()
             return
-        observations.merge(rows, tables.staging("observations"))
-        merged = observations.read_days(days)
+        merged = observations.merge(rows, tables.staging("observations"), days)
 
         predictions = store.PredictionStore(spark, tables.predictions)
-        predictions.replace_days(prediction_rows(merged, model), days, tables.staging("predictions"))
+        predictions.replace_days(prediction_rows(merged, model), days)
 
         touched = rows.select("City", "Day").distinct()
         fresh = summary.daily_summary(merged.join(touched, ["City", "Day"], "left_semi"))
         store.SummaryStore(spark, tables.daily_summary).replace(fresh, tables.staging("daily_summary"))
 
-        records = archive.export_records(valid, keep=("seq",))
-        records.write.mode("overwrite").parquet(f"{tables.archive_records}/batch_id={batch_id}")
-        write_archive(records, f"{tables.archive_text}/batch_id={batch_id}", mode="overwrite")
+        records_path = f"{tables.archive_records}/batch_id={batch_id}"
+        archive.export_records(rows, keep=("seq",)).write.mode("overwrite").parquet(records_path)
+        write_archive(spark.read.parquet(records_path), f"{tables.archive_text}/batch_id={batch_id}", mode="overwrite")
+        rows.unpersist()
     finally:
         parsed.unpersist()
 
