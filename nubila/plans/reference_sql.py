@@ -501,3 +501,147 @@ UNION ALL
 SELECT 'daily_summary', count(DISTINCT (City, Day)) FROM hist
 """
 )
+
+_SCHEDULE_OK = """coalesce(json_type(v, '$.Schedule') = 'VARCHAR'
+             AND regexp_full_match(json_extract_string(v, '$.Schedule'),
+                                   '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             AND try_strptime(json_extract_string(v, '$.Schedule'), '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)"""
+
+OBSERVATION_REJECTS_SQL = (
+    """
+WITH msg AS (SELECT DISTINCT ON (seq) seq, value FROM station_messages),
+checked AS (
+    SELECT seq, value, CASE WHEN coalesce(json_valid(value), false) THEN value END AS v FROM msg
+),
+reasons AS (
+    SELECT seq, value,
+           CASE WHEN v IS NULL THEN 'not_json'
+                WHEN json_type(v) <> 'OBJECT' THEN 'not_object'
+                WHEN coalesce(json_type(v, '$.City'), '') <> 'VARCHAR' THEN 'no_city'
+                WHEN NOT """
+    + _SCHEDULE_OK
+    + """ THEN 'bad_schedule' END AS reason
+    FROM checked
+)
+SELECT seq, reason, value FROM reasons WHERE reason IS NOT NULL
+"""
+)
+
+
+def _lenient(m: str) -> str:
+    return (
+        f"TRY_CAST(trunc(CASE WHEN json_type(v, '$.{m}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+        f"THEN TRY_CAST(CAST(json_extract(v, '$.{m}') AS VARCHAR) AS DOUBLE) "
+        f"WHEN json_type(v, '$.{m}') = 'VARCHAR' AND regexp_full_match(trim(json_extract_string(v, '$.{m}')), "
+        f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST(trim(json_extract_string(v, '$.{m}')) AS DOUBLE) END) AS INTEGER) AS {m}"
+    )
+
+
+CONFORM_TO_SCHEMA_SQL = (
+    """
+WITH msg AS (SELECT DISTINCT ON (seq) seq, value FROM station_messages),
+checked AS (
+    SELECT seq, CASE WHEN coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT' THEN value END AS v
+    FROM msg
+)
+SELECT json_extract_string(v, '$.City') AS City,
+       try_strptime(json_extract_string(v, '$.Schedule'), '%Y-%m-%d %H:%M:%S') AS Schedule, seq,
+"""
+    + ",\n".join(_lenient(m) for m in _MEASURE_NAMES)
+    + """,
+       CASE WHEN json_type(v, '$.Condition') = 'VARCHAR' THEN json_extract_string(v, '$.Condition') END AS Condition
+FROM checked
+WHERE v IS NOT NULL AND json_type(v, '$.City') = 'VARCHAR' AND """
+    + _SCHEDULE_OK
+)
+
+ASSEMBLE_FEATURES_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + """
+SELECT City, Schedule,
+       CASE WHEN NULLIF(Temperature, -999) IS NOT NULL AND NULLIF(Humidity, -999) IS NOT NULL
+             AND NULLIF(Wind, -999) IS NOT NULL AND NULLIF(Visibility, -999) IS NOT NULL
+             AND NULLIF(Pressure, -999) IS NOT NULL
+            THEN [CAST(Temperature AS DOUBLE), CAST(Humidity AS DOUBLE), CAST(Wind AS DOUBLE),
+                  CAST(Visibility AS DOUBLE), CAST(Pressure AS DOUBLE),
+                  CAST(CASE WHEN Condition IN ('SERENO', 'SERENO O NUBI NON SIGNIFICATIVE') THEN 0
+                            WHEN Condition IN ('POCO NUVOLOSO', 'NUVOLOSO') THEN 1 ELSE 2 END AS DOUBLE)] END AS features
+FROM stored
+"""
+)
+
+DECODE_FRAMES_SQL = (
+    """
+WITH msg AS (SELECT DISTINCT ON (seq) seq, key, value FROM frame_messages),
+checked AS (
+    SELECT seq, key, CASE WHEN coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT' THEN value END AS v
+    FROM msg
+)
+SELECT seq,
+       CASE WHEN json_type(v, '$.Camera') = 'VARCHAR' THEN json_extract_string(v, '$.Camera') ELSE key END AS Camera,
+       try_strptime(json_extract_string(v, '$.Schedule'), '%Y-%m-%d %H:%M:%S') AS Schedule,
+       json_extract_string(v, '$.Image') AS Image
+FROM checked
+WHERE v IS NOT NULL AND json_type(v, '$.Image') = 'VARCHAR' AND """
+    + _SCHEDULE_OK
+)
+
+_CONTROL_CTE = """
+WITH checked AS (
+    SELECT *, CASE WHEN coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT' THEN value END AS v
+    FROM control_messages
+),
+requests AS (
+    SELECT seq, kafka_partition, kafka_ts, key AS Camera,
+           CASE WHEN json_type(v, '$.restart_request') = 'VARCHAR'
+                THEN json_extract_string(v, '$.restart_request') END AS restart_request
+    FROM checked
+)
+"""
+
+CONTROL_SCAN_SQL = _CONTROL_CTE + "SELECT seq, kafka_partition, Camera, restart_request FROM requests"
+
+FILTER_RESTARTS_SQL = _CONTROL_CTE + "SELECT seq, Camera, kafka_ts FROM requests WHERE restart_request = 'True'"
+
+STREAM_CAMERA_RESTARTS_SQL = (
+    _CONTROL_CTE
+    + """
+SELECT Camera, count(*) AS restarts, max(kafka_ts) AS last_request
+FROM requests WHERE restart_request = 'True' GROUP BY Camera
+"""
+)
+
+ROUTE_BY_TAG_SQL = """
+SELECT event_id, CASE tag WHEN 'feed.data' THEN 'web_data' ELSE 'web_image' END AS topic, record AS value
+FROM ingest_events WHERE tag IN ('feed.data', 'feed.image')
+"""
+
+OBSERVATION_SCAN_SQL = "SELECT DISTINCT ON (seq) seq, kafka_ts, key, value FROM station_messages"
+
+FRAME_SCAN_SQL = "SELECT DISTINCT ON (seq) seq, kafka_ts, key, value FROM frame_messages"
+
+APPEND_FRAME_LABELS_SQL = """
+SELECT DISTINCT ON (seq) seq, Camera, Schedule, strftime(Schedule, '%Y-%m-%d %H:%M:%S') AS ScheduleText, Evaluate
+FROM frame_labels
+"""
+
+PUBLISH_RESTART_REQUESTS_SQL = """
+SELECT DISTINCT ON (seq) seq, Camera AS key,
+       '{"restart_request":"' || CASE WHEN Evaluate = 'nd' THEN 'True' ELSE 'False' END || '"}' AS value
+FROM frame_labels
+"""
+
+ALERT_OUTBOX_SQL = (
+    "WITH "
+    + RUN_LENGTH_CTE
+    + """,
+cams AS (SELECT DISTINCT ON (Camera) Camera, City FROM stations WHERE Camera IS NOT NULL)
+SELECT r.Camera, r.seq, r.Schedule, c.City,
+       'Bad weather alert for ' || coalesce(c.City, '') || ': the webcam has seen cloudy sky in two consecutive frames'
+           AS message
+FROM runs r LEFT JOIN cams c ON r.Camera = c.Camera
+WHERE r.run_length = 2
+"""
+)

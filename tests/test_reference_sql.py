@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from nubila.plans import queries
+from nubila.plans import queries, stream_jobs
 from nubila.plans import reference_sql as ref
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -36,6 +36,24 @@ CASES = [
     ("split_new_and_existing_days", ref.SPLIT_NEW_AND_EXISTING_DAYS_SQL),
     ("archive_summary_drift", ref.ARCHIVE_SUMMARY_DRIFT_SQL),
     ("replace_daily_summary", ref.REPLACE_DAILY_SUMMARY_SQL),
+    ("observation_rejects", ref.OBSERVATION_REJECTS_SQL),
+    ("conform_to_schema", ref.CONFORM_TO_SCHEMA_SQL),
+    ("assemble_features", ref.ASSEMBLE_FEATURES_SQL),
+    ("decode_frames", ref.DECODE_FRAMES_SQL),
+    ("filter_restarts", ref.FILTER_RESTARTS_SQL),
+    ("route_by_tag", ref.ROUTE_BY_TAG_SQL),
+    ("publish_restart_requests", ref.PUBLISH_RESTART_REQUESTS_SQL),
+    ("alert_outbox", ref.ALERT_OUTBOX_SQL),
+]
+
+STREAM_CASES = [
+    ("control_scan", ref.CONTROL_SCAN_SQL),
+    ("stream_cloudy_alerts", ref.CLOUDY_ALERTS_SQL),
+    ("stream_camera_restarts", ref.STREAM_CAMERA_RESTARTS_SQL),
+    ("observation_scan", ref.OBSERVATION_SCAN_SQL),
+    ("frame_scan", ref.FRAME_SCAN_SQL),
+    ("append_frame_labels", ref.APPEND_FRAME_LABELS_SQL),
+    ("stream_route_by_tag", ref.ROUTE_BY_TAG_SQL),
 ]
 
 
@@ -44,3 +62,8 @@ CASES = [
 def test_job_matches_reference_sql(spark, request, which, name, sql):
     base = request.getfixturevalue(which)
     assert_same_rows(getattr(queries, name)(spark, base), duckdb_rows(base, sql))
+
+
+@pytest.mark.parametrize("name, sql", STREAM_CASES, ids=[c[0] for c in STREAM_CASES])
+def test_stream_job_matches_reference_sql(spark, odd_dir, name, sql):
+    assert_same_rows(getattr(stream_jobs, name)(spark, odd_dir), duckdb_rows(odd_dir, sql))
