@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nubila.functions.jsonfields import field, is_json_string, is_object, json_int, json_string, parse_json
+from nubila.functions.jsonfields import field, is_json_string, is_object, json_string, parse_json
 from nubila.functions.timefmt import parse_schedule_text
 
 MEASURES = ("Temperature", "Humidity", "Wind", "Visibility", "Pressure")
@@ -31,35 +31,70 @@ NO_CITY = "no_city"
 BAD_SCHEDULE = "bad_schedule"
 
 
-def reject_reason(doc: Column, schedule: Column) -> Column:
+# The fixed reading schema for ``from_json``: measures are 32-bit integers
+# (text, fractions, booleans and out-of-range numbers become null while the
+# rest of the message is kept); City, Schedule and Condition are variants so
+# that their JSON type can be checked.
+READING_SCHEMA = (
+    "City variant, Schedule variant, Temperature int, Humidity int, Wind int, "
+    "Visibility int, Pressure int, Condition variant"
+)
+
+# JSON white space, then the opening brace of an object.
+_OBJECT_START = r"^[ \t\r\n]*\{"
+
+
+def reject_reason(is_json: Column, is_obj: Column, city: Column, schedule: Column) -> Column:
     """First failing check of a reading message, null when it is valid."""
     return (
-        F.when(doc.isNull(), F.lit(NOT_JSON))
-        .when(~is_object(doc), F.lit(NOT_OBJECT))
-        .when(~is_json_string(field(doc, "City")), F.lit(NO_CITY))
+        F.when(~is_json, F.lit(NOT_JSON))
+        .when(~is_obj, F.lit(NOT_OBJECT))
+        .when(city.isNull(), F.lit(NO_CITY))
         .when(schedule.isNull(), F.lit(BAD_SCHEDULE))
     )
 
 
+def parse_once(messages: DataFrame, parsed: dict[str, Column], keep: Sequence[str] = ()) -> DataFrame:
+    """Evaluate expensive parse expressions exactly once per row.
+
+    The expressions are produced by a one-element generator, so the
+    optimizer cannot copy them into filters pushed below the projection
+    (which would parse every message several times).
+    """
+    envelope = F.struct(*[expr.alias(name) for name, expr in parsed.items()])
+    return messages.select("seq", "value", *keep, F.inline(F.array(envelope)))
+
+
 def parse_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse every message once; adds typed fields and ``reason`` (null if valid).
 
     Output: ``seq, value, *keep, City, Schedule, measures..., Condition, reason``.
-    The body is parsed a single time into a variant and every field is read
-    from it with its JSON type checked.
+    ``from_json`` reads the fields in one streaming pass; a strict parse
+    tells JSON from text that is not JSON at all (empty, truncated, markup,
+    a byte-order mark), which ``from_json`` would partly accept.
     """
-    parsed = messages.select("seq", "value", *keep, parse_json(F.col("value")).alias("_doc"))
-    doc = F.col("_doc")
-    schedule = parse_schedule_text(json_string(field(doc, "Schedule")))
-    return parsed.select(
+    value = F.col("value")
+    once = parse_once(
+        messages,
+        {
+            "_r": F.from_json(value, READING_SCHEMA),
+            "_json": F.coalesce(parse_json(value).isNotNull(), F.lit(False)),
+        },
+        keep,
+    )
+    r = F.col("_r")
+    city = json_string(r["City"])
+    schedule = parse_schedule_text(json_string(r["Schedule"]))
+    is_obj = F.coalesce(value.rlike(_OBJECT_START), F.lit(False))
+    return once.select(
         "seq",
         "value",
         *keep,
-        json_string(field(doc, "City")).alias("City"),
+        city.alias("City"),
         schedule.alias("Schedule"),
-        *[json_int(field(doc, m)).alias(m) for m in MEASURES],
-        json_string(field(doc, "Condition")).alias("Condition"),
-        reject_reason(doc, schedule).alias("reason"),
+        *[r[m].alias(m) for m in MEASURES],
+        json_string(r["Condition"]).alias("Condition"),
+        reject_reason(F.col("_json"), is_obj, city, schedule).alias("reason"),
     )
 
 
@@ -138,10 +173,11 @@ def conform_to_schema(messages: DataFrame, missing: str = MISSING_EXCLUDE) -> Da
     """
     if missing not in (MISSING_EXCLUDE, MISSING_KEEP):
         raise ValueError(f"missing must be {MISSING_EXCLUDE!r} or {MISSING_KEEP!r}")
-    parsed = messages.select("seq", "value", parse_json(F.col("value")).alias("_doc"))
+    parsed = parse_once(messages, {"_doc": parse_json(F.col("value"))})
     doc = F.col("_doc")
     schedule = parse_schedule_text(json_string(field(doc, "Schedule")))
-    typed = parsed.where(reject_reason(doc, schedule).isNull()).select(
+    valid = doc.isNotNull() & is_object(doc) & is_json_string(field(doc, "City")) & schedule.isNotNull()
+    typed = parsed.where(valid).select(
         json_string(field(doc, "City")).alias("City"),
         schedule.alias("Schedule"),
         "seq",
