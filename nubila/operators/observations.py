@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nubila.functions.jsonfields import field, is_json_string, is_object, json_string, parse_json
+from nubila.functions.jsonfields import field, is_json_string, is_object, json_int, json_string, parse_json
 from nubila.functions.timefmt import parse_schedule_text
 
 MEASURES = ("Temperature", "Humidity", "Wind", "Visibility", "Pressure")
@@ -31,24 +31,33 @@ NO_CITY = "no_city"
 BAD_SCHEDULE = "bad_schedule"
 
 
-# The fixed reading schema for ``from_json``: measures are 32-bit integers
-# (text, fractions, booleans and out-of-range numbers become null while the
-# rest of the message is kept); City, Schedule and Condition are variants so
-# that their JSON type can be checked.
+# The fixed reading schema for ``from_json``.  Every field is a variant so
+# that its JSON type can be checked (a measure must be a JSON integer, a
+# name or condition a JSON string); text that is not a JSON object lands in
+# the corrupt-record column instead.
 READING_SCHEMA = (
-    "City variant, Schedule variant, Temperature int, Humidity int, Wind int, "
-    "Visibility int, Pressure int, Condition variant"
+    "City variant, Schedule variant, Temperature variant, Humidity variant, Wind variant, "
+    "Visibility variant, Pressure variant, Condition variant, _corrupt string"
 )
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
 
 # JSON white space, then the opening brace of an object.
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
 
-def reject_reason(is_json: Column, is_obj: Column, city: Column, schedule: Column) -> Column:
-    """First failing check of a reading message, null when it is valid."""
+def reject_reason(parsed: Column, value: Column, city: Column, schedule: Column) -> Column:
+    """First failing check of a reading message, null when it is valid.
+
+    ``parsed`` is the ``from_json`` struct.  Text that is not a JSON object
+    is told apart from JSON that is not an object by a strict parse, which
+    only those rare rows pay for.
+    """
+    not_object = parsed.isNull() | parsed["_corrupt"].isNotNull()
+    starts_as_object = F.coalesce(value.rlike(_OBJECT_START), F.lit(False))
+    is_json = F.coalesce(parse_json(value).isNotNull(), F.lit(False))
     return (
-        F.when(~is_json, F.lit(NOT_JSON))
-        .when(~is_obj, F.lit(NOT_OBJECT))
+        F.when(not_object & (starts_as_object | ~is_json), F.lit(NOT_JSON))
+        .when(not_object, F.lit(NOT_OBJECT))
         .when(city.isNull(), F.lit(NO_CITY))
         .when(schedule.isNull(), F.lit(BAD_SCHEDULE))
     )
@@ -69,32 +78,24 @@ def parse_readings(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse every message once; adds typed fields and ``reason`` (null if valid).
 
     Output: ``seq, value, *keep, City, Schedule, measures..., Condition, reason``.
-    ``from_json`` reads the fields in one streaming pass; a strict parse
-    tells JSON from text that is not JSON at all (empty, truncated, markup,
-    a byte-order mark), which ``from_json`` would partly accept.
+    One streaming ``from_json`` pass reads every field as a variant and flags
+    text that is not a JSON object (empty, truncated, markup, a byte-order
+    mark, arrays) in its corrupt-record column.
     """
     value = F.col("value")
-    once = parse_once(
-        messages,
-        {
-            "_r": F.from_json(value, READING_SCHEMA),
-            "_json": F.coalesce(parse_json(value).isNotNull(), F.lit(False)),
-        },
-        keep,
-    )
+    once = parse_once(messages, {"_r": F.from_json(value, READING_SCHEMA, _PARSE_OPTIONS)}, keep)
     r = F.col("_r")
     city = json_string(r["City"])
     schedule = parse_schedule_text(json_string(r["Schedule"]))
-    is_obj = F.coalesce(value.rlike(_OBJECT_START), F.lit(False))
     return once.select(
         "seq",
         "value",
         *keep,
         city.alias("City"),
         schedule.alias("Schedule"),
-        *[r[m].alias(m) for m in MEASURES],
+        *[json_int(r[m]).alias(m) for m in MEASURES],
         json_string(r["Condition"]).alias("Condition"),
-        reject_reason(F.col("_json"), is_obj, city, schedule).alias("reason"),
+        reject_reason(r, value, city, schedule).alias("reason"),
     )
 
 
