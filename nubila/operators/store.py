@@ -23,12 +23,29 @@ from nubila.operators.observations import latest_per_key
 PARTITION = "Day"
 
 
+# Tables this process has written; others are looked up once.
+_WRITTEN: set[str] = set()
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
+    if path in _WRITTEN:
+        return True
     try:
         spark.read.parquet(path).schema
-        return True
     except Exception:
         return False
+    _WRITTEN.add(path)
+    return True
+
+
+def balanced(rows: DataFrame) -> DataFrame:
+    """Rows grouped for a day-partitioned write.
+
+    The ``rebalance`` hint clusters each day's rows into few tasks (few
+    files per day) and lets adaptive execution split a day that is too
+    large for one task and merge days that are small.
+    """
+    return rows.hint("rebalance", PARTITION)
 
 
 class DayPartitionedTable:
@@ -52,11 +69,12 @@ class DayPartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        rows.write.mode("overwrite").partitionBy(PARTITION).parquet(self.path)
+        balanced(rows).write.mode("overwrite").partitionBy(PARTITION).parquet(self.path)
+        _WRITTEN.add(self.path)
 
     def _write_days(self, rows: DataFrame, staging: str) -> None:
         """Stage ``rows`` and overwrite exactly the day partitions they hold."""
-        rows.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+        balanced(rows).write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
         (
             self.spark.read.parquet(staging)
             .write.mode("overwrite")
@@ -64,6 +82,7 @@ class DayPartitionedTable:
             .partitionBy(PARTITION)
             .parquet(self.path)
         )
+        _WRITTEN.add(self.path)
 
     @staticmethod
     def touched_days(batch: DataFrame) -> list:
@@ -76,28 +95,39 @@ class DayPartitionedTable:
         Returns the merged rows of the touched days, or None when the batch
         is empty.  ``days`` may pass the batch's days when already known.
         """
-        days = self.touched_days(batch) if days is None else days
-        if not days:
-            return None
-        rows = batch
-        if self.exists():
-            rows = self.read_days(days).select(*batch.columns).unionByName(batch)
-        merged = latest_per_key(rows, self.keys, self.order).select(*batch.columns)
-        self._write_days(merged, staging)
+        batch = batch.persist()
+        try:
+            days = self.touched_days(batch) if days is None else days
+            if not days:
+                return None
+            rows = batch
+            if self.exists():
+                rows = self.read_days(days).select(*batch.columns).unionByName(batch)
+            merged = latest_per_key(rows, self.keys, self.order).select(*batch.columns)
+            self._write_days(merged, staging)
+        finally:
+            batch.unpersist()
         return self.read_days(days)
 
-    def replace(self, rows: DataFrame, staging: str) -> DataFrame | None:
-        """Replace the rows with ``rows``' keys, keeping other keys of those days."""
-        days = self.touched_days(rows)
-        if not days:
-            return None
-        combined = rows
-        if self.exists():
-            kept = self.read_days(days).select(*rows.columns).join(
-                rows.select(*self.keys), self.keys, "left_anti"
-            )
-            combined = kept.unionByName(rows)
-        self._write_days(combined, staging)
+    def replace(self, rows: DataFrame, staging: str, days: list | None = None) -> DataFrame | None:
+        """Replace the rows with ``rows``' keys, keeping other keys of those days.
+
+        ``days`` may pass the days ``rows`` fall on when already known.
+        """
+        rows = rows.persist()
+        try:
+            days = self.touched_days(rows) if days is None else days
+            if not days:
+                return None
+            combined = rows
+            if self.exists():
+                kept = self.read_days(days).select(*rows.columns).join(
+                    rows.select(*self.keys), self.keys, "left_anti"
+                )
+                combined = kept.unionByName(rows)
+            self._write_days(combined, staging)
+        finally:
+            rows.unpersist()
         return self.read_days(days)
 
     def replace_days(self, rows: DataFrame, days: list) -> None:
@@ -107,12 +137,13 @@ class DayPartitionedTable:
         """
         if days:
             (
-                rows.where(F.col(PARTITION).isin(days))
+                balanced(rows.where(F.col(PARTITION).isin(days)))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(PARTITION)
                 .parquet(self.path)
             )
+            _WRITTEN.add(self.path)
 
 
 def ObservationStore(spark: SparkSession, path: str) -> DayPartitionedTable:

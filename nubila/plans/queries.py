@@ -9,11 +9,11 @@ from nubila.operators import observations as obs
 from nubila.operators import archive, frames, ingest, quality, regression, store, streaks, summary, views
 from nubila.sources import archives as sources_archives
 from nubila.sources import pages as sources_pages
-from nubila.sources.tables import read_table, run_dir
+from nubila.sources.tables import read_table, run_dir, spread_for_cpu
 
 
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "station_messages")
+    return spread_for_cpu(read_table(spark, base_dir, "station_messages"))
 
 
 def _stored(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -381,7 +381,7 @@ def bulk_archive_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _frames(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "frame_messages")
+    return spread_for_cpu(read_table(spark, base_dir, "frame_messages"))
 
 
 def decode_frames(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -431,7 +431,7 @@ def publish_restart_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "station_pages")
+    return spread_for_cpu(read_table(spark, base_dir, "station_pages"))
 
 
 def extract_station_pages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nubila.functions.timefmt import schedule_text
 from nubila.operators import frames, streaks
+from nubila.sources.tables import spread_for_cpu
 from nubila.sources.topics import without_replays
 
 
@@ -42,7 +43,7 @@ class FrameTables:
 
 def process_frame_batch(batch: DataFrame, batch_id: int, tables: FrameTables, model) -> None:
     """Apply one micro-batch of frame messages."""
-    parsed = frames.parse_frames(batch).persist()
+    parsed = frames.parse_frames(spread_for_cpu(batch)).persist()
     try:
         if parsed.isEmpty():
             return

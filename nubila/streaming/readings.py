@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nubila.operators import archive, regression, store, summary
 from nubila.operators.observations import MEASURES, OBSERVATION_COLUMNS, parse_readings
 from nubila.sources.archives import write_archive
+from nubila.sources.tables import spread_for_cpu
 from nubila.sources.topics import without_replays
 
 
@@ -82,7 +83,7 @@ def process_reading_batch(
 ) -> None:
     """Apply one micro-batch of reading messages to every table."""
     spark = batch.sparkSession
-    parsed = parse_readings(batch).persist()
+    parsed = parse_readings(spread_for_cpu(batch)).persist()
     try:
         if parsed.isEmpty():
             return
@@ -104,7 +105,7 @@ def process_reading_batch(
 
         touched = rows.select("City", "Day").distinct()
         fresh = summary.daily_summary(merged.join(touched, ["City", "Day"], "left_semi"))
-        store.SummaryStore(spark, tables.daily_summary).replace(fresh, tables.staging("daily_summary"))
+        store.SummaryStore(spark, tables.daily_summary).replace(fresh, tables.staging("daily_summary"), days)
 
         records_path = f"{tables.archive_records}/batch_id={batch_id}"
         archive.export_records(rows, keep=("seq",)).write.mode("overwrite").parquet(records_path)
