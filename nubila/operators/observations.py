@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nubila.functions.jsonfields import field, is_json_string, is_object, json_int, json_string, parse_json
+from nubila.functions.jsonfields import json_int, json_string, parse_json
 from nubila.functions.timefmt import parse_schedule_text
 
 MEASURES = ("Temperature", "Humidity", "Wind", "Visibility", "Pressure")
@@ -165,32 +165,42 @@ def _lenient_measure(field: Column) -> Column:
     return F.coalesce(as_number, as_text).try_cast("bigint").try_cast("int")
 
 
-def conform_to_schema(messages: DataFrame, missing: str = MISSING_EXCLUDE) -> DataFrame:
-    """The store's lenient typing of valid reading messages, one row per ``seq``.
+def conform_readings(messages: DataFrame, missing: str = MISSING_EXCLUDE) -> DataFrame:
+    """Every message under the store's lenient typing, with ``reason`` (null if valid).
 
-    Numeric text is coerced, fractions truncate toward zero, anything else
-    becomes null and the row is kept.  With ``missing="keep"`` null measures
-    are written as -999 and a null condition as the text ``null``.
+    Validity is the same as for :func:`parse_readings`; numeric text is
+    coerced, fractions truncate toward zero, anything else becomes null and
+    the row is kept.  With ``missing="keep"`` null measures are written as
+    -999 and a null condition as the text ``null``.
     """
     if missing not in (MISSING_EXCLUDE, MISSING_KEEP):
         raise ValueError(f"missing must be {MISSING_EXCLUDE!r} or {MISSING_KEEP!r}")
-    parsed = parse_once(messages, {"_doc": parse_json(F.col("value"))})
-    doc = F.col("_doc")
-    schedule = parse_schedule_text(json_string(field(doc, "Schedule")))
-    valid = doc.isNotNull() & is_object(doc) & is_json_string(field(doc, "City")) & schedule.isNotNull()
-    typed = parsed.where(valid).select(
-        json_string(field(doc, "City")).alias("City"),
+    value = F.col("value")
+    once = parse_once(messages, {"_r": F.from_json(value, READING_SCHEMA, _PARSE_OPTIONS)})
+    r = F.col("_r")
+    city = json_string(r["City"])
+    schedule = parse_schedule_text(json_string(r["Schedule"]))
+    measures = [_lenient_measure(r[m]) for m in MEASURES]
+    condition = json_string(r["Condition"])
+    if missing == MISSING_KEEP:
+        measures = [F.coalesce(m, F.lit(SENTINEL)) for m in measures]
+        condition = F.coalesce(condition, F.lit("null"))
+    return once.select(
+        city.alias("City"),
         schedule.alias("Schedule"),
         "seq",
-        *[_lenient_measure(field(doc, m)).alias(m) for m in MEASURES],
-        json_string(field(doc, "Condition")).alias("Condition"),
+        *[m.alias(name) for m, name in zip(measures, MEASURES)],
+        condition.alias("Condition"),
+        "value",
+        reject_reason(r, value, city, schedule).alias("reason"),
+    )
+
+
+def conform_to_schema(messages: DataFrame, missing: str = MISSING_EXCLUDE) -> DataFrame:
+    """The store's lenient typing of valid reading messages, one row per ``seq``."""
+    return (
+        conform_readings(messages, missing)
+        .where(F.col("reason").isNull())
+        .select(*OBSERVATION_COLUMNS)
+        .dropDuplicates(["seq"])
     )
-    if missing == MISSING_KEEP:
-        typed = typed.select(
-            "City",
-            "Schedule",
-            "seq",
-            *[F.coalesce(F.col(m), F.lit(SENTINEL)).alias(m) for m in MEASURES],
-            F.coalesce(F.col("Condition"), F.lit("null")).alias("Condition"),
-        )
-    return typed.dropDuplicates(["seq"])

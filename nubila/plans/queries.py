@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nubila.operators import observations as obs
-from nubila.operators import archive, frames, ingest, quality, regression, store, streaks, summary, views
+from nubila.operators import archive, frames, ingest, quality, quarantine, regression, store, streaks, summary, views
 from nubila.sources import archives as sources_archives
 from nubila.sources import pages as sources_pages
 from nubila.sources.tables import read_table, run_dir, spread_for_cpu
@@ -24,18 +24,27 @@ def _stored(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decode_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed observations, one per valid distinct message."""
-    return obs.decode_observations(_messages(spark, base_dir))
+    """Typed observations, one per valid distinct message; rejects are written aside."""
+    root = run_dir(spark, "decode_observations")
+    parsed = obs.parse_readings(_messages(spark, base_dir))
+    return quarantine.split(parsed, obs.OBSERVATION_COLUMNS, f"{root}/observations", f"{root}/rejects")
 
 
 def observation_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reading messages that cannot become observations, with the first reason."""
-    return obs.observation_rejects(_messages(spark, base_dir))
+    """Reading messages that cannot become observations, with the first reason.
+
+    Writes the rejects table and returns it.
+    """
+    root = run_dir(spark, "observation_rejects")
+    obs.observation_rejects(_messages(spark, base_dir)).write.mode("overwrite").parquet(f"{root}/rejects")
+    return spark.read.parquet(f"{root}/rejects").select("seq", "reason", "value")
 
 
 def conform_to_schema(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reading messages under the store's lenient typing."""
-    return obs.conform_to_schema(_messages(spark, base_dir))
+    """Reading messages under the store's lenient typing; rejects are written aside."""
+    root = run_dir(spark, "conform_to_schema")
+    parsed = obs.conform_readings(_messages(spark, base_dir))
+    return quarantine.split(parsed, obs.OBSERVATION_COLUMNS, f"{root}/observations", f"{root}/rejects")
 
 
 # --- daily summaries -------------------------------------------------------
@@ -385,18 +394,31 @@ def _frames(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def decode_frames(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Frame messages parsed into camera, capture time and image text."""
-    return frames.decode_frames(_frames(spark, base_dir))
+    """Frame messages parsed into camera, capture time and image text; rejects written aside."""
+    root = run_dir(spark, "decode_frames")
+    parsed = frames.parse_frames(_frames(spark, base_dir)).withColumn(
+        "reason", F.when(F.col("reason") != frames.BAD_BASE64, F.col("reason"))
+    )
+    columns = ("seq", "Camera", "Schedule", "Image")
+    return quarantine.split(parsed, columns, f"{root}/frames", f"{root}/rejects")
 
 
 def frame_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Frame messages that cannot be classified, with the first reason."""
-    return frames.frame_rejects(_frames(spark, base_dir))
+    """Frame messages that cannot be classified, with the first reason.
+
+    Writes the rejects table and returns it.
+    """
+    root = run_dir(spark, "frame_rejects")
+    frames.frame_rejects(_frames(spark, base_dir)).write.mode("overwrite").parquet(f"{root}/rejects")
+    return spark.read.parquet(f"{root}/rejects").select("seq", "reason", "value")
 
 
 def frame_pixels(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decoded pixel grids of every valid frame."""
-    return frames.frame_pixels(_frames(spark, base_dir))
+    """Decoded pixel grids of every valid frame; rejected frames are written aside."""
+    root = run_dir(spark, "frame_pixels")
+    raw = _frames(spark, base_dir)
+    frames.frame_rejects(raw).select("seq", "reason").write.mode("overwrite").parquet(f"{root}/rejects")
+    return frames.frame_pixels(raw)
 
 
 def frame_tensors(spark: SparkSession, base_dir: str) -> DataFrame:

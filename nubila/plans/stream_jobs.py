@@ -210,10 +210,14 @@ def append_frame_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_cloudy_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts raised by the stateful streak stream over the label topic."""
+    """Alerts raised by the stateful streak stream over the label topic, written to the outbox."""
     root, source = _label_topic(spark, base_dir, "stream_cloudy_alerts")
     start_alert_stream(
-        source, f"{root}/outbox", f"{root}/checkpoint", trigger={"availableNow": True}
+        source,
+        f"{root}/outbox",
+        f"{root}/checkpoint",
+        trigger={"availableNow": True},
+        stations=read_table(spark, base_dir, "stations"),
     ).awaitTermination()
     return spark.read.parquet(f"{root}/outbox").select("Camera", "seq", "Schedule")
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from nubila.operators.streaks import ALERT_RUN_LENGTH, CLOUDY
+from nubila.operators.streaks import ALERT_RUN_LENGTH, CLOUDY, alert_outbox
 from nubila.shipping import ship_package
 
 ALERT_SCHEMA = "Camera string, seq bigint, Schedule timestamp_ntz"
@@ -65,11 +65,22 @@ def cloudy_alert_stream(labels: DataFrame) -> DataFrame:
 
 
 def start_alert_stream(
-    labels: DataFrame, outbox: str, checkpoint: str, trigger: dict | None = None
+    labels: DataFrame,
+    outbox: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    stations: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Write alerts to the outbox folder (an exactly-once file sink)."""
+    """Write alerts to the outbox folder (an exactly-once file sink).
+
+    With ``stations``, each alert carries its camera's station and the
+    outbox message text.
+    """
+    alerts = cloudy_alert_stream(labels)
+    if stations is not None:
+        alerts = alert_outbox(alerts, stations)
     writer = (
-        cloudy_alert_stream(labels)
+        alerts
         .writeStream.format("parquet")
         .option("path", outbox)
         .option("checkpointLocation", checkpoint)
