@@ -63,6 +63,29 @@ def late_reading_days(valid_with_arrival: DataFrame) -> DataFrame:
     return report.where(F.col("late") > 0)
 
 
+# Seconds between two readings of a healthy station.
+READING_INTERVAL_SECONDS = 30
+SECONDS_PER_DAY = 86_400
+
+
+def station_daily_coverage(stored: DataFrame, interval_seconds: int = READING_INTERVAL_SECONDS) -> DataFrame:
+    """How much of each station-day the stored readings cover.
+
+    ``readings`` distinct times, ``first`` and ``last`` of them, and
+    ``coverage``: readings times the nominal interval over the day's
+    length, capped at 1.  A low value marks a scraper outage.
+    """
+    rows = stored.withColumn("Day", F.to_date("Schedule"))
+    return rows.groupBy("City", "Day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.min("Schedule").alias("first"),
+        F.max("Schedule").alias("last"),
+        F.least(
+            F.lit(1.0), F.count(F.lit(1)) * F.lit(float(interval_seconds)) / F.lit(float(SECONDS_PER_DAY))
+        ).alias("coverage"),
+    )
+
+
 def reading_gaps(stored: DataFrame, threshold_seconds: int = 600) -> DataFrame:
     """Consecutive stored readings of a station more than a threshold apart.
 

@@ -78,15 +78,15 @@ GAP_THRESHOLD_SECONDS = 600
 
 def filter_day(spark: SparkSession, base_dir: str, day: str = FILTER_DAY) -> DataFrame:
     """Stored observations of one day across stations."""
-    raw = _messages(spark, base_dir)
-    raw = raw.where(views.day_prefilter(F.col("value"), day))
+    raw = read_table(spark, base_dir, "station_messages")
+    raw = spread_for_cpu(raw.where(views.day_prefilter(F.col("value"), day)))
     return views.filter_day(obs.valid_readings(raw), day)
 
 
 def intraday_series(spark: SparkSession, base_dir: str, day: str = INTRADAY_DAY) -> DataFrame:
     """One day's readings per station in time order, with position."""
-    raw = _messages(spark, base_dir)
-    raw = raw.where(views.day_prefilter(F.col("value"), day))
+    raw = read_table(spark, base_dir, "station_messages")
+    raw = spread_for_cpu(raw.where(views.day_prefilter(F.col("value"), day)))
     return views.intraday_series(obs.valid_readings(raw), day)
 
 
@@ -139,6 +139,11 @@ def late_reading_days(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.late_reading_days(valid)
 
 
+def station_daily_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station-day: stored readings, first and last time, and the share of the day covered."""
+    return quality.station_daily_coverage(_stored(spark, base_dir))
+
+
 def reading_gaps(
     spark: SparkSession, base_dir: str, threshold_seconds: int = GAP_THRESHOLD_SECONDS
 ) -> DataFrame:
@@ -237,9 +242,16 @@ def cloudy_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def alert_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cloudy-streak alerts as outbox messages naming the station."""
+    """Cloudy-streak alerts as outbox messages naming the station.
+
+    The outbox table is rewritten whole, one row per ``(Camera, seq)``, so
+    running the job again leaves it unchanged.
+    """
+    root = run_dir(spark, "alert_outbox")
     alerts = streaks.cloudy_alerts(_labels(spark, base_dir))
-    return streaks.alert_outbox(alerts, read_table(spark, base_dir, "stations"))
+    outbox = streaks.alert_outbox(alerts, read_table(spark, base_dir, "stations"))
+    outbox.write.mode("overwrite").parquet(f"{root}/outbox")
+    return spark.read.parquet(f"{root}/outbox").select("Camera", "seq", "Schedule", "City", "message")
 
 
 def camera_daily_label_counts(spark: SparkSession, base_dir: str) -> DataFrame:

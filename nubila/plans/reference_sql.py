@@ -645,3 +645,13 @@ FROM runs r LEFT JOIN cams c ON r.Camera = c.Camera
 WHERE r.run_length = 2
 """
 )
+
+STATION_DAILY_COVERAGE_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + """
+SELECT City, Day, count(*) AS readings, min(Schedule) AS first, max(Schedule) AS last,
+       least(1.0, count(*) * 30.0 / 86400.0) AS coverage
+FROM stored GROUP BY City, Day
+"""
+)

@@ -44,6 +44,7 @@ CASES = [
     ("route_by_tag", ref.ROUTE_BY_TAG_SQL),
     ("publish_restart_requests", ref.PUBLISH_RESTART_REQUESTS_SQL),
     ("alert_outbox", ref.ALERT_OUTBOX_SQL),
+    ("station_daily_coverage", ref.STATION_DAILY_COVERAGE_SQL),
 ]
 
 STREAM_CASES = [
