@@ -49,7 +49,12 @@ def balanced(rows: DataFrame) -> DataFrame:
 
 
 class DayPartitionedTable:
-    """A Parquet table partitioned by ``Day`` with a key and a winner order."""
+    """A Parquet table partitioned by ``Day`` with a key and a winner order.
+
+    The table owns its folder: merges and replacements rewrite the day
+    partitions they touch below it, and stage rows in a folder the caller
+    names for that purpose.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: str | None = "seq"):
         self.spark = spark
@@ -146,19 +151,25 @@ class DayPartitionedTable:
             _WRITTEN.add(self.path)
 
 
-def ObservationStore(spark: SparkSession, path: str) -> DayPartitionedTable:
+class ObservationStore(DayPartitionedTable):
     """Stored observations: key ``(City, Schedule)``, the highest ``seq`` wins."""
-    return DayPartitionedTable(spark, path, ["City", "Schedule"], "seq")
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ["City", "Schedule"], "seq")
 
 
-def SummaryStore(spark: SparkSession, path: str) -> DayPartitionedTable:
+class SummaryStore(DayPartitionedTable):
     """Daily summaries: key ``(City, Day)``; new rows replace stored ones."""
-    return DayPartitionedTable(spark, path, ["City", "Day"], None)
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ["City", "Day"], None)
 
-def PredictionStore(spark: SparkSession, path: str) -> DayPartitionedTable:
+
+class PredictionStore(DayPartitionedTable):
     """Predictions: key ``(City, Schedule)``, rescored from the stored winner."""
-    return DayPartitionedTable(spark, path, ["City", "Schedule"], "seq")
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ["City", "Schedule"], "seq")
 
 
 def with_day(rows: DataFrame, time_col: str = "Schedule") -> DataFrame:

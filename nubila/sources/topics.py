@@ -44,6 +44,17 @@ def kafka_topic(
     )
 
 
+def write_kafka(messages: DataFrame, brokers: str, topic: str) -> None:
+    """Publish ``key, value`` rows to a Kafka topic (one write per batch)."""
+    (
+        messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", brokers)
+        .option("topic", topic)
+        .save()
+    )
+
+
 def land_topic(
     messages: DataFrame,
     path: str,

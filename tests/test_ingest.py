@@ -62,6 +62,7 @@ def test_build_events(spark):
 
 
 def test_route_and_control(spark):
+    # Events and control messages made up for the test, odd spellings included.
     events = spark.createDataFrame(
         [(1, "feed.data", '{"a": 1}'), (2, "feed.image", '{"b": 2}'), (3, "Feed.data", "{}"), (4, "feed.data.x", "{}")],
         "event_id bigint, tag string, record string",

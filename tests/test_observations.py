@@ -38,6 +38,7 @@ def test_measure_typing(spark):
 
 
 def test_reject_reasons(spark):
+    # Broken bodies made up for the test: empty, truncated, markup, a byte-order mark.
     rows = [
         (1, ""),
         (2, '{"City": "Catania", "Sched'),
