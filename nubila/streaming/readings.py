@@ -12,6 +12,8 @@ Each micro-batch of reading messages is processed by
    in the daily-summary table;
 5. an action line and a document line are archived per valid message.
 
+A batch without valid messages only writes its (possibly empty) rejects.
+
 Every write is keyed or overwrites a folder named by the batch id, so a
 batch replayed after a failure changes nothing.  Only the short list of
 touched days reaches the driver.
@@ -85,8 +87,6 @@ def process_reading_batch(
     spark = batch.sparkSession
     parsed = parse_readings(spread_for_cpu(batch)).persist()
     try:
-        if parsed.isEmpty():
-            return
         parsed.where(F.col("reason").isNotNull()).select("seq", "reason", "value").write.mode(
             "overwrite"
         ).parquet(f"{tables.rejects}/batch_id={batch_id}")

@@ -80,3 +80,26 @@ def test_export_then_load_round_trips(spark, small_dir):
     assert normalised(got, cols) == normalised(expected, cols)
     doc = json.loads(records.first()["document"])
     assert list(doc) == ["City", "Schedule", "Temperature", "Humidity", "Visibility", "Wind", "Pressure", "Condition"]
+
+
+def test_reading_stream_resumes_from_checkpoint(spark, odd_dir):
+    from nubila.plans.queries import STAND_IN_MODEL
+    from nubila.sources.topics import folder_topic, land_topic
+    from nubila.streaming.readings import ReadingTables, start_reading_stream
+
+    messages = read_table(spark, odd_dir, "station_messages")
+    middle = messages.approxQuantile("seq", [0.5], 0.0)[0]
+    root = run_dir(spark, "test_resume")
+    tables = ReadingTables(f"{root}/tables")
+    for part in (messages.where(F.col("seq") < middle), messages.where(F.col("seq") >= middle)):
+        land_topic(part, f"{root}/topic", files=2)
+        source = folder_topic(spark, f"{root}/topic", messages.schema)
+        start_reading_stream(
+            source, tables, f"{root}/checkpoint", STAND_IN_MODEL, trigger={"availableNow": True}
+        ).awaitTermination()
+    assert_same_rows(
+        spark.read.parquet(tables.observations).select(*obs.OBSERVATION_COLUMNS, "Day"),
+        duckdb_rows(odd_dir, ref.UPSERT_OBSERVATIONS_SQL),
+    )
+    records = spark.read.parquet(tables.archive_records)
+    assert records.count() == records.select("seq").distinct().count()
