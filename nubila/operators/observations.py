@@ -157,11 +157,15 @@ _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
 def _lenient_measure(field: Column) -> Column:
-    """A JSON number, or a string holding one, truncated toward zero to an int."""
+    """A JSON number, or a string holding one, truncated toward zero to an int.
+
+    Values are read as doubles (exact for every 32-bit integer) and then
+    truncated; infinities and values outside the 32-bit range become null.
+    """
     kind = F.schema_of_variant(field)
-    as_number = F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(field, "$", "decimal(38,6)"))
+    as_number = F.when(kind.rlike(_NUMBER_TYPES), F.try_variant_get(field, "$", "double"))
     text = F.trim(F.when(kind == "STRING", F.variant_get(field, "$", "string")))
-    as_text = F.when(text.rlike(_NUMERIC_TEXT), text.try_cast("decimal(38,6)"))
+    as_text = F.when(text.rlike(_NUMERIC_TEXT), text.try_cast("double"))
     return F.coalesce(as_number, as_text).try_cast("bigint").try_cast("int")
 
 

@@ -127,3 +127,14 @@ def test_daily_summary_text_golden(spark):
         ("(2)", "(3)", "(2)", "80", "4", "4", "4", "1000"),
         ("(489)", "(999)", "21", "51", "(999)", "7", "8", "1011"),
     ]
+
+
+def test_conform_truncates_without_rounding(spark):
+    rows = [
+        (1, GOOD.replace('"Temperature": 20', '"Temperature": 12.9999999')),
+        (2, GOOD.replace('"Temperature": 20', '"Temperature": "-3.99"')),
+        (3, GOOD.replace('"Temperature": 20', '"Temperature": 1e400')),
+        (4, GOOD.replace('"Temperature": 20', '"Temperature": 2147483648')),
+    ]
+    got = {r["seq"]: r["Temperature"] for r in obs.conform_to_schema(messages(spark, rows)).collect()}
+    assert got == {1: 12, 2: -3, 3: None, 4: None}
