@@ -132,8 +132,9 @@ def replace_daily_summary(
     ``touched`` lists the ``(City, Day)`` to recompute.  Untouched stored
     rows are kept as they are.
     """
-    rows = readings.withColumn("Day", F.to_date("Schedule")).join(touched, ["City", "Day"], "left_semi")
-    fresh = daily_summary(rows)
+    # Aggregate first (partial aggregation keeps a busy station-day out of a
+    # single task), then keep the touched days from the small result.
+    fresh = daily_summary(readings).join(touched, ["City", "Day"], "left_semi")
     kept = stored_summaries.join(touched, ["City", "Day"], "left_anti")
     return kept.select(*SUMMARY_COLUMNS).unionByName(fresh.select(*SUMMARY_COLUMNS))
 

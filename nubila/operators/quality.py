@@ -12,12 +12,11 @@ from nubila.operators.observations import MEASURES, SENTINEL
 def reading_quality_by_day(valid: DataFrame) -> DataFrame:
     """Per station-day counts over all valid messages, corrections included.
 
-    The rows are hash-partitioned once by ``(City, Day)``; dropping copies,
-    counting distinct times and the final counts then all reuse that
-    partitioning without another shuffle.
+    Copies are dropped first with a partial aggregation by ``seq``; the
+    per-day counts are then partial aggregates too, and the distinct count
+    of times needs at most one row per distinct time of a day.
     """
-    rows = valid.withColumn("Day", F.to_date("Schedule")).repartition("City", "Day")
-    distinct = rows.dropDuplicates(["City", "Day", "seq"])
+    distinct = valid.dropDuplicates(["seq"]).withColumn("Day", F.to_date("Schedule"))
     sentinel_count: Column = F.lit(0)
     null_count: Column = F.lit(0)
     failed: Column = F.lit(True)
@@ -48,10 +47,9 @@ def late_reading_days(valid_with_arrival: DataFrame) -> DataFrame:
     the largest arrival-minus-reading time among them.
     """
     rows = (
-        valid_with_arrival.withColumn("Day", F.to_date("Schedule"))
+        valid_with_arrival.dropDuplicates(["seq"])
+        .withColumn("Day", F.to_date("Schedule"))
         .withColumn("_arrival", arrival_wall_clock(F.col("kafka_ts")))
-        .repartition("City", "Day")
-        .dropDuplicates(["City", "Day", "seq"])
     )
     is_late = F.to_date("_arrival") > F.col("Day")
     delay_hours = F.expr("timestampdiff(MICROSECOND, Schedule, _arrival)") / F.lit(3.6e9)

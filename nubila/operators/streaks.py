@@ -50,10 +50,11 @@ def run_lengths(
     per task is bounded by ``chunk`` rows, whatever the size of a camera.
     """
     is_cloudy: Column = F.coalesce(F.col(label) == F.lit(cloudy), F.lit(False))
+    # Copies collapse map-side first, so a label replayed many times never
+    # gathers in one task; chunk windows then see distinct labels only.
     rows = (
-        labels.withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)))
-        .repartition(key, "_chunk")
-        .dropDuplicates([key, "_chunk", "seq"])
+        labels.dropDuplicates(["seq"])
+        .withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)))
         .withColumn("_reset", ~is_cloudy)
     )
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("seq")

@@ -80,9 +80,13 @@ def touched_days(valid: DataFrame) -> DataFrame:
     """Every station-day with a valid message: message count and highest ``seq``.
 
     ``valid`` may still hold copies under one ``seq``; they count once.
+    Copies are dropped first (a partial aggregation by ``seq``), so the
+    per-day counts are plain partial aggregates and a busy station-day
+    never needs all its messages in one task.
     """
     return (
-        valid.withColumn("Day", F.to_date("Schedule"))
+        valid.dropDuplicates(["seq"])
+        .withColumn("Day", F.to_date("Schedule"))
         .groupBy("City", "Day")
-        .agg(F.count_distinct("seq").alias("messages"), F.max("seq").alias("max_seq"))
+        .agg(F.count(F.lit(1)).alias("messages"), F.max("seq").alias("max_seq"))
     )

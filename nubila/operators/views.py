@@ -67,12 +67,3 @@ def latest_per_group(
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn(rank_name, rank.cast("int")).where(F.col(rank_name) <= k)
 
-
-def latest_keys(valid: DataFrame, group: str, time_col: str, k: int) -> DataFrame:
-    """Rows of the ``k`` latest distinct times per group, copies and corrections kept.
-
-    ``dense_rank`` lets several messages share one time; it is also planned
-    with a map-side group limit.
-    """
-    rank = F.dense_rank().over(Window.partitionBy(group).orderBy(F.col(time_col).desc()))
-    return valid.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)

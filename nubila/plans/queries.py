@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nubila.operators import observations as obs
@@ -107,22 +107,17 @@ def latest_predictions(
 ) -> DataFrame:
     """The k most recent predictions of each station."""
     model = model or STAND_IN_MODEL
-    valid = obs.valid_readings(_messages(spark, base_dir))
-    recent = views.latest_keys(valid, "City", "Schedule", k)
-    stored = obs.latest_per_key(recent.select(*obs.OBSERVATION_COLUMNS, "rank"), ["City", "Schedule"])
-    return regression.score(stored, model, ["City", "Schedule", "rank"]).select(
+    recent = views.latest_per_group(_stored(spark, base_dir), "City", [F.col("Schedule").desc()], k)
+    return regression.score(recent, model, ["City", "Schedule", "rank"]).select(
         "City", "Schedule", "Prediction", "rank"
     )
 
 
 def latest_frame_labels(spark: SparkSession, base_dir: str, k: int = LATEST_K) -> DataFrame:
     """The k most recent labels of each camera."""
-    labels = read_table(spark, base_dir, "frame_labels")
-    rank = F.dense_rank().over(
-        Window.partitionBy("Camera").orderBy(F.col("Schedule").desc(), F.col("seq").desc())
-    )
-    top = labels.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
-    return top.dropDuplicates(["seq"]).select("Camera", "seq", "Schedule", "Evaluate", "rank")
+    labels = streaks.distinct_labels(read_table(spark, base_dir, "frame_labels"))
+    top = views.latest_per_group(labels, "Camera", [F.col("Schedule").desc(), F.col("seq").desc()], k)
+    return top.select("Camera", "seq", "Schedule", "Evaluate", "rank")
 
 
 # --- data quality ------------------------------------------------------------
@@ -320,8 +315,8 @@ def replace_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     live = obs.valid_readings(_messages(spark, base_dir))
     readings = archive.merge_history_and_live(archive.reading_documents(lines), live)
     touched = archive.live_days(live)
-    days = readings.withColumn("Day", F.to_date("Schedule")).join(touched, ["City", "Day"], "left_semi")
-    fresh = summary.daily_summary(days)
+    # Aggregate first, then keep the touched station-days of the small result.
+    fresh = summary.daily_summary(readings).join(touched, ["City", "Day"], "left_semi")
     root = run_dir(spark, "replace_daily_summary")
     table = store.SummaryStore(spark, f"{root}/daily_summary")
     table.overwrite(archive.bulk_archive_load(lines))

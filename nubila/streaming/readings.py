@@ -104,7 +104,7 @@ def process_reading_batch(
         predictions.replace_days(prediction_rows(merged, model), days)
 
         touched = rows.select("City", "Day").distinct()
-        fresh = summary.daily_summary(merged.join(touched, ["City", "Day"], "left_semi"))
+        fresh = summary.daily_summary(merged).join(touched, ["City", "Day"], "left_semi")
         store.SummaryStore(spark, tables.daily_summary).replace(fresh, tables.staging("daily_summary"), days)
 
         records_path = f"{tables.archive_records}/batch_id={batch_id}"
