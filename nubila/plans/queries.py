@@ -451,8 +451,10 @@ def package_frames(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_restart_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """One restart-request message per classified frame, written keyed by camera."""
     root = run_dir(spark, "publish_restart_requests")
+    # Messages carry the camera as key; the topic (or a Kafka producer)
+    # assigns partitions by key, so the write needs no shuffle of its own.
     messages = streaks.restart_messages(_labels(spark, base_dir))
-    messages.repartition("key").write.mode("overwrite").parquet(f"{root}/restart_request")
+    messages.write.mode("overwrite").parquet(f"{root}/restart_request")
     return spark.read.parquet(f"{root}/restart_request").select("seq", "key", "value")
 
 
