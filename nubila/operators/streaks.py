@@ -145,3 +145,72 @@ def camera_daily_label_counts(labels: DataFrame, chunk: int = DEFAULT_CHUNK) ->
         F.count(F.when(~F.coalesce(ev.isin(UNUSABLE, CLOUDY), F.lit(False)), 1)).alias("other"),
         F.count(F.when(F.col("run_length") == ALERT_RUN_LENGTH, 1)).alias("alerts"),
     )
+
+
+def restart_recovery(labels: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """For every restart request, the camera's next usable frame.
+
+    A frame labelled exactly ``nd`` requests a restart; the camera has
+    recovered at its next frame (in ``seq`` order) with any other label.
+    Output: ``Camera, seq, Schedule, recovered_seq, recovered_at,
+    frames_to_recovery, seconds_to_recovery``; the ``recovered`` columns are
+    null while the camera has not recovered.
+
+    Like the streak scan, the "next usable frame" search runs inside
+    bounded ``seq`` chunks per camera; a small per-chunk table supplies the
+    first usable frame of later chunks and each chunk's frame offset.
+    """
+    usable = ~F.coalesce(F.col("Evaluate") == F.lit(UNUSABLE), F.lit(False))
+    rows = (
+        labels.dropDuplicates(["seq"])
+        .withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)))
+        .withColumn("_usable", usable)
+    )
+    in_chunk = Window.partitionBy("Camera", "_chunk").orderBy("seq")
+    rows = rows.withColumn("_pos", F.row_number().over(in_chunk))
+    usable_row = F.when(F.col("_usable"), F.struct("seq", "Schedule", "_pos"))
+    rows = rows.withColumn(
+        "_next_here", F.min(usable_row).over(in_chunk.rowsBetween(1, Window.unboundedFollowing))
+    )
+
+    chunks = rows.groupBy("Camera", "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(usable_row).alias("_first_usable")
+    )
+    by_chunk = Window.partitionBy("Camera").orderBy("_chunk")
+    chunks = chunks.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    first_global = F.when(
+        F.col("_first_usable").isNotNull(),
+        F.struct(
+            F.col("_first_usable.seq").alias("seq"),
+            F.col("_first_usable.Schedule").alias("Schedule"),
+            (F.col("_offset") + F.col("_first_usable._pos")).alias("gpos"),
+        ),
+    )
+    chunks = chunks.withColumn("_first_g", first_global).withColumn(
+        "_next_later",
+        F.first("_first_g", ignorenulls=True).over(by_chunk.rowsBetween(1, Window.unboundedFollowing)),
+    )
+    joined = rows.where(~F.col("_usable")).join(
+        chunks.select("Camera", "_chunk", "_offset", "_next_later"), ["Camera", "_chunk"], "left"
+    )
+    here = F.when(
+        F.col("_next_here").isNotNull(),
+        F.struct(
+            F.col("_next_here.seq").alias("seq"),
+            F.col("_next_here.Schedule").alias("Schedule"),
+            (F.col("_offset") + F.col("_next_here._pos")).alias("gpos"),
+        ),
+    )
+    with_target = joined.withColumn("_target", F.coalesce(here, F.col("_next_later")))
+    return with_target.select(
+        "Camera",
+        "seq",
+        "Schedule",
+        F.col("_target.seq").alias("recovered_seq"),
+        F.col("_target.Schedule").alias("recovered_at"),
+        (F.col("_target.gpos") - (F.col("_offset") + F.col("_pos"))).cast("bigint").alias("frames_to_recovery"),
+        F.expr("timestampdiff(SECOND, Schedule, _target.Schedule)").cast("bigint").alias("seconds_to_recovery"),
+    )

@@ -498,3 +498,8 @@ def route_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_restarts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Control messages that ask for a camera restart."""
     return ingest.filter_restarts(read_table(spark, base_dir, "control_messages"))
+
+
+def restart_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every restart request, the camera's next usable frame and the time it took."""
+    return streaks.restart_recovery(_labels(spark, base_dir))

@@ -655,3 +655,22 @@ SELECT City, Day, count(*) AS readings, min(Schedule) AS first, max(Schedule) AS
 FROM stored GROUP BY City, Day
 """
 )
+
+RESTART_RECOVERY_SQL = """
+WITH labels AS (SELECT DISTINCT ON (seq) * FROM frame_labels),
+ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY Camera ORDER BY seq) AS p,
+           coalesce(Evaluate = 'nd', false) AS restart
+    FROM labels
+),
+nexts AS (
+    SELECT *, min(CASE WHEN NOT restart THEN p END)
+                  OVER (PARTITION BY Camera ORDER BY seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_p
+    FROM ordered
+)
+SELECT a.Camera, a.seq, a.Schedule, b.seq AS recovered_seq, b.Schedule AS recovered_at,
+       CAST(a.next_p - a.p AS BIGINT) AS frames_to_recovery,
+       CAST(date_diff('second', a.Schedule, b.Schedule) AS BIGINT) AS seconds_to_recovery
+FROM nexts a LEFT JOIN ordered b ON a.Camera = b.Camera AND b.p = a.next_p
+WHERE a.restart
+"""

@@ -45,6 +45,7 @@ CASES = [
     ("publish_restart_requests", ref.PUBLISH_RESTART_REQUESTS_SQL),
     ("alert_outbox", ref.ALERT_OUTBOX_SQL),
     ("station_daily_coverage", ref.STATION_DAILY_COVERAGE_SQL),
+    ("restart_recovery", ref.RESTART_RECOVERY_SQL),
 ]
 
 STREAM_CASES = [

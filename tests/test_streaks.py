@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from nubila.operators import streaks
 
@@ -49,3 +50,19 @@ def test_chunked_scan_equals_loop(spark, chunk):
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r["seq"]: r["run_length"] for r in streaks.run_lengths(df, chunk=chunk).collect()}
     assert got == brute_force(rows)
+
+
+@pytest.mark.parametrize("chunk", [1, 3, 1000])
+def test_restart_recovery_chunks(spark, odd_dir, chunk):
+    from nubila.plans import reference_sql as ref
+    from nubila.sources.tables import read_table
+    from tests.compare import assert_same_rows, duckdb_rows
+
+    labels = read_table(spark, odd_dir, "frame_labels")
+    lo = labels.agg(F.min("seq")).first()[0]
+    # small chunks relative to the first seq so several chunks are exercised
+    shifted = labels.withColumn("seq", F.col("seq") - F.lit(lo))
+    got = streaks.restart_recovery(shifted, chunk=chunk).withColumn("seq", F.col("seq") + F.lit(lo)).withColumn(
+        "recovered_seq", F.col("recovered_seq") + F.lit(lo)
+    )
+    assert_same_rows(got, duckdb_rows(odd_dir, ref.RESTART_RECOVERY_SQL))
