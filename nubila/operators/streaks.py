@@ -214,3 +214,40 @@ def restart_recovery(labels: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
         (F.col("_target.gpos") - (F.col("_offset") + F.col("_pos"))).cast("bigint").alias("frames_to_recovery"),
         F.expr("timestampdiff(SECOND, Schedule, _target.Schedule)").cast("bigint").alias("seconds_to_recovery"),
     )
+
+
+def frame_label_drift(labels: DataFrame) -> DataFrame:
+    """Weekly label shares per camera against the previous calendar week.
+
+    Output: ``Camera, Week`` (the Monday), ``frames``, ``nd_share``,
+    ``cloudy_share`` and their changes from the week before (null when that
+    week has no frames).  A jump in unusable frames points at a failing
+    camera or model.  The weekly table is small, so the comparison is a
+    join of it with itself shifted by seven days.
+    """
+    weekly = (
+        labels.dropDuplicates(["seq"])
+        .withColumn("Week", F.to_date(F.date_trunc("week", F.col("Schedule"))))
+        .groupBy("Camera", "Week")
+        .agg(
+            F.count(F.lit(1)).alias("frames"),
+            (F.count(F.when(F.col("Evaluate") == F.lit(UNUSABLE), 1)) / F.count(F.lit(1))).alias("nd_share"),
+            (F.count(F.when(F.col("Evaluate") == F.lit(CLOUDY), 1)) / F.count(F.lit(1))).alias("cloudy_share"),
+        )
+    )
+    previous = weekly.select(
+        "Camera",
+        F.date_add("Week", 7).alias("Week"),
+        F.col("nd_share").alias("_prev_nd"),
+        F.col("cloudy_share").alias("_prev_cloudy"),
+    )
+    joined = weekly.join(previous, ["Camera", "Week"], "left")
+    return joined.select(
+        "Camera",
+        "Week",
+        "frames",
+        "nd_share",
+        "cloudy_share",
+        (F.col("nd_share") - F.col("_prev_nd")).alias("nd_change"),
+        (F.col("cloudy_share") - F.col("_prev_cloudy")).alias("cloudy_change"),
+    )

@@ -503,3 +503,8 @@ def filter_restarts(spark: SparkSession, base_dir: str) -> DataFrame:
 def restart_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every restart request, the camera's next usable frame and the time it took."""
     return streaks.restart_recovery(_labels(spark, base_dir))
+
+
+def frame_label_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly nd and cloudy label shares per camera against the previous week."""
+    return streaks.frame_label_drift(_labels(spark, base_dir))

@@ -674,3 +674,16 @@ SELECT a.Camera, a.seq, a.Schedule, b.seq AS recovered_seq, b.Schedule AS recove
 FROM nexts a LEFT JOIN ordered b ON a.Camera = b.Camera AND b.p = a.next_p
 WHERE a.restart
 """
+
+FRAME_LABEL_DRIFT_SQL = """
+WITH labels AS (SELECT DISTINCT ON (seq) * FROM frame_labels),
+weekly AS (
+    SELECT Camera, CAST(date_trunc('week', Schedule) AS DATE) AS Week, count(*) AS frames,
+           count(*) FILTER (WHERE Evaluate = 'nd') / count(*) AS nd_share,
+           count(*) FILTER (WHERE Evaluate = 'nuvoloso') / count(*) AS cloudy_share
+    FROM labels GROUP BY ALL
+)
+SELECT w.Camera, w.Week, w.frames, w.nd_share, w.cloudy_share,
+       w.nd_share - p.nd_share AS nd_change, w.cloudy_share - p.cloudy_share AS cloudy_change
+FROM weekly w LEFT JOIN weekly p ON p.Camera = w.Camera AND p.Week = w.Week - INTERVAL 7 DAY
+"""

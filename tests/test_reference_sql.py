@@ -46,6 +46,7 @@ CASES = [
     ("alert_outbox", ref.ALERT_OUTBOX_SQL),
     ("station_daily_coverage", ref.STATION_DAILY_COVERAGE_SQL),
     ("restart_recovery", ref.RESTART_RECOVERY_SQL),
+    ("frame_label_drift", ref.FRAME_LABEL_DRIFT_SQL),
 ]
 
 STREAM_CASES = [
