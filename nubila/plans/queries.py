@@ -508,3 +508,8 @@ def restart_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
 def frame_label_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly nd and cloudy label shares per camera against the previous week."""
     return streaks.frame_label_drift(_labels(spark, base_dir))
+
+
+def station_pressure_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three-hour pressure change at every stored reading of each station."""
+    return quality.station_pressure_trend(_stored(spark, base_dir))

@@ -687,3 +687,25 @@ SELECT w.Camera, w.Week, w.frames, w.nd_share, w.cloudy_share,
        w.nd_share - p.nd_share AS nd_change, w.cloudy_share - p.cloudy_share AS cloudy_change
 FROM weekly w LEFT JOIN weekly p ON p.Camera = w.Camera AND p.Week = w.Week - INTERVAL 7 DAY
 """
+
+STATION_PRESSURE_TREND_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + """,
+pressures AS (
+    SELECT City, Schedule, Pressure FROM stored WHERE Pressure IS NOT NULL AND Pressure <> -999
+),
+probes AS (
+    SELECT *, Schedule - INTERVAL 3 HOUR AS t FROM pressures
+),
+matched AS (
+    SELECT p.City, p.Schedule, p.Pressure, r.Schedule AS ref_schedule, r.Pressure AS ref_pressure, p.t
+    FROM probes p ASOF LEFT JOIN pressures r ON p.City = r.City AND p.t >= r.Schedule
+)
+SELECT City, Schedule, Pressure,
+       CASE WHEN t - ref_schedule <= INTERVAL 1 HOUR THEN ref_schedule END AS ref_schedule,
+       CASE WHEN t - ref_schedule <= INTERVAL 1 HOUR THEN ref_pressure END AS ref_pressure,
+       CASE WHEN t - ref_schedule <= INTERVAL 1 HOUR THEN Pressure - ref_pressure END AS change_3h
+FROM matched
+"""
+)

@@ -131,3 +131,26 @@ def test_run_all_streams_counts(spark, odd_dir):
     counts = {r["stream"]: r["rows"] for r in stream_jobs.run_all_streams(spark, odd_dir).collect()}
     assert counts["readings"] == len(duckdb_rows(odd_dir, ref.UPSERT_OBSERVATIONS_SQL))
     assert counts["frames"] == queries.label_frames(spark, odd_dir).count()
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_pressure_trend_matches_merge_asof(spark, request, which):
+    base = request.getfixturevalue(which)
+    stored = duckdb_rows(base, ref.UPSERT_OBSERVATIONS_SQL)
+    stored = stored[stored["Pressure"].notna() & (stored["Pressure"] != -999)][["City", "Schedule", "Pressure"]]
+    stored["Schedule"] = pd.to_datetime(stored["Schedule"]).astype("datetime64[ns]")
+    probes = stored.assign(_t=(stored["Schedule"] - pd.Timedelta(hours=3)).astype("datetime64[ns]")).sort_values("_t")
+    refs = stored.rename(columns={"Schedule": "ref_schedule", "Pressure": "ref_pressure"}).sort_values("ref_schedule")
+    merged = pd.merge_asof(
+        probes, refs, left_on="_t", right_on="ref_schedule", by="City",
+        direction="backward", tolerance=pd.Timedelta(hours=1), allow_exact_matches=True,
+    )
+    expected = {
+        (r.City, r.Schedule): (None if pd.isna(r.ref_pressure) else int(r.ref_pressure))
+        for r in merged.itertuples()
+    }
+    got = {
+        (r["City"], pd.Timestamp(r["Schedule"])): r["ref_pressure"]
+        for r in queries.station_pressure_trend(spark, base).collect()
+    }
+    assert got == expected

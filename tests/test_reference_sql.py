@@ -47,6 +47,7 @@ CASES = [
     ("station_daily_coverage", ref.STATION_DAILY_COVERAGE_SQL),
     ("restart_recovery", ref.RESTART_RECOVERY_SQL),
     ("frame_label_drift", ref.FRAME_LABEL_DRIFT_SQL),
+    ("station_pressure_trend", ref.STATION_PRESSURE_TREND_SQL),
 ]
 
 STREAM_CASES = [
