@@ -162,8 +162,11 @@ def station_pressure_trend(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     events = events.withColumn("_last_here", F.last("_ref", ignorenulls=True).over(in_day))
-    day_last = events.where(F.col("_kind") == 0).groupBy("City", "_day").agg(
-        F.max_by("_ref", "_t").alias("_day_ref")
+    # One row per station-day with any event, so the carry also reaches
+    # days that hold probes but no reference.
+    is_ref = F.col("_kind") == 0
+    day_last = events.groupBy("City", "_day").agg(
+        F.max_by(F.when(is_ref, F.col("_ref")), F.when(is_ref, F.col("_t"))).alias("_day_ref")
     )
     before = Window.partitionBy("City").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     day_last = day_last.withColumn("_carry", F.last("_day_ref", ignorenulls=True).over(before))

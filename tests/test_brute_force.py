@@ -154,3 +154,21 @@ def test_pressure_trend_matches_merge_asof(spark, request, which):
         for r in queries.station_pressure_trend(spark, base).collect()
     }
     assert got == expected
+
+
+def test_pressure_trend_carries_over_days_without_readings(spark):
+    from nubila.operators import quality
+
+    rows = [
+        ("A", "2025-10-01 23:30:00", 1000),
+        ("A", "2025-10-04 12:00:00", 990),
+    ]
+    stored = spark.createDataFrame(rows, "City string, Schedule string, Pressure int").withColumn(
+        "Schedule", F.col("Schedule").cast("timestamp_ntz")
+    )
+    # a six-hour lag with a three-day tolerance crosses two empty days
+    got = {
+        str(r["Schedule"]): r["ref_pressure"]
+        for r in quality.station_pressure_trend(stored, lag_seconds=6 * 3600, tolerance_seconds=3 * 86400).collect()
+    }
+    assert got == {"2025-10-01 23:30:00": None, "2025-10-04 12:00:00": 1000}
