@@ -90,29 +90,34 @@ def process_reading_batch(
         parsed.where(F.col("reason").isNotNull()).select("seq", "reason", "value").write.mode(
             "overwrite"
         ).parquet(f"{tables.rejects}/batch_id={batch_id}")
-
         valid = parsed.where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS).dropDuplicates(["seq"])
         rows = store.with_day(valid).persist()
-        observations = store.ObservationStore(spark, tables.observations)
-        days = observations.touched_days(rows)
-        if not days:
+        try:
+            _apply_valid(spark, rows, batch_id, tables, model)
+        finally:
             rows.unpersist()
-            return
-        merged = observations.merge(rows, tables.staging("observations"), days)
+    finally:
+        parsed.unpersist()
 
-        predictions = store.PredictionStore(spark, tables.predictions)
-        predictions.replace_days(prediction_rows(merged, model), days)
 
-        touched = rows.select("City", "Day").distinct()
-        fresh = summary.daily_summary(merged).join(touched, ["City", "Day"], "left_semi")
-        store.SummaryStore(spark, tables.daily_summary).replace(fresh, tables.staging("daily_summary"), days)
+def _apply_valid(spark, rows: DataFrame, batch_id: int, tables: ReadingTables, model) -> None:
+    """Upsert, rescore, resummarise and archive a batch's valid observations."""
+    observations = store.ObservationStore(spark, tables.observations)
+    days = observations.touched_days(rows)
+    if not days:
+        return
+    merged = observations.merge(rows, tables.staging("observations"), days)
 
-        records_path = f"{tables.archive_records}/batch_id={batch_id}"
-        archive.export_records(rows, keep=("seq",)).write.mode("overwrite").parquet(records_path)
-        write_archive(spark.read.parquet(records_path), f"{tables.archive_text}/batch_id={batch_id}", mode="overwrite")
-        rows.unpersist()
-    finally:
-        parsed.unpersist()
+    predictions = store.PredictionStore(spark, tables.predictions)
+    predictions.replace_days(prediction_rows(merged, model), days)
+
+    touched = rows.select("City", "Day").distinct()
+    fresh = summary.daily_summary(merged).join(touched, ["City", "Day"], "left_semi")
+    store.SummaryStore(spark, tables.daily_summary).replace(fresh, tables.staging("daily_summary"), days)
+
+    records_path = f"{tables.archive_records}/batch_id={batch_id}"
+    archive.export_records(rows, keep=("seq",)).write.mode("overwrite").parquet(records_path)
+    write_archive(spark.read.parquet(records_path), f"{tables.archive_text}/batch_id={batch_id}", mode="overwrite")
 
 
 def start_reading_stream(
