@@ -2,8 +2,11 @@
 
 Stages that run Python on executors (PNG decoding, page parsing, streak
 state) pickle functions of this package by reference, so the workers must
-be able to import it.  :func:`ship_package` zips the installed package once
-per Spark context and adds it with ``addPyFile``.
+be able to import it.  On a cluster the package comes with the deployment
+(installed on the executors, or ``spark-submit --py-files nubila.zip``).
+In a local session :func:`ship_package` zips the package once per Spark
+context and adds it with ``addPyFile``, so a notebook or test run works
+from a source checkout.
 """
 
 from __future__ import annotations
@@ -18,9 +21,9 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Add this package to every executor's Python path (once per context)."""
+    """Add this package to the local workers' Python path (once per context)."""
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(package_dir)
