@@ -172,3 +172,48 @@ def test_pressure_trend_carries_over_days_without_readings(spark):
         for r in quality.station_pressure_trend(stored, lag_seconds=6 * 3600, tolerance_seconds=3 * 86400).collect()
     }
     assert got == {"2025-10-01 23:30:00": None, "2025-10-04 12:00:00": 1000}
+
+
+def test_frame_pixels_match_spark_image_source(spark, odd_dir, tmp_path):
+    frames_raw = read_table(spark, odd_dir, "frame_messages").toPandas().drop_duplicates("seq")
+    folder = tmp_path / "png"
+    folder.mkdir()
+    written = 0
+    for r in frames_raw.itertuples():
+        body = _parse(r.value)
+        if not isinstance(body, dict) or not isinstance(body.get("Image"), str):
+            continue
+        try:
+            data = base64.b64decode(body["Image"].replace("\n", ""), validate=True)
+            decode_png(data)
+        except Exception:
+            continue
+        (folder / f"{r.seq}.png").write_bytes(data)
+        written += 1
+    assert written
+    images = spark.read.format("image").load(str(folder)).select("image.*").collect()
+    reference = {}
+    for img in images:
+        seq = int(img["origin"].rsplit("/", 1)[1].split(".")[0])
+        arr = np.frombuffer(bytes(img["data"]), dtype=np.uint8).reshape(img["height"], img["width"], img["nChannels"])
+        if img["nChannels"] >= 3:
+            # the image source stores blue, green, red (and alpha)
+            arr = np.concatenate([arr[:, :, 2::-1], arr[:, :, 3:]], axis=2)
+        reference[seq] = arr
+    got = {
+        r["seq"]: np.array(r["pixels"], dtype=np.uint8).reshape(r["height"], r["width"], r["channels"])
+        for r in queries.frame_pixels(spark, odd_dir).collect()
+        if r["seq"] in reference
+    }
+    assert set(got) == set(reference)
+    for seq, arr in reference.items():
+        assert np.array_equal(got[seq], arr), seq
+
+
+def test_station_page_ingest_matches_events(spark, odd_dir):
+    events = {r["page_id"]: json.loads(r["record"]) for r in queries.build_events(spark, odd_dir).collect()}
+    messages = queries.station_page_ingest(spark, odd_dir).collect()
+    assert {r["page_id"] for r in messages} == set(events)
+    for r in messages:
+        assert json.loads(r["value"]) == events[r["page_id"]]
+        assert r["key"] == events[r["page_id"]]["City"]
