@@ -31,10 +31,21 @@ def visibility_core(text: Column) -> Column:
     return F.when(F.length(text) > 4, F.substr(text, F.lit(2), F.length(text) - 4)).otherwise(F.lit(""))
 
 
-def clean_readings(pages: DataFrame) -> DataFrame:
-    """Six readings per page from its positional texts, -999 when a value fails."""
+def clean_readings(pages: DataFrame, visibility_pattern: str | None = None) -> DataFrame:
+    """Six readings per page from its positional texts, -999 when a value fails.
+
+    Visibility drops the text's first character and last three (``>10 km``
+    gives 10, ``10 km`` gives 0); with ``visibility_pattern`` the first
+    capture group of that regular expression is used instead, e.g.
+    ``r"([0-9]+)\s*km"``.
+    """
     extracted = extract_station_pages(pages)
     vis = _text(VISIBILITY_AT)
+    vis_text = (
+        visibility_core(vis)
+        if visibility_pattern is None
+        else F.regexp_extract(vis, visibility_pattern, 1)
+    )
     return extracted.select(
         "page_id",
         "City",
@@ -42,7 +53,7 @@ def clean_readings(pages: DataFrame) -> DataFrame:
         parse_int_text(_text(TEMPERATURE_AT)).alias("Temperature"),
         parse_int_text(_text(HUMIDITY_AT)).alias("Humidity"),
         parse_int_text(_text(WIND_AT)).alias("Wind"),
-        parse_int_text(F.when(vis.isNotNull(), visibility_core(vis))).alias("Visibility"),
+        parse_int_text(F.when(vis.isNotNull(), vis_text)).alias("Visibility"),
         parse_int_text(_text(PRESSURE_AT)).alias("Pressure"),
         F.upper(_text(CONDITION_AT)).alias("Condition"),
     )

@@ -83,3 +83,12 @@ def test_route_and_control(spark):
     requests = {r["seq"]: r["restart_request"] for r in ingest.control_requests(control).collect()}
     assert requests == {1: "True", 2: "true", 3: None, 4: "True", 5: None}
     assert sorted(r["seq"] for r in ingest.filter_restarts(control).collect()) == [1, 4]
+
+
+def test_visibility_pattern(spark):
+    variants = [PAGE, PAGE.replace("&gt;10 km", "10 km")]
+    got = {
+        r["page_id"]: r["Visibility"]
+        for r in ingest.clean_readings(pages(spark, variants), visibility_pattern=r"([0-9]+)\s*km").collect()
+    }
+    assert got[0] == 10 and got[1] == 10
