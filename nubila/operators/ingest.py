@@ -37,7 +37,7 @@ def clean_readings(pages: DataFrame, visibility_pattern: str | None = None) -> D
     Visibility drops the text's first character and last three (``>10 km``
     gives 10, ``10 km`` gives 0); with ``visibility_pattern`` the first
     capture group of that regular expression is used instead, e.g.
-    ``r"([0-9]+)\s*km"``.
+    ``r"([0-9]+)\\s*km"``.
     """
     extracted = extract_station_pages(pages)
     vis = _text(VISIBILITY_AT)
