@@ -67,3 +67,17 @@ def latest_per_group(
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn(rank_name, rank.cast("int")).where(F.col(rank_name) <= k)
 
+
+
+def daily_extremes_rank(summaries: DataFrame) -> DataFrame:
+    """Stations ranked per day by temperature range (max minus min), widest first.
+
+    Works on daily summaries, one row per station-day, so each day's window
+    holds at most one row per station.  Ties share a rank; days or
+    stations without both temperatures are left out.
+    """
+    spread = summaries.where(F.col("TempMin").isNotNull() & F.col("TempMax").isNotNull()).select(
+        "Day", "City", "TempMin", "TempMax", (F.col("TempMax") - F.col("TempMin")).alias("TempRange")
+    )
+    rank = F.rank().over(Window.partitionBy("Day").orderBy(F.col("TempRange").desc()))
+    return spread.withColumn("rank", rank.cast("int"))

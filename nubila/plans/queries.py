@@ -513,3 +513,8 @@ def frame_label_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_pressure_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three-hour pressure change at every stored reading of each station."""
     return quality.station_pressure_trend(_stored(spark, base_dir))
+
+
+def station_daily_extremes_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations ranked per day by their temperature range, for the extremes table."""
+    return views.daily_extremes_rank(summary.daily_summary(_stored(spark, base_dir)))

@@ -709,3 +709,15 @@ SELECT City, Schedule, Pressure,
 FROM matched
 """
 )
+
+STATION_DAILY_EXTREMES_RANK_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + ", summaries AS ("
+    + _SUMMARY_SELECT
+    + """GROUP BY City, Day)
+SELECT Day, City, TempMin, TempMax, TempMax - TempMin AS TempRange,
+       CAST(rank() OVER (PARTITION BY Day ORDER BY TempMax - TempMin DESC) AS INTEGER) AS rank
+FROM summaries WHERE TempMin IS NOT NULL AND TempMax IS NOT NULL
+"""
+)

@@ -48,6 +48,7 @@ CASES = [
     ("restart_recovery", ref.RESTART_RECOVERY_SQL),
     ("frame_label_drift", ref.FRAME_LABEL_DRIFT_SQL),
     ("station_pressure_trend", ref.STATION_PRESSURE_TREND_SQL),
+    ("station_daily_extremes_rank", ref.STATION_DAILY_EXTREMES_RANK_SQL),
 ]
 
 STREAM_CASES = [
