@@ -185,3 +185,37 @@ def station_pressure_trend(
         ref["p"].alias("ref_pressure"),
         (F.col("Pressure") - ref["p"]).alias("change_3h"),
     )
+
+
+CONDITION_HOURS_CAP_SECONDS = 3600
+
+
+def station_condition_hours(stored: DataFrame, cap_seconds: int = CONDITION_HOURS_CAP_SECONDS) -> DataFrame:
+    """Hours per station-day spent under each weather condition.
+
+    Each reading stands for the time until the station's next reading,
+    capped at ``cap_seconds`` so an outage does not count as weather; the
+    last reading of a station has no successor and counts nothing.  The
+    successor comes from a window per station-day plus, for a day's last
+    reading, the first reading of the station's next day with readings.
+    Output: ``City, Day, Condition, hours`` (null conditions form their own
+    group).
+    """
+    rows = stored.select("City", "Schedule", "Condition").withColumn("Day", F.to_date("Schedule"))
+    by_day = Window.partitionBy("City", "Day").orderBy("Schedule")
+    rows = rows.withColumn("_next", F.lead("Schedule").over(by_day))
+    firsts = rows.groupBy("City", "Day").agg(F.min("Schedule").alias("_first"))
+    firsts = firsts.withColumn(
+        "_next_day_first", F.lead("_first").over(Window.partitionBy("City").orderBy("Day"))
+    )
+    joined = rows.join(firsts.select("City", "Day", "_next_day_first"), ["City", "Day"], "left")
+    successor = F.coalesce(F.col("_next"), F.col("_next_day_first"))
+    seconds = F.least(
+        F.expr("timestampdiff(SECOND, Schedule, _successor)"), F.lit(cap_seconds).cast("bigint")
+    )
+    return (
+        joined.withColumn("_successor", successor)
+        .where(F.col("_successor").isNotNull())
+        .groupBy("City", "Day", "Condition")
+        .agg((F.sum(seconds) / F.lit(3600.0)).alias("hours"))
+    )

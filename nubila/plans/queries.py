@@ -518,3 +518,8 @@ def station_pressure_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_daily_extremes_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stations ranked per day by their temperature range, for the extremes table."""
     return views.daily_extremes_rank(summary.daily_summary(_stored(spark, base_dir)))
+
+
+def station_condition_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours per station-day under each weather condition."""
+    return quality.station_condition_hours(_stored(spark, base_dir))

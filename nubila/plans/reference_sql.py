@@ -721,3 +721,18 @@ SELECT Day, City, TempMin, TempMax, TempMax - TempMin AS TempRange,
 FROM summaries WHERE TempMin IS NOT NULL AND TempMax IS NOT NULL
 """
 )
+
+STATION_CONDITION_HOURS_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + """,
+nexts AS (
+    SELECT City, Day, Condition, Schedule,
+           lead(Schedule) OVER (PARTITION BY City ORDER BY Schedule) AS successor
+    FROM stored
+)
+SELECT City, Day, Condition, sum(least(date_diff('second', Schedule, successor), 3600)) / 3600.0 AS hours
+FROM nexts WHERE successor IS NOT NULL
+GROUP BY City, Day, Condition
+"""
+)

@@ -49,6 +49,7 @@ CASES = [
     ("frame_label_drift", ref.FRAME_LABEL_DRIFT_SQL),
     ("station_pressure_trend", ref.STATION_PRESSURE_TREND_SQL),
     ("station_daily_extremes_rank", ref.STATION_DAILY_EXTREMES_RANK_SQL),
+    ("station_condition_hours", ref.STATION_CONDITION_HOURS_SQL),
 ]
 
 STREAM_CASES = [
