@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nubila.functions.timefmt import STATION_TIME_ZONE
+from nubila.operators.asof import asof_backward
 from nubila.operators.observations import MEASURES, SENTINEL
 
 
@@ -127,63 +128,22 @@ def station_pressure_trend(
     For a reading at time t the reference is the station's latest reading
     with a pressure at or before t - 3 h, if it is no older than t - 4 h.
     Output: ``City, Schedule, Pressure, ref_schedule, ref_pressure,
-    change_3h`` (reference columns null when there is none).
-
-    An as-of lookup without a per-station window or pairwise join: probe
-    rows (at t - 3 h) and reference rows are merged into one time-ordered
-    stream per station-day, a window inside each station-day carries the
-    last reference forward, and a small per-day table supplies the last
-    reference of earlier days.
+    change_3h`` (reference columns null when there is none).  The lookup is
+    an as-of search (:func:`nubila.operators.asof.asof_backward`), bounded
+    per station-day.
     """
     valid = stored.where(F.col("Pressure").isNotNull() & (F.col("Pressure") != SENTINEL)).select(
         "City", "Schedule", "Pressure"
     )
-    probe_at = F.col("Schedule") - F.expr(f"INTERVAL {lag_seconds} SECONDS")
-    refs = valid.select(
-        "City",
-        F.col("Schedule").alias("_t"),
-        F.lit(0).alias("_kind"),
-        F.struct(F.col("Schedule").alias("at"), F.col("Pressure").alias("p")).alias("_ref"),
-        F.lit(None).cast("timestamp_ntz").alias("Schedule"),
-        F.lit(None).cast("int").alias("Pressure"),
-    )
-    probes = valid.select(
-        "City",
-        probe_at.alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast("struct<at:timestamp_ntz,p:int>").alias("_ref"),
-        "Schedule",
-        "Pressure",
-    )
-    events = refs.unionByName(probes).withColumn("_day", F.to_date("_t"))
-    in_day = (
-        Window.partitionBy("City", "_day")
-        .orderBy("_t", "_kind")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    events = events.withColumn("_last_here", F.last("_ref", ignorenulls=True).over(in_day))
-    # One row per station-day with any event, so the carry also reaches
-    # days that hold probes but no reference.
-    is_ref = F.col("_kind") == 0
-    day_last = events.groupBy("City", "_day").agg(
-        F.max_by(F.when(is_ref, F.col("_ref")), F.when(is_ref, F.col("_t"))).alias("_day_ref")
-    )
-    before = Window.partitionBy("City").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    day_last = day_last.withColumn("_carry", F.last("_day_ref", ignorenulls=True).over(before))
-    probed = (
-        events.where(F.col("_kind") == 1)
-        .join(day_last.select("City", "_day", "_carry"), ["City", "_day"], "left")
-        .withColumn("_found", F.coalesce(F.col("_last_here"), F.col("_carry")))
-    )
-    fresh = F.expr(f"timestampdiff(SECOND, _found.at, _t) <= {tolerance_seconds}")
-    ref = F.when(F.col("_found").isNotNull() & fresh, F.col("_found"))
-    return probed.select(
+    probes = valid.withColumn("_at", F.col("Schedule") - F.expr(f"INTERVAL {lag_seconds} SECONDS"))
+    matched = asof_backward(probes, valid, "City", "_at", "Schedule", ["Pressure"], tolerance_seconds)
+    return matched.select(
         "City",
         "Schedule",
         "Pressure",
-        ref["at"].alias("ref_schedule"),
-        ref["p"].alias("ref_pressure"),
-        (F.col("Pressure") - ref["p"]).alias("change_3h"),
+        F.col("ref_Schedule").alias("ref_schedule"),
+        F.col("ref_Pressure").alias("ref_pressure"),
+        (F.col("Pressure") - F.col("ref_Pressure")).alias("change_3h"),
     )
 
 
