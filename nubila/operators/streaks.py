@@ -251,3 +251,42 @@ def frame_label_drift(labels: DataFrame) -> DataFrame:
         (F.col("nd_share") - F.col("_prev_nd")).alias("nd_change"),
         (F.col("cloudy_share") - F.col("_prev_cloudy")).alias("cloudy_change"),
     )
+
+
+# Station conditions counted as cloudy when compared with a camera's labels.
+CLOUDY_STATION_CONDITIONS = ("POCO NUVOLOSO", "NUVOLOSO")
+AGREEMENT_TOLERANCE_SECONDS = 1800
+
+
+def camera_station_weather_agreement(
+    labels: DataFrame, stations: DataFrame, stored: DataFrame, tolerance_seconds: int = AGREEMENT_TOLERANCE_SECONDS
+) -> DataFrame:
+    """Per camera and day, how often the camera agrees with its station about clouds.
+
+    Each frame is paired with its station's latest stored reading at or
+    before the frame (at most ``tolerance_seconds`` earlier) by an as-of
+    lookup; the frame says cloudy when labelled exactly ``nuvoloso``, the
+    station when its condition is a cloudy one.  Frames without a reading
+    in time, or whose camera has no station, are left out.  Output:
+    ``Camera, Day, frames, agree, agreement``.
+    """
+    from nubila.operators.asof import asof_backward
+
+    cams = stations.where(F.col("Camera").isNotNull()).select("Camera", "City").dropDuplicates(["Camera"])
+    probes = distinct_labels(labels).select("seq", "Camera", "Schedule", "Evaluate").join(
+        F.broadcast(cams), "Camera", "inner"
+    )
+    refs = stored.select("City", "Schedule", "Condition")
+    matched = asof_backward(probes, refs, "City", "Schedule", "Schedule", ["Condition"], tolerance_seconds)
+    frame_cloudy = F.coalesce(F.col("Evaluate") == F.lit(CLOUDY), F.lit(False))
+    station_cloudy = F.coalesce(F.col("ref_Condition").isin(*CLOUDY_STATION_CONDITIONS), F.lit(False))
+    return (
+        matched.where(F.col("ref_Schedule").isNotNull())
+        .withColumn("Day", F.to_date("Schedule"))
+        .groupBy("Camera", "Day")
+        .agg(
+            F.count(F.lit(1)).alias("frames"),
+            F.count(F.when(frame_cloudy == station_cloudy, 1)).alias("agree"),
+        )
+        .withColumn("agreement", F.col("agree") / F.col("frames"))
+    )

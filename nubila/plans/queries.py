@@ -523,3 +523,10 @@ def station_daily_extremes_rank(spark: SparkSession, base_dir: str) -> DataFrame
 def station_condition_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hours per station-day under each weather condition."""
     return quality.station_condition_hours(_stored(spark, base_dir))
+
+
+def camera_station_weather_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per camera and day, how often its cloudy labels agree with its station's readings."""
+    return streaks.camera_station_weather_agreement(
+        _labels(spark, base_dir), read_table(spark, base_dir, "stations"), _stored(spark, base_dir)
+    )

@@ -736,3 +736,25 @@ FROM nexts WHERE successor IS NOT NULL
 GROUP BY City, Day, Condition
 """
 )
+
+CAMERA_STATION_WEATHER_AGREEMENT_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + """,
+labels AS (SELECT DISTINCT ON (seq) * FROM frame_labels),
+cams AS (SELECT DISTINCT ON (Camera) Camera, City FROM stations WHERE Camera IS NOT NULL),
+probes AS (SELECT l.seq, l.Camera, l.Schedule, l.Evaluate, c.City FROM labels l JOIN cams c ON l.Camera = c.Camera),
+matched AS (
+    SELECT p.Camera, p.Schedule, p.Evaluate, r.Schedule AS ref_schedule, r.Condition AS ref_condition
+    FROM probes p ASOF LEFT JOIN stored r ON p.City = r.City AND p.Schedule >= r.Schedule
+)
+SELECT Camera, CAST(Schedule AS DATE) AS Day, count(*) AS frames,
+       count(*) FILTER (WHERE coalesce(Evaluate = 'nuvoloso', false)
+                            = coalesce(ref_condition IN ('POCO NUVOLOSO', 'NUVOLOSO'), false)) AS agree,
+       count(*) FILTER (WHERE coalesce(Evaluate = 'nuvoloso', false)
+                            = coalesce(ref_condition IN ('POCO NUVOLOSO', 'NUVOLOSO'), false)) / count(*) AS agreement
+FROM matched
+WHERE ref_schedule IS NOT NULL AND Schedule - ref_schedule <= INTERVAL 30 MINUTE
+GROUP BY Camera, CAST(Schedule AS DATE)
+"""
+)

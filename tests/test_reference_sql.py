@@ -50,6 +50,7 @@ CASES = [
     ("station_pressure_trend", ref.STATION_PRESSURE_TREND_SQL),
     ("station_daily_extremes_rank", ref.STATION_DAILY_EXTREMES_RANK_SQL),
     ("station_condition_hours", ref.STATION_CONDITION_HOURS_SQL),
+    ("camera_station_weather_agreement", ref.CAMERA_STATION_WEATHER_AGREEMENT_SQL),
 ]
 
 STREAM_CASES = [
