@@ -87,4 +87,5 @@ def probe_struct_type(probes: DataFrame, columns: Sequence[str]) -> str:
 
 def ref_struct_type(refs: DataFrame, ref_time: str, columns: Sequence[str]) -> str:
     fields = {f.name: f.dataType.simpleString() for f in refs.schema.fields}
-    return "struct<at:" + fields[ref_time] + "," + ",".join(f"{c}:{fields[c]}" for c in columns) + ">"
+    parts = [f"at:{fields[ref_time]}", *[f"{c}:{fields[c]}" for c in columns]]
+    return "struct<" + ",".join(parts) + ">"

@@ -179,3 +179,47 @@ def station_condition_hours(stored: DataFrame, cap_seconds: int = CONDITION_HOUR
         .groupBy("City", "Day", "Condition")
         .agg((F.sum(seconds) / F.lit(3600.0)).alias("hours"))
     )
+
+
+RAIN = "PIOGGIA"
+
+
+def station_rain_spells(stored: DataFrame, rain: str = RAIN) -> DataFrame:
+    """Spells of consecutive rain readings per station: start, end and duration.
+
+    A spell is a maximal run of a station's stored readings, in time order,
+    whose condition is exactly ``rain``.  A reading starts a spell when its
+    predecessor is not rain (or it has none) and ends one when its
+    successor is not rain; predecessors and successors come from windows per
+    station-day plus a per-day table of first and last readings.  Each end
+    is paired with the latest start at or before it by an as-of lookup, so
+    spells across midnight need no per-station window.
+    Output: ``City, spell_start, spell_end, duration_seconds``.
+    """
+    rows = stored.select(
+        "City", "Schedule", F.coalesce(F.col("Condition") == F.lit(rain), F.lit(False)).alias("_rain")
+    ).withColumn("Day", F.to_date("Schedule"))
+    by_day = Window.partitionBy("City", "Day").orderBy("Schedule")
+    rows = rows.withColumn("_prev", F.lag("_rain").over(by_day)).withColumn("_next", F.lead("_rain").over(by_day))
+    days = rows.groupBy("City", "Day").agg(
+        F.min_by("_rain", "Schedule").alias("_first_rain"), F.max_by("_rain", "Schedule").alias("_last_rain")
+    )
+    by_station = Window.partitionBy("City").orderBy("Day")
+    days = days.select(
+        "City",
+        "Day",
+        F.lag("_last_rain").over(by_station).alias("_prev_day_last"),
+        F.lead("_first_rain").over(by_station).alias("_next_day_first"),
+    )
+    rows = rows.join(days, ["City", "Day"], "left").where(F.col("_rain"))
+    prev_rain = F.coalesce(F.col("_prev"), F.col("_prev_day_last"), F.lit(False))
+    next_rain = F.coalesce(F.col("_next"), F.col("_next_day_first"), F.lit(False))
+    starts = rows.where(~prev_rain).select("City", F.col("Schedule").alias("start"))
+    ends = rows.where(~next_rain).select("City", F.col("Schedule").alias("end"))
+    spells = asof_backward(ends, starts, "City", "end", "start", [], tolerance_seconds=2**62, prefix="spell_")
+    return spells.select(
+        "City",
+        "spell_start",
+        F.col("end").alias("spell_end"),
+        F.expr("timestampdiff(SECOND, spell_start, end)").cast("bigint").alias("duration_seconds"),
+    )

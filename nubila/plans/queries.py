@@ -530,3 +530,8 @@ def camera_station_weather_agreement(spark: SparkSession, base_dir: str) -> Data
     return streaks.camera_station_weather_agreement(
         _labels(spark, base_dir), read_table(spark, base_dir, "stations"), _stored(spark, base_dir)
     )
+
+
+def station_rain_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spells of consecutive rain readings per station."""
+    return quality.station_rain_spells(_stored(spark, base_dir))

@@ -758,3 +758,21 @@ WHERE ref_schedule IS NOT NULL AND Schedule - ref_schedule <= INTERVAL 30 MINUTE
 GROUP BY Camera, CAST(Schedule AS DATE)
 """
 )
+
+STATION_RAIN_SPELLS_SQL = (
+    "WITH "
+    + VALID_READINGS_CTE
+    + """,
+flags AS (
+    SELECT City, Schedule, coalesce(Condition = 'PIOGGIA', false) AS rain FROM stored
+),
+islands AS (
+    SELECT *, row_number() OVER (PARTITION BY City ORDER BY Schedule)
+              - row_number() OVER (PARTITION BY City, rain ORDER BY Schedule) AS grp
+    FROM flags
+)
+SELECT City, min(Schedule) AS spell_start, max(Schedule) AS spell_end,
+       CAST(date_diff('second', min(Schedule), max(Schedule)) AS BIGINT) AS duration_seconds
+FROM islands WHERE rain GROUP BY City, grp
+"""
+)

@@ -51,6 +51,7 @@ CASES = [
     ("station_daily_extremes_rank", ref.STATION_DAILY_EXTREMES_RANK_SQL),
     ("station_condition_hours", ref.STATION_CONDITION_HOURS_SQL),
     ("camera_station_weather_agreement", ref.CAMERA_STATION_WEATHER_AGREEMENT_SQL),
+    ("station_rain_spells", ref.STATION_RAIN_SPELLS_SQL),
 ]
 
 STREAM_CASES = [
