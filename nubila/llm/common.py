@@ -59,3 +59,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint()
+
+
+def word_count(text: Column) -> Column:
+    """Number of words, split at ASCII white space; 0 for a null text."""
+    trimmed = F.btrim(text_or_empty(text), F.lit(SPACES))
+    return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, r"\s+"))).cast("long")
