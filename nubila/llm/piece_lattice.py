@@ -37,7 +37,7 @@ from nubila.sources.tables import read_table
 
 SPACE = "▁"
 BEST = 3
-KNOWN_WORDS = 250_000  # held by a task; more are solved anew
+KNOWN_WORDS = 500_000  # held by a task; more are solved anew
 BATCH_IDS = 2_000_000
 
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
@@ -59,24 +59,31 @@ class PieceModel:
         self.pieces = {self.names[i]: (model.get_score(i), i) for i in plain}
         if any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", name, re.S) for name in self.pieces):
             raise ValueError("a piece goes beyond a word")
-        self.longest = max(map(len, self.pieces))
+        # Each beginning of a piece, with the piece's score and id where it is one itself.
+        self.starts = {name[:k]: None for name in self.pieces for k in range(1, len(name))} | self.pieces
         self.unknown = min(s for s, _ in self.pieces.values() if s > -1e8) - 10
         self.known: dict[str, tuple[list[int], float, float]] = {}
 
     def _forward(self, word: str) -> tuple[list[float], list[list[tuple[int, float, int]]]]:
         """Best score up to each position, and the pieces ``(start, score, id)`` that end there."""
-        n, get = len(word), self.pieces.get
+        n, get = len(word), self.starts.get
         ends: list[list[tuple[int, float, int]]] = [[] for _ in range(n + 1)]
-        best = [0.0] * (n + 1)
-        for j in range(1, n + 1):
-            found = ends[j]
-            for i in range(max(0, j - self.longest), j):
-                piece = get(word[i:j])
-                if piece:
-                    found.append((i, piece[0], piece[1]))
-            if not found or found[-1][0] != j - 1:
-                found.append((j - 1, self.unknown, -1))
-            best[j] = max([best[i] + score for i, score, _ in found])
+        best = [0.0, *[-1e300] * n]
+        for i in range(n):
+            so_far, single = best[i], False
+            for j in range(i + 1, n + 1):
+                piece = get(word[i:j], False)
+                if piece is False:  # no piece goes on like this
+                    break
+                if piece is not None:
+                    score, number = piece
+                    single = single or j == i + 1
+                    ends[j].append((i, score, number))
+                    if so_far + score > best[j]:
+                        best[j] = so_far + score
+            if not single:
+                ends[i + 1].append((i, self.unknown, -1))
+                best[i + 1] = max(best[i + 1], so_far + self.unknown)
         return best, ends
 
     def _ids(self, word: str, path: tuple) -> list[int]:

@@ -23,6 +23,7 @@ repeat an id follow each other in the order of their texts.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -38,6 +39,8 @@ from nubila.sources.tables import read_table
 
 BLOCK_IDS = 1 << 18
 END_ID = 1
+LEARN_TEXTS = 500  # whose words are encoded together
+_LETTERS_AND_MARKS = re.compile("([A-Za-z]+)([.,;:!?*&%$#]*)")
 KNOWN_WORDS = 600_000  # held by a task; more are encoded anew
 
 
@@ -64,21 +67,31 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> np.ndarray:
-        words = text.split()
-        # The normaliser lower-cases; doing so first saves work where nothing composes.
-        words = [w.lower() if w.isascii() and "<|" not in w else w for w in words]
+    def _encode_words(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+
+    def learn(self, texts: list[str]) -> None:
+        """Encodes the words of ``texts`` that are not known yet.
+
+        The tokenizer lower-cases and splits letters from punctuation, so a word
+        of ASCII letters and a few marks is put together from its two parts.
+        """
         known = self.known
-        new = list({w for w in words if w not in known})
-        if new:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        new = {word for text in texts for word in text.split()} - known.keys()
+        parts = {word: (m[1].lower(), m[2]) for word in new if (m := _LETTERS_AND_MARKS.fullmatch(word))}
+        self._encode_words(list({x for both in parts.values() for x in both if x} - known.keys() | (new - parts.keys())))
+        known[""] = b""
+        for word, (letters, marks) in parts.items():
+            known[word] = known[letters] + known[marks]
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a text whose words are known."""
+        return np.frombuffer(b"".join(map(self.known.__getitem__, text.split())), "<u4")
 
 
 def write_store(df: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID) -> DataFrame:
@@ -105,8 +118,11 @@ def write_store(df: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                pieces += [encoder.encode(text.as_py()), np.array([end_id], "<u4")]
+            texts = batch.column(1).to_pylist()
+            for i, (doc_id, text) in enumerate(zip(batch.column(0), texts)):
+                if i % LEARN_TEXTS == 0:
+                    encoder.learn(texts[i : i + LEARN_TEXTS])
+                pieces += [encoder.encode(text), np.array([end_id], "<u4")]
                 ids.append(doc_id.as_py())
                 offsets.append(offsets[-1] + len(pieces[-2]) + 1)
                 if offsets[-1] >= BLOCK_IDS:
