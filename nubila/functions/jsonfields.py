@@ -17,9 +17,23 @@ from pyspark.sql import functions as F
 _INTEGER_TYPE = "BIGINT"
 
 
+# Options under which ``from_json`` takes standard JSON only.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_one_value(text: Column) -> Column:
+    """True when nothing follows the first JSON value of the text.
+
+    Spark's parsers stop after that value.  Inside an array with one more
+    element, other text is an error and a second value changes the length.
+    """
+    length = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce(length == 2, F.lit(False))
+
+
 def parse_json(text: Column) -> Column:
-    """The JSON text as a variant, null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The JSON text as a variant, null when it is not valid JSON as a whole."""
+    return F.when(is_one_value(text), F.try_parse_json(text))
 
 
 def field(doc: Column, name: str) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 STATION_TIME_ZONE = "Europe/Rome"
 
 # The only accepted spelling of a reading or frame time.
-TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DAY_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -35,12 +35,21 @@ def schedule_text(ts: Column) -> Column:
     return F.date_format(ts, TIMESTAMP_FORMAT)
 
 
+def wall_clock(instant: Column, zone: str = STATION_TIME_ZONE) -> Column:
+    """Wall-clock time in ``zone`` of an instant, in full precision.
+
+    The UTC wall clock is built from the instant's number; rendering it in the
+    session's zone first would lose an hour where that zone's clocks change.
+    """
+    seconds = F.unix_micros(instant).cast("decimal(18,0)") / 1_000_000
+    since = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
 def to_rome_wall_clock(instant: Column, zone: str = STATION_TIME_ZONE) -> Column:
     """Wall-clock time in ``zone`` of an instant, truncated to whole seconds.
 
-    The instant is first rendered in the session time zone and then moved
-    from there to ``zone``, so the result does not depend on the session
-    setting.
+    The result does not depend on the session's time zone.
     """
-    local = F.date_trunc("second", instant).cast("timestamp_ntz")
-    return F.convert_timezone(None, F.lit(zone), local)
+    return F.date_trunc("second", wall_clock(instant, zone)).cast("timestamp_ntz")

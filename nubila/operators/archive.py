@@ -185,15 +185,9 @@ def bulk_archive_update(lines: DataFrame, recomputed: DataFrame) -> DataFrame:
     )
     joined = hist.join(updates, "line_id", "left")
     as_map = F.try_variant_get(F.try_parse_json(F.col("line")), "$", "map<string,variant>")
-
-    def replace(k: Column, v: Column) -> Column:
-        expr = None
-        for m in SUMMARY_MEASURES:
-            new = _paren_text(F.col(f"_new_{m}"))
-            expr = F.when(k == m, new) if expr is None else expr.when(k == m, new)
-        return expr.otherwise(v)
-
-    rewritten = F.to_json(F.transform_values(as_map, replace))
+    others = F.map_filter(as_map, lambda name, _: ~name.isin(*SUMMARY_MEASURES))
+    measures = F.create_map(*[c for m in SUMMARY_MEASURES for c in (F.lit(m), _paren_text(F.col(f"_new_{m}")))])
+    rewritten = F.to_json(F.map_concat(others, measures))
     is_update = F.coalesce(F.col("_update"), F.lit(False))
     return joined.select(
         "line_id",

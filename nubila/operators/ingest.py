@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nubila.functions.jsonfields import field, is_object, json_string, parse_json
+from nubila.functions.jsonfields import STRICT_JSON, is_one_value, json_string
 from nubila.functions.numbers import parse_int_text
 from nubila.functions.timefmt import schedule_text, to_rome_wall_clock
 from nubila.sources.pages import extract_station_pages
@@ -104,8 +104,10 @@ def control_requests(messages: DataFrame) -> DataFrame:
 
     ``restart_request`` is the field's JSON string exactly as sent, or null.
     """
-    doc = parse_json(F.col("value"))
-    request = F.when(is_object(doc), json_string(field(doc, "restart_request")))
+    value = F.col("value")
+    # Fields are read by name, so that a repeated name does not spoil the message.
+    doc = F.from_json(value, "restart_request variant", STRICT_JSON)
+    request = F.when(is_one_value(value), json_string(doc["restart_request"]))
     return messages.select(
         "seq", "kafka_partition", "kafka_ts", F.col("key").alias("Camera"), request.alias("restart_request")
     )

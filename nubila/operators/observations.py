@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nubila.functions.jsonfields import json_int, json_string, parse_json
+from nubila.functions.jsonfields import STRICT_JSON, is_one_value, json_int, json_string, parse_json
 from nubila.functions.timefmt import parse_schedule_text
 
 MEASURES = ("Temperature", "Humidity", "Wind", "Visibility", "Pressure")
@@ -39,7 +39,7 @@ READING_SCHEMA = (
     "City variant, Schedule variant, Temperature variant, Humidity variant, Wind variant, "
     "Visibility variant, Pressure variant, Condition variant, _corrupt string"
 )
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE", **STRICT_JSON}
 
 # JSON white space, then the opening brace of an object.
 _OBJECT_START = r"^[ \t\r\n]*\{"
@@ -52,7 +52,7 @@ def reject_reason(parsed: Column, value: Column, city: Column, schedule: Column)
     is told apart from JSON that is not an object by a strict parse, which
     only those rare rows pay for.
     """
-    not_object = parsed.isNull() | parsed["_corrupt"].isNotNull()
+    not_object = parsed.isNull() | parsed["_corrupt"].isNotNull() | ~is_one_value(value)
     starts_as_object = F.coalesce(value.rlike(_OBJECT_START), F.lit(False))
     is_json = F.coalesce(parse_json(value).isNotNull(), F.lit(False))
     return (
@@ -152,7 +152,7 @@ MISSING_EXCLUDE = "exclude"
 MISSING_KEEP = "keep"
 SENTINEL = -999
 
-_NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 

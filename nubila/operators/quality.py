@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nubila.functions.timefmt import STATION_TIME_ZONE
+from nubila.functions.timefmt import STATION_TIME_ZONE, wall_clock
 from nubila.operators.asof import asof_backward
 from nubila.operators.observations import MEASURES, SENTINEL
 
@@ -37,7 +37,7 @@ def reading_quality_by_day(valid: DataFrame) -> DataFrame:
 
 def arrival_wall_clock(instant: Column, zone: str = STATION_TIME_ZONE) -> Column:
     """Broker time as wall clock in ``zone``, full precision."""
-    return F.convert_timezone(None, F.lit(zone), instant.cast("timestamp_ntz"))
+    return wall_clock(instant, zone)
 
 
 def late_reading_days(valid_with_arrival: DataFrame) -> DataFrame:
@@ -71,17 +71,18 @@ def station_daily_coverage(stored: DataFrame, interval_seconds: int = READING_IN
     """How much of each station-day the stored readings cover.
 
     ``readings`` distinct times, ``first`` and ``last`` of them, and
-    ``coverage``: readings times the nominal interval over the day's
-    length, capped at 1.  A low value marks a scraper outage.
+    ``coverage``: the share of the day's slots of one nominal interval that
+    hold a reading.  A low value marks a scraper outage, however many
+    readings the rest of the day has.
     """
+    second = F.hour("Schedule") * 3600 + F.minute("Schedule") * 60 + F.second("Schedule")
+    slots = F.count_distinct(F.floor(second / interval_seconds))
     rows = stored.withColumn("Day", F.to_date("Schedule"))
     return rows.groupBy("City", "Day").agg(
         F.count(F.lit(1)).alias("readings"),
         F.min("Schedule").alias("first"),
         F.max("Schedule").alias("last"),
-        F.least(
-            F.lit(1.0), F.count(F.lit(1)) * F.lit(float(interval_seconds)) / F.lit(float(SECONDS_PER_DAY))
-        ).alias("coverage"),
+        (slots * F.lit(float(interval_seconds)) / F.lit(float(SECONDS_PER_DAY))).alias("coverage"),
     )
 
 

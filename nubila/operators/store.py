@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +28,14 @@ PARTITION = "Day"
 _WRITTEN: set[str] = set()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     if path in _WRITTEN:
         return True
     try:
         spark.read.parquet(path).schema
-    except Exception:
+    except AnalysisException as error:  # any other failure must not look like a new table
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     _WRITTEN.add(path)
     return True
@@ -63,7 +66,7 @@ class DayPartitionedTable:
         self.order = order
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.path)
+        return table_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)

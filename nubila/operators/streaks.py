@@ -266,16 +266,17 @@ def camera_station_weather_agreement(
     Each frame is paired with its station's latest stored reading at or
     before the frame (at most ``tolerance_seconds`` earlier) by an as-of
     lookup; the frame says cloudy when labelled exactly ``nuvoloso``, the
-    station when its condition is a cloudy one.  Frames without a reading
-    in time, or whose camera has no station, are left out.  Output:
+    station when its condition is a cloudy one.  Frames without a weather
+    label (unusable or unlabelled), without a reading in time, or whose
+    camera has no station, are left out.  Output:
     ``Camera, Day, frames, agree, agreement``.
     """
     from nubila.operators.asof import asof_backward
 
     cams = stations.where(F.col("Camera").isNotNull()).select("Camera", "City").dropDuplicates(["Camera"])
-    probes = distinct_labels(labels).select("seq", "Camera", "Schedule", "Evaluate").join(
-        F.broadcast(cams), "Camera", "inner"
-    )
+    says_weather = ~F.lower(F.trim("Evaluate")).isin("", UNUSABLE)  # null for a missing label
+    frames = distinct_labels(labels).where(says_weather).select("seq", "Camera", "Schedule", "Evaluate")
+    probes = frames.join(cams, "Camera", "inner")
     refs = stored.select("City", "Schedule", "Condition")
     matched = asof_backward(probes, refs, "City", "Schedule", "Schedule", ["Condition"], tolerance_seconds)
     frame_cloudy = F.coalesce(F.col("Evaluate") == F.lit(CLOUDY), F.lit(False))

@@ -651,7 +651,7 @@ STATION_DAILY_COVERAGE_SQL = (
     + VALID_READINGS_CTE
     + """
 SELECT City, Day, count(*) AS readings, min(Schedule) AS first, max(Schedule) AS last,
-       least(1.0, count(*) * 30.0 / 86400.0) AS coverage
+       count(DISTINCT (hour(Schedule) * 3600 + minute(Schedule) * 60 + second(Schedule)) // 30) * 30.0 / 86400.0 AS coverage
 FROM stored GROUP BY City, Day
 """
 )
@@ -743,7 +743,8 @@ CAMERA_STATION_WEATHER_AGREEMENT_SQL = (
     + """,
 labels AS (SELECT DISTINCT ON (seq) * FROM frame_labels),
 cams AS (SELECT DISTINCT ON (Camera) Camera, City FROM stations WHERE Camera IS NOT NULL),
-probes AS (SELECT l.seq, l.Camera, l.Schedule, l.Evaluate, c.City FROM labels l JOIN cams c ON l.Camera = c.Camera),
+probes AS (SELECT l.seq, l.Camera, l.Schedule, l.Evaluate, c.City FROM labels l JOIN cams c ON l.Camera = c.Camera
+           WHERE lower(trim(l.Evaluate)) NOT IN ('', 'nd')),
 matched AS (
     SELECT p.Camera, p.Schedule, p.Evaluate, r.Schedule AS ref_schedule, r.Condition AS ref_condition
     FROM probes p ASOF LEFT JOIN stored r ON p.City = r.City AND p.Schedule >= r.Schedule

@@ -25,6 +25,13 @@ _VOID = {
 }
 
 
+# Elements whose start ends an open paragraph.
+_ENDS_PARAGRAPH = {
+    "address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2", "h3", "h4", "h5",
+    "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul",
+}
+
+
 class _BlockParagraphs(HTMLParser):
     """Collects the text of every ``p`` inside the first element with the block id."""
 
@@ -33,8 +40,8 @@ class _BlockParagraphs(HTMLParser):
         self.block_id = block_id
         self.found = False
         self.done = False
-        self.depth = 0
-        self.open_paragraphs: list[int] = []
+        # Open elements from the block inwards: tag and, for a paragraph, its number.
+        self.open: list[tuple[str, int | None]] = []
         self.texts: list[str] = []
 
     def handle_starttag(self, tag, attrs):
@@ -43,15 +50,24 @@ class _BlockParagraphs(HTMLParser):
         if not self.found:
             if any(name == "id" and value == self.block_id for name, value in attrs):
                 self.found = True
-                self.depth = 0 if tag in _VOID else 1
-                if tag in _VOID:
-                    self.done = True
+                self.done = tag in _VOID
+                self.open.append((tag, None))
             return
+        if tag in _ENDS_PARAGRAPH:  # such an element cannot stand inside a paragraph
+            self._close("p")
         if tag == "p":
-            self.open_paragraphs.append(len(self.texts))
+            self.open.append((tag, len(self.texts)))
             self.texts.append("")
-        if tag not in _VOID:
-            self.depth += 1
+        elif tag not in _VOID:
+            self.open.append((tag, None))
+
+    def _close(self, tag: str) -> None:
+        """Ends the innermost open element of that name with all it holds; a stray end tag does nothing."""
+        for i in reversed(range(len(self.open))):
+            if self.open[i][0] == tag:
+                if i or tag != "p":
+                    del self.open[i:]
+                return
 
     def handle_startendtag(self, tag, attrs):
         if self.done:
@@ -67,16 +83,14 @@ class _BlockParagraphs(HTMLParser):
     def handle_endtag(self, tag):
         if not self.found or self.done or tag in _VOID:
             return
-        if tag == "p" and self.open_paragraphs:
-            self.open_paragraphs.pop()
-        self.depth -= 1
-        if self.depth <= 0:
-            self.done = True
+        self._close(tag)
+        self.done = not self.open
 
     def handle_data(self, data):
         if self.found and not self.done:
-            for index in self.open_paragraphs:
-                self.texts[index] += data
+            for _, index in self.open:
+                if index is not None:
+                    self.texts[index] += data
 
 
 def block_paragraphs(html: str | None, block_id: str = BLOCK_ID) -> tuple[bool, list[str]]:

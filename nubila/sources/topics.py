@@ -13,10 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# How long a copy of a message may trail the original; the broker keeps
-# messages for a week, so a replayed copy is never older than that.
-REPLAY_HORIZON = "168 hours"
-
 
 def kafka_topic(
     spark: SparkSession,
@@ -96,10 +92,12 @@ def folder_topic(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
 
-def without_replays(messages: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
-    """Drop replayed copies of a message (same ``seq``) from a stream.
+def without_replays(messages: DataFrame) -> DataFrame:
+    """Drop replayed copies of a message from a stream.
 
-    Copies share their broker time, so the dedupe state is keyed by
-    ``(seq, kafka_ts)`` and expires with a watermark on ``kafka_ts``.
+    A message is known by its offset (``seq``) and, where the topic has several,
+    its partition, whose offsets repeat.  The state keeps these numbers for every
+    message without a time limit, so that no message is ever too late.
     """
-    return messages.withWatermark("kafka_ts", horizon).dropDuplicates(["seq", "kafka_ts"])
+    identity = [c for c in ("kafka_partition", "seq") if c in messages.columns]
+    return messages.dropDuplicates(identity)

@@ -78,7 +78,7 @@ def start_frame_stream(
 ) -> StreamingQuery:
     """Start the frames stream over a topic-shaped streaming DataFrame."""
     model = model or frames.MeanBrightnessModel()
-    messages = without_replays(source.select("seq", "kafka_ts", "key", "value"))
+    messages = without_replays(source).select("seq", "key", "value")
     writer = messages.writeStream.foreachBatch(
         lambda df, bid: process_frame_batch(df, bid, tables, model)
     ).option("checkpointLocation", checkpoint)

@@ -14,19 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nubila.functions.timefmt import schedule_text
+from nubila.operators.store import table_exists
 
 BUCKET = "seq_bucket"
 BUCKET_WIDTH = 1_000_000
 
 
-def _exists(spark, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def append_labels(batch: DataFrame, store_path: str) -> None:
     """Append the batch's labels that the store does not hold yet."""
     spark = batch.sparkSession
@@ -43,7 +36,7 @@ def append_labels(batch: DataFrame, store_path: str) -> None:
         if not buckets:
             return
         fresh = rows
-        if _exists(spark, store_path):
+        if table_exists(spark, store_path):
             stored = spark.read.parquet(store_path).where(F.col(BUCKET).isin(buckets)).select("seq")
             fresh = rows.join(stored, "seq", "left_anti")
         fresh.write.mode("append").partitionBy(BUCKET).parquet(store_path)

@@ -90,7 +90,7 @@ def process_reading_batch(
         parsed.where(F.col("reason").isNotNull()).select("seq", "reason", "value").write.mode(
             "overwrite"
         ).parquet(f"{tables.rejects}/batch_id={batch_id}")
-        valid = parsed.where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS).dropDuplicates(["seq"])
+        valid = parsed.where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS).distinct()
         rows = store.with_day(valid).persist()
         try:
             _apply_valid(spark, rows, batch_id, tables, model)
@@ -128,7 +128,7 @@ def start_reading_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the readings stream over a topic-shaped streaming DataFrame."""
-    messages = without_replays(source.select("seq", "kafka_ts", "value"))
+    messages = without_replays(source).select("seq", "value")
     writer = (
         messages.writeStream.foreachBatch(lambda df, bid: process_reading_batch(df, bid, tables, model))
         .option("checkpointLocation", checkpoint)

@@ -51,7 +51,7 @@ def test_bulk_archive_update(spark, request, which):
         if isinstance(doc, dict) and "index" not in doc and isinstance(doc.get("City"), str) and isinstance(doc.get("Day"), str):
             key = (doc["City"], doc["Day"])
             if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", doc["Day"]) and key in fresh:
-                doc = {**doc, **{m: fresh[key][m] for m in MEASURES if m in doc}}
+                doc = {**doc, **{m: fresh[key][m] for m in MEASURES}}
                 expected[r.line_id] = doc
                 continue
         expected[r.line_id] = doc if isinstance(doc, dict) else r.line
