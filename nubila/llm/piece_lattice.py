@@ -62,7 +62,11 @@ class PieceModel:
         # Each beginning of a piece, with the piece's score and id where it is one itself.
         self.starts = {name[:k]: None for name in self.pieces for k in range(1, len(name))} | self.pieces
         self.unknown = min(s for s, _ in self.pieces.values() if s > -1e8) - 10
-        self.known: dict[str, tuple[list[int], float, float]] = {}
+        # Of each solved word: the ids of its best segmentation, their score, the loss of the second best.
+        self.pieces_of: dict[str, bytes] = {}
+        self.score_of: dict[str, float] = {}
+        self.loss_of: dict[str, float] = {}
+        self.ways: dict[str, list[tuple[float, list[int]]]] = {}
 
     def _forward(self, word: str) -> tuple[list[float], list[list[tuple[int, float, int]]]]:
         """Best score up to each position, and the pieces ``(start, score, id)`` that end there."""
@@ -96,15 +100,16 @@ class PieceModel:
     def segmentations(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of a word, best first: score and ids."""
         best, ends = self._forward(word)
-        queue, count, out = [(-best[-1], 0, len(word), 0.0, ())], 0, []
+        # Of equal scores, the path nearest to the start goes on first.
+        queue, count, out = [(-best[-1], len(word), 0, 0.0, ())], 0, []
         while queue and len(out) < n:
-            _, _, at, score, path = heapq.heappop(queue)
+            _, at, _, score, path = heapq.heappop(queue)
             if not at:
                 out.append((score, self._ids(word, path)))
                 continue
             for start, more, piece in ends[at]:
                 count += 1
-                heapq.heappush(queue, (-(score + more + best[start]), count, start, score + more, (start, piece, path)))
+                heapq.heappush(queue, (-(score + more + best[start]), start, count, score + more, (start, piece, path)))
         return out
 
     def _best_two(self, word: str) -> tuple[list[int], float, float]:
@@ -127,6 +132,16 @@ class PieceModel:
                     loss = min(loss, total - best[i] - score - after)
         return self._ids(word, path), total, loss
 
+    def _solve(self, words: list[str]) -> None:
+        new = {word for word in words if word not in self.pieces_of}
+        if len(self.pieces_of) + len(new) > KNOWN_WORDS:
+            for known in (self.pieces_of, self.score_of, self.loss_of, self.ways):
+                known.clear()
+            new = set(words)
+        for word in new:
+            ids, self.score_of[word], self.loss_of[word] = self._best_two(word)
+            self.pieces_of[word] = np.array(ids, np.int32).tobytes()
+
     def encode(self, text: str) -> tuple[np.ndarray, float, list[tuple[float, list[tuple[int, int, list[int]]]]]]:
         """Ids and score of the best segmentation, and the next best ones.
 
@@ -135,32 +150,28 @@ class PieceModel:
         """
         if not text:
             return np.zeros(0, np.int32), 0.0, []
-        words, known = _WORDS.findall(SPACE + text.replace(" ", SPACE)), self.known
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        found = []
-        for word in words:
-            solved = known.get(word)
-            if solved is None:
-                solved = known[word] = self._best_two(word)
-            found.append(solved)
-        ids = np.array([i for solved in found for i in solved[0]], np.int32)
-        score = float(sum([solved[1] for solved in found]))
+        words = _WORDS.findall(SPACE + text.replace(" ", SPACE))
+        self._solve(words)
+        pieces = list(map(self.pieces_of.__getitem__, words))
+        ids = np.frombuffer(b"".join(pieces), np.int32)
+        score = sum(map(self.score_of.__getitem__, words))
         if self.best < 2:
             return ids, score, []
-        losses = np.array([solved[2] for solved in found])
+        losses = np.fromiter(map(self.loss_of.__getitem__, words), np.float64, len(words))
         # Only the words with the least losses can differ in the n best texts.
         few = np.sort(np.argsort(losses, kind="stable")[: self.best - 1]).tolist()
         options = []
         for k in few:
-            ways = self.segmentations(words[k], self.best)
+            ways = self.ways.get(words[k])
+            if ways is None:
+                ways = self.ways[words[k]] = self.segmentations(words[k], self.best)
             options.append([(ways[0][0] - s, None if r == 0 else (k, way)) for r, (s, way) in enumerate(ways)])
         ranked = sorted(product(*options), key=lambda ways: sum(loss for loss, _ in ways))[1 : self.best]
-        lengths = np.cumsum([0, *[len(solved[0]) for solved in found]])
+        before = {k: sum(map(len, pieces[:k])) // 4 for k in few}
         return ids, score, [
             (
                 score - sum(loss for loss, _ in ways),
-                [(int(lengths[w[0]]), len(found[w[0]][0]), w[1]) for _, w in ways if w],
+                [(before[w[0]], len(pieces[w[0]]) // 4, w[1]) for _, w in ways if w],
             )
             for ways in ranked
         ]

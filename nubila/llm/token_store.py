@@ -67,11 +67,20 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
-    def _encode_words(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+    def _word_ids(self, word: str) -> bytes:
+        """Runs the tokenizer's steps on one word, which takes less than encoding it as a text."""
+        steps = self.tokenizer
+        if "<|" in word:  # may hold a special token
+            ids = steps.encode(word, add_special_tokens=False).ids
+        elif word.isascii() and word.isalpha():  # the other steps leave these letters as they are
+            ids = [t.id for t in self.merges.tokenize(word)]
+        else:
+            parts = steps.pre_tokenizer.pre_tokenize_str(steps.normalizer.normalize_str(word))
+            ids = [t.id for part, _ in parts for t in self.merges.tokenize(part)]
+        return np.array(ids, "<u4").tobytes()
 
     def learn(self, texts: list[str]) -> None:
         """Encodes the words of ``texts`` that are not known yet.
@@ -82,10 +91,11 @@ class WordEncoder:
         known = self.known
         if len(known) > KNOWN_WORDS:
             known.clear()
-        new = {word for text in texts for word in text.split()} - known.keys()
+        new = {word for text in texts for word in text.split() if word not in known}
         parts = {word: (m[1].lower(), m[2]) for word in new if (m := _LETTERS_AND_MARKS.fullmatch(word))}
-        self._encode_words(list({x for both in parts.values() for x in both if x} - known.keys() | (new - parts.keys())))
-        known[""] = b""
+        for word in {x for both in parts.values() for x in both} | {word for word in new if word not in parts}:
+            if word not in known:
+                known[word] = self._word_ids(word) if word else b""
         for word, (letters, marks) in parts.items():
             known[word] = known[letters] + known[marks]
 
