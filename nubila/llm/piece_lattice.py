@@ -6,7 +6,7 @@ search backwards from the end, which therefore yields segmentations from the
 best downwards without exploring others.
 
 No piece of the model goes on after a letter into the next word, so the lattice
-of a text is a chain of short ones.  Those are solved once per task for each
+of a text is a chain of short ones.  Those are solved once per Python worker for each
 word, and the n best of a text combine the words with the least losses.
 
 Scores are those of the model's pieces.  A character without a piece costs ten
@@ -24,6 +24,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 from itertools import product
 
 import numpy as np
@@ -37,7 +38,7 @@ from nubila.sources.tables import read_table
 
 SPACE = "▁"
 BEST = 3
-KNOWN_WORDS = 500_000  # held by a task; more are solved anew
+KNOWN_WORDS = 500_000  # held by a worker; more are solved anew
 BATCH_IDS = 2_000_000
 
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
@@ -186,6 +187,12 @@ class PieceModel:
         return text.replace(SPACE, " ")[1:]
 
 
+@cache
+def _model(path: str, best: int) -> PieceModel:
+    """One model for all tasks of a Python worker, which keeps the words it solved."""
+    return PieceModel(path, best)
+
+
 def encoded(df: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", best: int = BEST) -> DataFrame:
     """Each document's id, ``n_pieces``, ``ids``, ``score``, ``others`` (the next best) and ``round_trip``.
 
@@ -198,7 +205,7 @@ def encoded(df: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "
     other = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(change))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceModel(model, best)
+        pieces = _model(model, best)
         for batch in batches:
             start, size, out = 0, 0, []
             for i, cell in enumerate(batch.column(1)):

@@ -12,7 +12,7 @@ Every id has a fixed place, so a reader gets at any document with its offset and
 unpacks blocks with numpy.  A block ends once it has ``BLOCK_IDS`` ids, always
 after a whole document.
 
-Words are encoded once per task and looked up afterwards; the vocabulary files
+Words are encoded once per Python worker and looked up afterwards; the vocabulary files
 this is for never join characters across white space, so the ids are those of
 the whole text.
 
@@ -26,6 +26,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ BLOCK_IDS = 1 << 18
 END_ID = 1
 LEARN_TEXTS = 500  # whose words are encoded together
 _LETTERS_AND_MARKS = re.compile("([A-Za-z]+)([.,;:!?*&%$#]*)")
-KNOWN_WORDS = 600_000  # held by a task; more are encoded anew
+KNOWN_WORDS = 600_000  # held by a worker; more are encoded anew
 
 
 def packed(ids: np.ndarray, width: int) -> bytes:
@@ -104,6 +105,12 @@ class WordEncoder:
         return np.frombuffer(b"".join(map(self.known.__getitem__, text.split())), "<u4")
 
 
+@cache
+def _encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, which keeps the words it knows."""
+    return WordEncoder(path)
+
+
 def write_store(df: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID) -> DataFrame:
     """Encodes all texts and writes the store in the shared folder; returns its rows."""
     from tokenizers import Tokenizer
@@ -113,7 +120,7 @@ def write_store(df: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, block = WordEncoder(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, part, block = _encoder(vocabulary), TaskContext.get().partitionId(), 0
         ids, offsets, pieces = [], [0], []
 
         def flush() -> pa.RecordBatch:
