@@ -123,11 +123,11 @@ def mixing_plan(
     docs = saved(
         df.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")), "sizes"
     )
-    targets = checkpointed(source_targets(docs, weights, total_share, max_copies))
+    targets = saved(source_targets(docs, weights, total_share, max_copies), "source-targets")
     same = docs["source"].eqNullSafe(targets["source"])
     placed = docs.join(targets, same).where("size > 0").select("id", "place", "size")
     counts = saved(placed.groupBy("place", "size").agg(F.count(F.lit(1)).alias("documents")), "size-counts")
-    plan = checkpointed(solve_tilts(counts, targets, max_copies))
+    plan = saved(solve_tilts(counts, targets, max_copies), "source-tilts")
     rated = placed.join(plan.select("place", "tilt", "target"), "place")
     sure, step = _rounded(F.col("id"), F.col("size"), _rate(F.col("size"), F.col("tilt"), max_copies))
     rated = rated.select("id", "place", "size", "target", sure.alias("sure"), step.alias("step"))
@@ -142,12 +142,12 @@ def mixing_plan(
         F.coalesce(F.max(F.when(fits, F.col("step"))), F.lit(-STEPS - 1)).alias("cut"),
         (F.first("target") - F.coalesce(F.max(F.when(fits, F.col("reached"))), F.first("sure"))).alias("missing"),
     )
-    cuts = checkpointed(cuts)
+    cuts = saved(cuts, "source-cuts")  # of known size, so the planner need not shuffle by source
     spare = rated.join(cuts, "place").where((F.col("step") > F.col("cut")) & (F.col("sure") < max_copies) & (F.col("size") < 2 * F.col("missing")))
     fit = F.struct(F.abs(F.col("missing") - F.col("size")).alias("gap"), F.col("id"))
     last = spare.groupBy("place").agg(F.min(fit)["id"].alias("extra_id"))
     plan = plan.join(cuts.drop("missing"), "place", "left").join(last, "place", "left")
-    return docs, checkpointed(plan)
+    return docs, saved(plan, "mixing-plan")
 
 
 def _copies(doc_id: Column, size: Column, max_copies: int) -> Column:
