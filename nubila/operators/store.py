@@ -6,7 +6,9 @@ touches, combines them with the batch, stages the result, and overwrites
 just those partitions (dynamic partition overwrite).  Every other day, and
 every other station's rows within a touched day, stay as they are.
 Replaying a batch gives the same table, because the winner of a key is
-decided by an order (the message ``seq``), never by arrival.
+decided by an order (the message ``seq``), never by arrival.  If a job dies
+while partitions are being overwritten, the next merge first puts the staged
+copy in place, which still holds the older rows of those days.
 
 The design assumes one writer per table, as a streaming query provides.
 """
@@ -26,6 +28,8 @@ PARTITION = "Day"
 
 # Tables this process has written; others are looked up once.
 _WRITTEN: set[str] = set()
+# Staged copies that this process has put in place completely.
+_PUBLISHED: set[str] = set()
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -41,6 +45,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a job finished writing the folder ``path``."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def balanced(rows: DataFrame) -> DataFrame:
     """Rows grouped for a day-partitioned write.
 
@@ -82,7 +92,12 @@ class DayPartitionedTable:
 
     def _write_days(self, rows: DataFrame, staging: str) -> None:
         """Stage ``rows`` and overwrite exactly the day partitions they hold."""
+        _PUBLISHED.discard(staging)
         balanced(rows).write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
+        self._publish(staging)
+
+    def _publish(self, staging: str) -> None:
+        """Overwrite the days of a staged copy; doing so again changes nothing."""
         (
             self.spark.read.parquet(staging)
             .write.mode("overwrite")
@@ -91,6 +106,12 @@ class DayPartitionedTable:
             .parquet(self.path)
         )
         _WRITTEN.add(self.path)
+        _PUBLISHED.add(staging)
+
+    def _recover(self, staging: str) -> None:
+        """Put a staged copy in place that an earlier run may have left half done."""
+        if staging not in _PUBLISHED and is_complete(self.spark, staging):
+            self._publish(staging)
 
     @staticmethod
     def touched_days(batch: DataFrame) -> list:
@@ -103,8 +124,10 @@ class DayPartitionedTable:
         Returns the merged rows of the touched days, or None when the batch
         is empty.  ``days`` may pass the batch's days when already known.
         """
-        batch = batch.persist()
+        held = batch.is_cached  # by the caller, who may still need it
+        batch = batch if held else batch.persist()
         try:
+            self._recover(staging)
             days = self.touched_days(batch) if days is None else days
             if not days:
                 return None
@@ -114,7 +137,8 @@ class DayPartitionedTable:
             merged = latest_per_key(rows, self.keys, self.order).select(*batch.columns)
             self._write_days(merged, staging)
         finally:
-            batch.unpersist()
+            if not held:
+                batch.unpersist()
         return self.read_days(days)
 
     def replace(self, rows: DataFrame, staging: str, days: list | None = None) -> DataFrame | None:
@@ -122,8 +146,10 @@ class DayPartitionedTable:
 
         ``days`` may pass the days ``rows`` fall on when already known.
         """
-        rows = rows.persist()
+        held = rows.is_cached
+        rows = rows if held else rows.persist()
         try:
+            self._recover(staging)
             days = self.touched_days(rows) if days is None else days
             if not days:
                 return None
@@ -135,7 +161,8 @@ class DayPartitionedTable:
                 combined = kept.unionByName(rows)
             self._write_days(combined, staging)
         finally:
-            rows.unpersist()
+            if not held:
+                rows.unpersist()
         return self.read_days(days)
 
     def replace_days(self, rows: DataFrame, days: list) -> None:

@@ -169,8 +169,11 @@ def restart_recovery(labels: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
     in_chunk = Window.partitionBy("Camera", "_chunk").orderBy("seq")
     rows = rows.withColumn("_pos", F.row_number().over(in_chunk))
     usable_row = F.when(F.col("_usable"), F.struct("seq", "Schedule", "_pos"))
+    # Read backwards, the next usable frame is the last one seen, which takes one pass.
+    backwards = Window.partitionBy("Camera", "_chunk").orderBy(F.desc("seq"))
     rows = rows.withColumn(
-        "_next_here", F.min(usable_row).over(in_chunk.rowsBetween(1, Window.unboundedFollowing))
+        "_next_here",
+        F.last(usable_row, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1)),
     )
 
     chunks = rows.groupBy("Camera", "_chunk").agg(
@@ -191,7 +194,9 @@ def restart_recovery(labels: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
     )
     chunks = chunks.withColumn("_first_g", first_global).withColumn(
         "_next_later",
-        F.first("_first_g", ignorenulls=True).over(by_chunk.rowsBetween(1, Window.unboundedFollowing)),
+        F.last("_first_g", ignorenulls=True).over(
+            Window.partitionBy("Camera").orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
+        ),
     )
     joined = rows.where(~F.col("_usable")).join(
         chunks.select("Camera", "_chunk", "_offset", "_next_later"), ["Camera", "_chunk"], "left"

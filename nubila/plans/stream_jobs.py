@@ -1,9 +1,9 @@
 """Named streaming jobs over the service's tables.
 
-Each job replays a raw table through its streaming query: the table is
-landed as a folder topic (consecutive ``seq`` ranges, oldest first), the
-query runs with an ``availableNow`` trigger and a checkpoint below the
-shared folder, and the job returns the table the query maintains.  In
+Each job streams a raw table's files through its query, one file a batch, with
+an ``availableNow`` trigger and a checkpoint below the shared folder, and
+returns the table the query maintains.  Only the alerts need frames in order, so
+their table is first landed as consecutive ``seq`` ranges, oldest first.  In
 production the same queries read Kafka topics via
 :func:`nubila.sources.topics.kafka_topic`.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from nubila.operators import regression
 from nubila.operators.observations import OBSERVATION_COLUMNS
@@ -19,27 +20,24 @@ from nubila.operators.summary import SUMMARY_COLUMNS
 from nubila.plans.queries import STAND_IN_MODEL
 from nubila.sources.tables import read_table, run_dir
 from nubila.operators import ingest
-from nubila.sources.topics import folder_topic, land_topic, without_replays
+from nubila.sources.topics import folder_topic, land_topic, table_topic, without_replays
 from nubila.streaming.alerts import start_alert_stream
 from nubila.streaming.frames import FrameTables, start_frame_stream
 from nubila.streaming.labels import start_label_stream
 from nubila.streaming.readings import ReadingTables, start_reading_stream
 
-# Micro-batches a replayed readings table is cut into.
-READING_BATCHES = 4
+# Ranges that the label table is cut into for the alerts.
+LABEL_BATCHES = 4
 
 
 def run_reading_stream(
     spark: SparkSession,
     base_dir: str,
-    batches: int = READING_BATCHES,
     model: regression.LinearModel | None = None,
 ) -> ReadingTables:
     """Replay ``station_messages`` through the readings stream; returns its tables."""
     root = run_dir(spark, "readings_stream")
-    messages = read_table(spark, base_dir, "station_messages")
-    land_topic(messages, f"{root}/topic", files=batches)
-    source = folder_topic(spark, f"{root}/topic", messages.schema)
+    source = table_topic(spark, base_dir, "station_messages")
     tables = ReadingTables(f"{root}/tables")
     query = start_reading_stream(
         source, tables, f"{root}/checkpoint", model or STAND_IN_MODEL, trigger={"availableNow": True}
@@ -74,9 +72,6 @@ def stream_observation_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- topic scans ----------------------------------------------------------------------
 
-# Messages per micro-batch when a frames table is replayed (frames are heavy).
-FRAMES_PER_TRIGGER = 200
-
 
 def _file_sink(frame: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None):
     writer = frame.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
@@ -85,88 +80,58 @@ def _file_sink(frame: DataFrame, path: str, checkpoint: str, partition_by: list[
     return writer.outputMode("append").trigger(availableNow=True).start()
 
 
-def _replay(spark: SparkSession, base_dir: str, table: str, job: str, rows_per_file=None, files=None):
+def _scanned(spark: SparkSession, base_dir: str, table: str, job: str) -> DataFrame:
+    """A topic's messages as landed, each once."""
     root = run_dir(spark, job)
-    rows = read_table(spark, base_dir, table)
-    land_topic(rows, f"{root}/topic", rows_per_file=rows_per_file, files=files)
-    return root, folder_topic(spark, f"{root}/topic", rows.schema)
+    scan = without_replays(table_topic(spark, base_dir, table)).select("seq", "kafka_ts", "key", "value")
+    _file_sink(scan, f"{root}/scan", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/scan").select("seq", "kafka_ts", "key", "value")
 
 
 def observation_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The readings topic read from its earliest message, replays dropped."""
-    root, source = _replay(spark, base_dir, "station_messages", "observation_scan", files=READING_BATCHES)
-    scan = without_replays(source).select("seq", "kafka_ts", "key", "value")
-    _file_sink(scan, f"{root}/scan", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/scan").select("seq", "kafka_ts", "key", "value")
+    return _scanned(spark, base_dir, "station_messages", "observation_scan")
 
 
-def frame_scan(spark: SparkSession, base_dir: str, per_batch: int = FRAMES_PER_TRIGGER) -> DataFrame:
-    """The frames topic read from its earliest message, at most ``per_batch`` a batch."""
-    root, source = _replay(spark, base_dir, "frame_messages", "frame_scan", rows_per_file=per_batch)
-    scan = without_replays(source).select("seq", "kafka_ts", "key", "value")
-    _file_sink(scan, f"{root}/scan", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/scan").select("seq", "kafka_ts", "key", "value")
+def frame_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The frames topic read from its earliest message, one file a batch."""
+    return _scanned(spark, base_dir, "frame_messages", "frame_scan")
 
 
 def control_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Restart-request messages decoded, read from the latest offset.
-
-    The stream starts on an empty topic; the table's rows then land after
-    the start, as new messages would.
-    """
+    """Restart-request messages decoded; all rows of the table count as new ones."""
     root = run_dir(spark, "control_scan")
-    rows = read_table(spark, base_dir, "control_messages")
-    rows.limit(0).write.mode("overwrite").parquet(f"{root}/topic")
-    source = folder_topic(spark, f"{root}/topic", rows.schema)
+    source = table_topic(spark, base_dir, "control_messages")
     decoded = ingest.control_requests(source).select("seq", "kafka_partition", "Camera", "restart_request")
-    query = (
-        decoded.writeStream.format("parquet")
-        .option("path", f"{root}/scan")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(processingTime="0 seconds")
-        .start()
-    )
-    try:
-        land_topic(rows, f"{root}/topic", files=2)
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    _file_sink(decoded, f"{root}/scan", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/scan").select("seq", "kafka_partition", "Camera", "restart_request")
 
 
 def stream_camera_restarts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per camera: restarts requested on the control topic and the latest one."""
     root = run_dir(spark, "stream_camera_restarts")
-    rows = read_table(spark, base_dir, "control_messages")
-    rows.limit(0).write.mode("overwrite").parquet(f"{root}/topic")
-    source = folder_topic(spark, f"{root}/topic", rows.schema)
+    source = table_topic(spark, base_dir, "control_messages")
     tally = ingest.camera_restarts(ingest.filter_restarts(source))
     table = f"{root}/restarts"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
 
-    query = (
+    (
         tally.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(processingTime="0 seconds")
+        .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-    try:
-        land_topic(rows, f"{root}/topic", files=2)
-        query.processAllAvailable()
-    finally:
-        query.stop()
     return spark.read.parquet(table).select("Camera", "restarts", "last_request")
 
 
 def stream_route_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tagged ingest events routed continuously to their topic folders."""
     root = run_dir(spark, "stream_route_by_tag")
-    events = read_table(spark, base_dir, "ingest_events")
-    land_topic(events, f"{root}/events", files=READING_BATCHES, order_col="event_id")
-    stream = folder_topic(spark, f"{root}/events", events.schema)
+    stream = table_topic(spark, base_dir, "ingest_events")
     _file_sink(ingest.route_by_tag(stream), f"{root}/topics", f"{root}/checkpoint", ["topic"]).awaitTermination()
     return spark.read.parquet(f"{root}/topics").select("event_id", "topic", "value")
 
@@ -174,9 +139,10 @@ def stream_route_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- frames and labels ------------------------------------------------------------------
 
 
-def run_frame_stream(spark: SparkSession, base_dir: str, per_batch: int = FRAMES_PER_TRIGGER, model=None):
+def run_frame_stream(spark: SparkSession, base_dir: str, model=None) -> FrameTables:
     """Replay ``frame_messages`` through the frames stream; returns its tables."""
-    root, source = _replay(spark, base_dir, "frame_messages", "frames_stream", rows_per_file=per_batch)
+    root = run_dir(spark, "frames_stream")
+    source = table_topic(spark, base_dir, "frame_messages")
     tables = FrameTables(f"{root}/tables")
     start_frame_stream(source, tables, f"{root}/checkpoint", model, trigger={"availableNow": True}).awaitTermination()
     return tables
@@ -194,16 +160,10 @@ def stream_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _label_topic(spark: SparkSession, base_dir: str, job: str):
-    root = run_dir(spark, job)
-    labels = read_table(spark, base_dir, "frame_labels")
-    land_topic(labels, f"{root}/topic", files=READING_BATCHES)
-    return root, folder_topic(spark, f"{root}/topic", labels.schema)
-
-
 def append_frame_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """The label store after appending a stream of label batches once each."""
-    root, source = _label_topic(spark, base_dir, "append_frame_labels")
+    root = run_dir(spark, "append_frame_labels")
+    source = table_topic(spark, base_dir, "frame_labels")
     store_path = f"{root}/labels"
     start_label_stream(source, store_path, f"{root}/checkpoint", trigger={"availableNow": True}).awaitTermination()
     return spark.read.parquet(store_path).select("seq", "Camera", "Schedule", "ScheduleText", "Evaluate")
@@ -211,7 +171,10 @@ def append_frame_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_cloudy_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts raised by the stateful streak stream over the label topic, written to the outbox."""
-    root, source = _label_topic(spark, base_dir, "stream_cloudy_alerts")
+    root = run_dir(spark, "stream_cloudy_alerts")
+    labels = read_table(spark, base_dir, "frame_labels")
+    land_topic(labels, f"{root}/topic", files=LABEL_BATCHES)
+    source = folder_topic(spark, f"{root}/topic", labels.schema)
     start_alert_stream(
         source,
         f"{root}/outbox",
@@ -222,28 +185,30 @@ def stream_cloudy_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/outbox").select("Camera", "seq", "Schedule")
 
 
+def _raise_failure(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        if query.exception() is not None:
+            raise RuntimeError(f"stream {query.id} failed") from query.exception()
+
+
 def run_all_streams(spark: SparkSession, base_dir: str) -> DataFrame:
     """Start the readings and frames streams together; stop when either fails.
 
     Returns one row per stream with the rows of the table it maintains.
     """
     root = run_dir(spark, "all_streams")
-    messages = read_table(spark, base_dir, "station_messages")
-    frames_raw = read_table(spark, base_dir, "frame_messages")
-    land_topic(messages, f"{root}/web_data", files=READING_BATCHES)
-    land_topic(frames_raw, f"{root}/web_image", rows_per_file=FRAMES_PER_TRIGGER)
     readings = ReadingTables(f"{root}/readings")
     frame_tables = FrameTables(f"{root}/frames")
     queries = [
         start_reading_stream(
-            folder_topic(spark, f"{root}/web_data", messages.schema),
+            table_topic(spark, base_dir, "station_messages"),
             readings,
             f"{root}/checkpoints/readings",
             STAND_IN_MODEL,
             trigger={"availableNow": True},
         ),
         start_frame_stream(
-            folder_topic(spark, f"{root}/web_image", frames_raw.schema),
+            table_topic(spark, base_dir, "frame_messages"),
             frame_tables,
             f"{root}/checkpoints/frames",
             trigger={"availableNow": True},
@@ -253,9 +218,8 @@ def run_all_streams(spark: SparkSession, base_dir: str) -> DataFrame:
         while any(q.isActive for q in queries):
             spark.streams.awaitAnyTermination()
             spark.streams.resetTerminated()
-            for q in queries:
-                if q.exception() is not None:
-                    raise RuntimeError(f"stream {q.id} failed") from None
+            _raise_failure(queries)
+        _raise_failure(queries)
     finally:
         for q in queries:
             if q.isActive:

@@ -53,20 +53,3 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/nubila/{job}/{uuid.uuid4().hex}"
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when a scan yields fewer partitions than cores.
-
-    Parsing JSON, decoding images and reading HTML cost far more CPU than
-    moving their input; a small table stored as one row group would
-    otherwise be parsed by a single task.  Large inputs already arrive in
-    at least as many partitions as there are cores and pass through as
-    they are.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nubila.sources.tables import table_path
+
 
 def kafka_topic(
     spark: SparkSession,
@@ -83,6 +85,20 @@ def land_topic(
     return written
 
 
+def table_topic(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """A stored table as a streaming DataFrame, ``max_files_per_trigger`` of its files a batch.
+
+    The table's files are read where they are, in no promised order.
+    """
+    path = table_path(base_dir, name)
+    schema = spark.read.parquet(path).schema
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory():
+        return folder_topic(spark, path, schema, max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.option("pathGlobFilter", location.getName()).parquet(base_dir)
+
+
 def folder_topic(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
     """A folder topic as a streaming DataFrame, ``max_files_per_trigger`` files a batch.
 

@@ -30,7 +30,6 @@ from pyspark.sql.streaming import StreamingQuery
 from nubila.operators import archive, regression, store, summary
 from nubila.operators.observations import MEASURES, OBSERVATION_COLUMNS, parse_readings
 from nubila.sources.archives import write_archive
-from nubila.sources.tables import spread_for_cpu
 from nubila.sources.topics import without_replays
 
 
@@ -85,7 +84,7 @@ def process_reading_batch(
 ) -> None:
     """Apply one micro-batch of reading messages to every table."""
     spark = batch.sparkSession
-    parsed = parse_readings(spread_for_cpu(batch)).persist()
+    parsed = parse_readings(batch).persist()
     try:
         parsed.where(F.col("reason").isNotNull()).select("seq", "reason", "value").write.mode(
             "overwrite"
@@ -115,9 +114,12 @@ def _apply_valid(spark, rows: DataFrame, batch_id: int, tables: ReadingTables, m
     fresh = summary.daily_summary(merged).join(touched, ["City", "Day"], "left_semi")
     store.SummaryStore(spark, tables.daily_summary).replace(fresh, tables.staging("daily_summary"), days)
 
-    records_path = f"{tables.archive_records}/batch_id={batch_id}"
+    # Archives are read by file name and line, and the last document of a key wins.
+    folder = f"batch_id={batch_id:010d}"
+    records_path = f"{tables.archive_records}/{folder}"
     archive.export_records(rows, keep=("seq",)).write.mode("overwrite").parquet(records_path)
-    write_archive(spark.read.parquet(records_path), f"{tables.archive_text}/batch_id={batch_id}", mode="overwrite")
+    records = spark.read.parquet(records_path).orderBy("seq")
+    write_archive(records, f"{tables.archive_text}/{folder}", mode="overwrite")
 
 
 def start_reading_stream(

@@ -60,7 +60,7 @@ def test_label_store_appends_once(spark, odd_dir):
 
 
 def test_frame_stream_equals_batch(spark, odd_dir):
-    tables = stream_jobs.run_frame_stream(spark, odd_dir, per_batch=40)
+    tables = stream_jobs.run_frame_stream(spark, odd_dir)
     stream_labels = spark.read.parquet(tables.labels).select("seq", "Evaluate", F.round("confidence", 6))
     batch_labels = queries.label_frames(spark, odd_dir).select("seq", "Evaluate", F.round("confidence", 6))
     cols = ["seq", "Evaluate", "round(confidence, 6)"]
@@ -93,7 +93,7 @@ def test_scans_drop_only_replays(spark, odd_dir):
     scan = stream_jobs.observation_scan(spark, odd_dir)
     raw = read_table(spark, odd_dir, "station_messages")
     assert scan.count() == raw.select("seq").distinct().count()
-    frames_scan = stream_jobs.frame_scan(spark, odd_dir, per_batch=30)
+    frames_scan = stream_jobs.frame_scan(spark, odd_dir)
     assert frames_scan.count() == read_table(spark, odd_dir, "frame_messages").select("seq").distinct().count()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -46,7 +47,7 @@ def test_table_jobs(spark, odd_dir, name, sql):
 
 
 def test_reading_stream_equals_batch(spark, odd_dir):
-    tables = stream_jobs.run_reading_stream(spark, odd_dir, batches=3)
+    tables = stream_jobs.run_reading_stream(spark, odd_dir)
     assert_same_rows(
         spark.read.parquet(tables.observations).select(*obs.OBSERVATION_COLUMNS, "Day"),
         duckdb_rows(odd_dir, ref.UPSERT_OBSERVATIONS_SQL),
@@ -103,3 +104,42 @@ def test_reading_stream_resumes_from_checkpoint(spark, odd_dir):
     )
     records = spark.read.parquet(tables.archive_records)
     assert records.count() == records.select("seq").distinct().count()
+
+
+def reading(seq, when, temperature):
+    body = {"City": "Roma", "Schedule": when, "Temperature": temperature}
+    return seq, json.dumps(body)
+
+
+def test_merge_survives_a_crash_while_days_are_overwritten(spark, monkeypatch):
+    root = run_dir(spark, "test_crash")
+    table = store.ObservationStore(spark, f"{root}/table")
+    columns = "City string, Schedule string, seq long, Day date"
+    day = dt.date(2025, 10, 1)
+    table.merge(spark.createDataFrame([("A", "1", 1, day), ("B", "1", 2, day)], columns), f"{root}/staging")
+    batch = spark.createDataFrame([("A", "2", 3, day)], columns)
+
+    def crash(self, staging):
+        """Leaves the day as a job does that dies after clearing it."""
+        self.read().limit(0).drop("Day").write.mode("overwrite").parquet(f"{self.path}/Day={day}")
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store.DayPartitionedTable, "_publish", crash)
+        with pytest.raises(RuntimeError):
+            table.merge(batch, f"{root}/staging")
+    table.merge(batch, f"{root}/staging")
+    assert sorted(r["seq"] for r in table.read().collect()) == [1, 2, 3]
+
+
+def test_streamed_archive_keeps_the_later_document(spark):
+    from nubila.plans.queries import STAND_IN_MODEL
+    from nubila.streaming.readings import ReadingTables, process_reading_batch
+
+    tables = ReadingTables(run_dir(spark, "test_archive_order"))
+    when = "2025-10-01 10:00:00"
+    for batch_id, rows in ((2, [reading(1, when, 10)]), (10, [reading(3, when, 12), reading(2, when, 11)])):
+        process_reading_batch(spark.createDataFrame(rows, "seq long, value string"), batch_id, tables, STAND_IN_MODEL)
+    lines = sources_archives.read_archive_files(spark, f"{tables.archive_text}/*", sources_archives.DAILY_ROWS)
+    loaded = archive.reading_archive_load(lines.withColumn("line_id", F.monotonically_increasing_id()))
+    assert [r["Temperature"] for r in loaded.collect()] == [12]
