@@ -223,3 +223,15 @@ def test_best_segmentations_equal_brute_force():
 def test_pieces_decode_to_the_text(docs):
     got = piece_lattice.encoded(docs, piece_lattice.model_path())
     assert got.count() == docs.count() and got.where("not round_trip").count() == 0
+
+
+def test_words_solved_together_equal_single_ones():
+    model = piece_lattice.PieceModel(piece_lattice.model_path())
+    new = {piece_lattice.SPACE + word for word in words(3000, 5).split()} | {"▁x😀y", "▁a😀bc", "\n", "▁" * 5, "▁" + "ab" * 40}
+    model._solve(new)
+    assert model.known.keys() == new
+    for word, k in model.known.items():
+        ids, score, loss = model._best_two(word)
+        start = model.starts_at[k]
+        assert model.flat[start : start + model.sizes[k]].tolist() == ids and model.scores[k] == score
+        assert model.losses[k] == loss or min(model.losses[k], loss) > 1e200  # no second way
