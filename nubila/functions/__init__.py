@@ -1,47 +1 @@
-"""Column expressions shared by the operators.
-
-Everything here builds plain ``pyspark.sql.Column`` expressions so that the
-work stays inside the JVM and whole-stage code generation.
-"""
-
-from nubila.functions.jsonfields import (
-    field,
-    is_json_string,
-    is_object,
-    json_int,
-    json_long,
-    json_string,
-    parse_json,
-)
-from nubila.functions.numbers import (
-    format_paren_int,
-    parse_int_text,
-    parse_paren_int,
-)
-from nubila.functions.timefmt import (
-    TIMESTAMP_TEXT_PATTERN,
-    parse_day_text,
-    parse_schedule_text,
-    schedule_text,
-    to_rome_wall_clock,
-)
-from nubila.functions.condition import condition_code
-
-__all__ = [
-    "field",
-    "is_json_string",
-    "is_object",
-    "json_int",
-    "json_long",
-    "json_string",
-    "parse_json",
-    "format_paren_int",
-    "parse_int_text",
-    "parse_paren_int",
-    "TIMESTAMP_TEXT_PATTERN",
-    "parse_day_text",
-    "parse_schedule_text",
-    "schedule_text",
-    "to_rome_wall_clock",
-    "condition_code",
-]
+"""Column expressions shared by the operators."""

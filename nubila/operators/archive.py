@@ -123,22 +123,6 @@ def split_new_and_existing_days(live_valid: DataFrame, summaries: DataFrame) ->
     return joined.select("City", "Day", status.alias("status"))
 
 
-def replace_daily_summary(
-    stored_summaries: DataFrame, readings: DataFrame, touched: DataFrame
-) -> DataFrame:
-    """Stored summaries with every touched station-day recomputed from ``readings``.
-
-    ``readings`` are the merged stored readings (archive and live);
-    ``touched`` lists the ``(City, Day)`` to recompute.  Untouched stored
-    rows are kept as they are.
-    """
-    # Aggregate first (partial aggregation keeps a busy station-day out of a
-    # single task), then keep the touched days from the small result.
-    fresh = daily_summary(readings).join(touched, ["City", "Day"], "left_semi")
-    kept = stored_summaries.join(touched, ["City", "Day"], "left_anti")
-    return kept.select(*SUMMARY_COLUMNS).unionByName(fresh.select(*SUMMARY_COLUMNS))
-
-
 def archive_summary_drift(archived: DataFrame, recomputed: DataFrame) -> DataFrame:
     """One row per station-day and measure where archive and recomputation differ.
 

@@ -125,8 +125,8 @@ def model_from_pipeline(pipeline_model) -> LinearModel:
     """The fitted statistics and weights of a saved or fresh PipelineModel."""
     scaler, ridge = pipeline_model.stages[1], pipeline_model.stages[2]
     return LinearModel(
-        means=tuple(float(v) for v in scaler.mean.toArray()),
-        stds=tuple(float(v) for v in scaler.std.toArray()),
+        means=tuple(float(v) if scaler.getWithMean() else 0.0 for v in scaler.mean.toArray()),
+        stds=tuple(float(v) if scaler.getWithStd() else 1.0 for v in scaler.std.toArray()),
         weights=tuple(float(v) for v in ridge.coefficients.toArray()),
         intercept=float(ridge.intercept),
     )

@@ -4,15 +4,14 @@ Each job streams a raw table's files through its query, one file a batch, with
 an ``availableNow`` trigger and a checkpoint below the shared folder, and
 returns the table the query maintains.  Only the alerts need frames in order, so
 their table is first landed as consecutive ``seq`` ranges, oldest first.  In
-production the same queries read Kafka topics via
-:func:`nubila.sources.topics.kafka_topic`.
+production :mod:`nubila.streaming.service` runs the same queries over Kafka
+topics.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from nubila.operators import regression
 from nubila.operators.observations import OBSERVATION_COLUMNS
@@ -25,6 +24,7 @@ from nubila.streaming.alerts import start_alert_stream
 from nubila.streaming.frames import FrameTables, start_frame_stream
 from nubila.streaming.labels import start_label_stream
 from nubila.streaming.readings import ReadingTables, start_reading_stream
+from nubila.streaming.service import run_service
 
 # Ranges that the label table is cut into for the alerts.
 LABEL_BATCHES = 4
@@ -185,12 +185,6 @@ def stream_cloudy_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/outbox").select("Camera", "seq", "Schedule")
 
 
-def _raise_failure(queries: list[StreamingQuery]) -> None:
-    for query in queries:
-        if query.exception() is not None:
-            raise RuntimeError(f"stream {query.id} failed") from query.exception()
-
-
 def run_all_streams(spark: SparkSession, base_dir: str) -> DataFrame:
     """Start the readings and frames streams together; stop when either fails.
 
@@ -199,31 +193,15 @@ def run_all_streams(spark: SparkSession, base_dir: str) -> DataFrame:
     root = run_dir(spark, "all_streams")
     readings = ReadingTables(f"{root}/readings")
     frame_tables = FrameTables(f"{root}/frames")
-    queries = [
-        start_reading_stream(
-            table_topic(spark, base_dir, "station_messages"),
-            readings,
-            f"{root}/checkpoints/readings",
-            STAND_IN_MODEL,
-            trigger={"availableNow": True},
-        ),
-        start_frame_stream(
-            table_topic(spark, base_dir, "frame_messages"),
-            frame_tables,
-            f"{root}/checkpoints/frames",
-            trigger={"availableNow": True},
-        ),
-    ]
-    try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
-            _raise_failure(queries)
-        _raise_failure(queries)
-    finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
+    run_service(
+        table_topic(spark, base_dir, "station_messages"),
+        table_topic(spark, base_dir, "frame_messages"),
+        readings,
+        frame_tables,
+        f"{root}/checkpoints",
+        STAND_IN_MODEL,
+        trigger={"availableNow": True},
+    )
     observations = spark.read.parquet(readings.observations).agg(F.count(F.lit(1)).alias("rows"))
     labels = spark.read.parquet(frame_tables.labels).agg(F.count(F.lit(1)).alias("rows"))
     return observations.select(F.lit("readings").alias("stream"), "rows").unionByName(

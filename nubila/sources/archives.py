@@ -41,21 +41,25 @@ def read_archive_files(spark: SparkSession, path: str, archive: str) -> DataFram
     )
 
 
+def _with_body(lines: DataFrame) -> DataFrame:
+    """Adds each line's parsed body ``doc``; the generator keeps it from being parsed again for filters."""
+    return lines.select("*", F.inline(F.array(F.struct(parse_json(F.col("line")).alias("doc")))))
+
+
 def archive_documents(lines: DataFrame, archive: str) -> DataFrame:
     """Document lines of one archive with their parsed body ``doc`` (variant).
 
     Blank lines, lines that are not JSON objects and action lines (objects
     with a top-level ``index`` field) carry no record and are left out.
     """
-    parsed = lines.where(F.col("archive") == archive).withColumn("doc", parse_json(F.col("line")))
+    parsed = _with_body(lines.where(F.col("archive") == archive))
     return parsed.where(is_object(F.col("doc")) & field(F.col("doc"), "index").isNull())
 
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither blank, nor an action, nor a JSON object."""
-    doc = parse_json(F.col("line"))
-    blank = F.trim(F.col("line")) == ""
-    return lines.where(~blank & ~is_object(doc)).select("archive", "file", "line_no", "line")
+    filled = _with_body(lines.where(F.trim(F.col("line")) != ""))
+    return filled.where(~is_object(F.col("doc"))).select("archive", "file", "line_no", "line")
 
 
 def line_order() -> Column:

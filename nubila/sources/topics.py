@@ -1,6 +1,6 @@
 """Message topics: Kafka in production, Parquet folders offline.
 
-Every topic row has the broker's shape: ``seq`` (offset), ``kafka_ts``,
+Every topic row has the broker's shape: ``seq`` (its number), ``kafka_ts``,
 ``key`` and ``value`` (plus ``kafka_partition`` where the topic has
 several).  A folder-backed topic stores consecutive ``seq`` ranges as
 separate files appended in order, so a file stream source with
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from nubila.sources.tables import table_path
 
+# Partitions of one Kafka topic that ``seq`` can tell apart.
+MAX_PARTITIONS = 4096
+
 
 def kafka_topic(
     spark: SparkSession,
@@ -23,7 +26,11 @@ def kafka_topic(
     starting: str = "earliest",
     max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A Kafka topic as a streaming DataFrame with the topic-row shape."""
+    """A Kafka topic as a streaming DataFrame with the topic-row shape.
+
+    Offsets repeat in every partition, so ``seq`` holds the offset and the
+    partition: it is unique in the topic and ascends within a partition.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
@@ -34,7 +41,7 @@ def kafka_topic(
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     raw = reader.load()
     return raw.select(
-        F.col("offset").alias("seq"),
+        (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("seq"),
         F.col("partition").alias("kafka_partition"),
         F.col("timestamp").alias("kafka_ts"),
         F.col("key").cast("string").alias("key"),

@@ -5,11 +5,14 @@ check go to the rejects table, the rest are classified on the executors,
 their labels appended to the label table and one restart request per
 frame written to the control topic (``True`` for an unusable frame).
 Every output is a folder named by the batch id, so a replayed batch
-rewrites the same rows.
+rewrites the same rows.  The requests can also be published, for example to
+Kafka; a batch replayed after a failure publishes them again, which does no
+harm, as a request only repeats the state of its frame.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,8 +43,14 @@ class FrameTables:
         return f"{self.root}/restart_requests"
 
 
-def process_frame_batch(batch: DataFrame, batch_id: int, tables: FrameTables, model) -> None:
-    """Apply one micro-batch of frame messages."""
+def process_frame_batch(
+    batch: DataFrame,
+    batch_id: int,
+    tables: FrameTables,
+    model,
+    publish: Callable[[DataFrame], None] | None = None,
+) -> None:
+    """Apply one micro-batch of frame messages; ``publish`` gets its restart requests (``key, value``)."""
     parsed = frames.parse_frames(batch).persist()
     try:
         if parsed.isEmpty():
@@ -64,21 +73,27 @@ def process_frame_batch(batch: DataFrame, batch_id: int, tables: FrameTables, mo
         parsed.where(F.col("reason").isNotNull()).select("seq", "reason", "value").unionByName(
             undecodable
         ).write.mode("overwrite").parquet(f"{tables.rejects}/batch_id={batch_id}")
-        streaks.restart_messages(labels).write.mode("overwrite").parquet(
-            f"{tables.restart_requests}/batch_id={batch_id}"
-        )
+        requests = f"{tables.restart_requests}/batch_id={batch_id}"
+        streaks.restart_messages(labels).write.mode("overwrite").parquet(requests)
+        if publish is not None:
+            publish(batch.sparkSession.read.parquet(requests).select("key", "value"))
         labels.unpersist()
     finally:
         parsed.unpersist()
 
 
 def start_frame_stream(
-    source: DataFrame, tables: FrameTables, checkpoint: str, model=None, trigger: dict | None = None
+    source: DataFrame,
+    tables: FrameTables,
+    checkpoint: str,
+    model=None,
+    trigger: dict | None = None,
+    publish: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Start the frames stream over a topic-shaped streaming DataFrame."""
     model = model or frames.MeanBrightnessModel()
     messages = without_replays(source).select("seq", "key", "value")
     writer = messages.writeStream.foreachBatch(
-        lambda df, bid: process_frame_batch(df, bid, tables, model)
+        lambda df, bid: process_frame_batch(df, bid, tables, model, publish)
     ).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
