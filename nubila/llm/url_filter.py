@@ -89,6 +89,7 @@ def path_templates(urls: DataFrame, fixed_share: float = FIXED_SHARE) -> DataFra
         segments,
         lambda s, i: F.when(F.array_contains(known, F.struct(i.alias("depth"), s.alias("segment"))), s).otherwise("*"),
     )
+    fixed = saved(fixed, "fixed-segments")  # of known size, so the planner need not shuffle by host
     return urls.join(fixed, "host", "left").withColumn("template", template).drop("fixed")
 
 
@@ -123,7 +124,7 @@ def judged_urls(df: DataFrame, id_col: str = "page_id", url_col: str = "url", ru
     by_rule = {f: _first_rule(rules, F.col("host"), F.col("path"), f) for f in ("name", "verdict")}
     parsed = parsed.select("*", by_rule["name"].alias("rule"), by_rule["verdict"].alias("verdict"))
     pages = saved(path_templates(parsed), "url-templates")
-    rejected = rejected_templates(pages).withColumn("rejected", F.lit("block"))
+    rejected = saved(rejected_templates(pages).withColumn("rejected", F.lit("block")), "rejected-templates")
     return pages.join(rejected, ["host", "template"], "left").select(
         F.col("id").alias(id_col),
         "host",
