@@ -82,7 +82,8 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     path = path.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("back"))
     for k in reversed(range(len(jumps) - 1)):
         above = path.join(jumps[k].where("up is not null").select("tree", "node", "up"), ["tree", "node"])
-        path = path.union(above.select("tree", "leaf", F.col("up").alias("node"), F.col("back") + (1 << k)))
+        longer = path.union(above.select("tree", "leaf", F.col("up").alias("node"), F.col("back") + (1 << k)))
+        path = saved(longer, "paths")  # else the plan doubles each round
     return path
 
 
