@@ -12,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,14 @@ def test_passages_inside_other_texts(spark, docs):
     assert {r["doc_id"] for r in passages.repeated_passages(docs).collect()} <= {5, 6, 8, 9}
 
 
+def test_paragraphs_do_not_depend_on_neighbouring_texts():
+    for i in range(50):
+        text = words(40, i)
+        alone = passages.paragraphs(pa.array([text]))
+        among = passages.paragraphs(pa.array([words(9, 100 + i), text, words(9, 200 + i)]))
+        assert list(alone["paragraph"]) == list(among["paragraph"][among["row"] == 1])
+
+
 def test_text_statistics(docs):
     rows = docs.select("text", quality_rules.text_statistics(F.col("text")).alias("s")).collect()
     for r in rows:
