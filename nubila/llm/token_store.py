@@ -41,10 +41,17 @@ from nubila.sources.tables import read_table
 BLOCK_IDS = 1 << 18
 END_ID = 1
 LEARN_TEXTS = 500  # whose words are encoded together
+_SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split(), but characters with ids to the tokenizer
+_WORD = re.compile(rf"[\S{_SEPARATORS}]+")
 _LETTERS_AND_MARKS = re.compile("([A-Za-z]+)([.,;:!?*&%$#]*)")
 KNOWN_WORDS = 600_000  # held by a worker; more are encoded anew
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text, split at what the tokenizer takes for white space."""
+    return _WORD.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
+
+
 def packed(ids: np.ndarray, width: int) -> bytes:
     bits = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
     return np.packbits(bits[:, :width], bitorder="little").tobytes()
@@ -92,7 +99,7 @@ class WordEncoder:
         known = self.known
         if len(known) > KNOWN_WORDS:
             known.clear()
-        new = {word for text in texts for word in text.split() if word not in known}
+        new = {word for text in texts for word in split_words(text) if word not in known}
         parts = {word: (m[1].lower(), m[2]) for word in new if (m := _LETTERS_AND_MARKS.fullmatch(word))}
         for word in {x for both in parts.values() for x in both} | {word for word in new if word not in parts}:
             if word not in known:
@@ -102,7 +109,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text whose words are known."""
-        return np.frombuffer(b"".join(map(self.known.__getitem__, text.split())), "<u4")
+        return np.frombuffer(b"".join(map(self.known.__getitem__, split_words(text))), "<u4")
 
 
 @cache

@@ -206,6 +206,16 @@ def test_token_store_gives_the_tokenizers_ids(docs):
         start += len(ids)
 
 
+def test_separator_characters_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer = token_store.WordEncoder(path), Tokenizer.from_file(path)
+    texts = [t for c in "\x1c\x1d\x1e\x1f" for t in (c, f"ab{c}cd", f"Ab {c} cd.\n{c}{c}", f"{c}ab\u2003cd\x85{c}")]
+    encoder.learn(texts)
+    assert [list(encoder.encode(t)) for t in texts] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_best_segmentations_equal_brute_force():
     model = piece_lattice.PieceModel(piece_lattice.model_path(), 4)
 
