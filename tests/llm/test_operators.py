@@ -95,6 +95,22 @@ def test_passages_inside_other_texts(spark, docs):
     assert {r["doc_id"] for r in passages.repeated_passages(docs).collect()} <= {5, 6, 8, 9}
 
 
+def test_repeats_are_removed_up_to_their_edges(spark):
+    rows = []
+    for i in range(40):
+        shared = words(55, 100 + i)
+        rows += [(2 * i + j, f"{words(30, 1000 + 2 * i + j)} é {shared} {words(30, 2000 + 2 * i + j)}") for j in (0, 1)]
+    rows += [(1000 + j, words(400, 9)) for j in (0, 1)]
+    texts, removed = dict(rows), {}
+    for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        span = texts[r["doc_id"]][r["start"] : r["end"]]
+        assert len(span.split()) == r["words"]
+        removed.setdefault(r["doc_id"], []).append((r["start"], span))
+    assert " ".join(span for _, span in sorted(removed[1001])) == texts[1001]
+    whole = [words(55, 100 + i) in " ".join(s for _, s in sorted(removed.get(2 * i + 1, []))) for i in range(40)]
+    assert sum(whole) >= 39  # a passage may have no paragraph of its own
+
+
 def test_paragraphs_do_not_depend_on_neighbouring_texts():
     for i in range(50):
         text = words(40, i)
