@@ -111,6 +111,19 @@ def test_repeats_are_removed_up_to_their_edges(spark):
     assert sum(whole) >= 39  # a passage may have no paragraph of its own
 
 
+def test_changed_paragraphs_are_removed_whole(spark):
+    rows = []
+    for i in range(40):
+        shared = words(100, 100 + i).split()
+        changed = [*shared[:30], "other", *shared[31:70], "words", *shared[71:]]
+        lines = [" ".join(shared), " ".join(changed)]
+        rows += [(2 * i + j, f"{words(30, 1000 + 2 * i + j)}\n{lines[j]}\n{words(30, 2000 + 2 * i + j)}") for j in (0, 1)]
+    texts = dict(rows)
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    whole = {r["doc_id"] for r in got if texts[r["doc_id"]].split("\n")[1] in texts[r["doc_id"]][r["start"] : r["end"]]}
+    assert len(whole) >= 38 and all(i % 2 for i in whole)
+
+
 def test_paragraphs_do_not_depend_on_neighbouring_texts():
     for i in range(50):
         text = words(40, i)
