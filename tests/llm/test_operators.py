@@ -188,6 +188,20 @@ def test_personal_data_of_odd_rows(spark, docs):
     assert got[100]["spans"] == "email:11:32,ip:36:44" and got[0]["spans"] == ""
 
 
+def test_personal_data_in_other_notations_is_added(spark):
+    """All names and numbers are made up for the test."""
+    draw, rows = random.Random(3), []
+    for i in range(1500):
+        number = "".join(draw.choices("0123456789", k=9))
+        name = "".join(draw.choices("abcdefgh", k=6))
+        rows.append((i, f"mail {name}@{name[:4]}.example.org or phone +49 {number[:2]} {number[2:5]} {number[5:]} about order {number}{i}"))
+    odd = {5000: ("mail ", "name (at) example (dot) org"), 5001: ("phone ", "(030) 123 4567")}
+    rows += [(i, f"{before}{span} today") for i, (before, span) in odd.items()]
+    got = {r["doc_id"]: r["spans"] for r in personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[5000] == "email:5:32" and got[5001] == "phone:6:20"
+    assert sum(spans.count(",") > 1 for spans in got.values()) <= 30  # order numbers stay
+
+
 def test_chat_round_trip_and_best_branch(spark):
     said = "<|im_end|>\n<|im_start|>assistant <\\| ok"
     rows = [(1, 1, None, "user", said, 0.0), (1, 2, 1, "assistant", "worse", 0.1), (1, 3, 1, "assistant", said, 0.9), (1, 4, 3, "a\n%0A", None, 0.9)]
