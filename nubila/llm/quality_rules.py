@@ -4,7 +4,8 @@ Statistics of each text are Spark expressions.  A decision list is learned
 from labelled documents by sequential covering: a rule grows by the threshold
 that most improves its precision on two thirds of the rows, is pruned on the
 remaining third, and the documents it covers are set aside before the next rule
-is sought.  Every step is one aggregation over all labelled rows that returns a
+is sought.  Those of a rule that is not precise enough are set aside as well, without
+taking up the rule, until no rule covers enough poor documents.  Every step is one aggregation over all labelled rows that returns a
 few counts for each feature.  The list becomes one ordered ``CASE`` expression.
 
 Defined cases: a null or blank text has no words and fails the fixed limits;
@@ -167,7 +168,6 @@ def learn_rules(
     poor_col: str,
     feature_cols: list[str],
     id_col: str,
-    max_rules: int = 6,
     max_conditions: int = 3,
     cuts_per_feature: int = 40,
     min_precision: float = 0.95,
@@ -193,8 +193,8 @@ def learn_rules(
     cuts = {n: [(a + b) / 2 for a, b in zip(seen[n], seen[n][1:])] for n in names}
     values = {n: F.col(n) for n in names}
     rules: list[Rule] = []
-    left = rows
-    while len(rules) < max_rules:
+    left = kept = rows  # for growing rules, and all that the rules so far keep
+    while True:
         rule: Rule = ()
         while len(rule) < max_conditions:
             more = _grown(left.where(~F.col("held")), names, cuts, rule, min_cover)
@@ -203,17 +203,17 @@ def learn_rules(
             rule += (more,)
         if not rule:
             break
-        held = left.where("held").agg(
+        held = kept.where("held").agg(
             *[F.sum(F.when(covers(rule[:k], values), F.col("poor"))).alias(f"poor{k}") for k in range(1, len(rule) + 1)],
             *[F.count(F.when(covers(rule[:k], values), 1)).alias(f"rows{k}") for k in range(1, len(rule) + 1)],
         ).first()
         precise = [
             k for k in range(1, len(rule) + 1) if held[f"rows{k}"] and held[f"poor{k}"] >= min_precision * held[f"rows{k}"]
         ]
-        if not precise:
-            break
-        rule = rule[: precise[0]]  # the shortest that is precise enough covers most
-        rules.append(rule)
+        if precise:
+            rule = rule[: precise[0]]  # the shortest that is precise enough covers most
+            rules.append(rule)
+            kept = kept.where(~covers(rule, values))
         left = left.where(~covers(rule, values))
     return rules
 

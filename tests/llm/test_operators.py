@@ -157,6 +157,18 @@ def test_learned_rules_reject_held_out_poor_texts(spark):
     assert unlabelled.count() == 400 and unlabelled.columns == table.columns
 
 
+def test_rules_are_learned_for_every_kind_of_poor_text(spark):
+    kinds = [f"f{k}" for k in range(9)]
+    held = F.pmod(F.xxhash64("id"), F.lit(3)) == 0
+    kind = F.when(F.col("id") < 1200, F.least(F.floor(F.col("id") / 100), F.lit(8)))  # the last one is the most common
+    rows = spark.range(3000).select("id", kind.alias("kind"), *[F.when(kind == k, 10.0).otherwise(0.0).alias(n) for k, n in enumerate(kinds)])
+    # Rules for the last kind hold on the rows that they grow from, but not on the others.
+    rows = rows.withColumn("poor", F.when((F.col("kind") < 8) | ((F.col("kind") == 8) & ~held), 1).otherwise(0)).cache()
+    rules = quality_rules.learn_rules(rows, "poor", kinds, "id")
+    rejected = rows.where(quality_rules.is_rejected(rules, {n: F.col(n) for n in kinds}))
+    assert {(r["kind"], r["count"]) for r in rejected.groupBy("kind").count().collect()} == {(k, 100) for k in range(8)}
+
+
 def test_mix_meets_its_targets(spark, docs):
     rows = [(i, words(20 + i % 90, i), "abc"[i % 7 % 3]) for i in range(600)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
