@@ -214,6 +214,11 @@ def test_personal_data_in_other_notations_is_added(spark):
     assert sum(spans.count(",") > 1 for spans in got.values()) <= 30  # order numbers stay
 
 
+def test_long_numbers_are_no_ip_candidates():
+    kinds = [{c["kind"] for c in personal_data.candidates(text, [])} for text in ("4524132264652876", "192-168-10-25")]
+    assert kinds == [{2, 3}, {1, 2, 3}]
+
+
 def test_chat_round_trip_and_best_branch(spark):
     said = "<|im_end|>\n<|im_start|>assistant <\\| ok"
     rows = [(1, 1, None, "user", said, 0.0), (1, 2, 1, "assistant", "worse", 0.1), (1, 3, 1, "assistant", said, 0.9), (1, 4, 3, "a\n%0A", None, 0.9)]
