@@ -1,10 +1,10 @@
 """How text filters interact: what each removes in every order they can run in.
 
-The texts become a sparse document-term matrix.  Tasks cut them into shards in
-compressed row form, each with its own list of words; the distinct words of all
-shards get global numbers in one sorted dictionary, and the shards' columns are
-renumbered by it.  The sum of a row is a text's number of words, its number of
-nonzero entries that of the distinct ones, which decides the first two filters:
+The texts become a sparse document-term matrix.  Tasks count the words of a shard of
+texts; all shards' rows for one word meet, where the word gets its code, and go on to
+their shard, which is put together in compressed row form.  The sum of a matrix row is
+a text's number of words, its number of nonzero entries that of the distinct ones,
+which decides the first two filters:
 
 * ``A``: under ``MIN_WORDS`` words;
 * ``B``: distinct words under ``MIN_DISTINCT_PERCENT`` of all words;
@@ -31,11 +31,13 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from nubila.llm.common import running_totals, saved, text_or_empty
+from nubila.llm.common import text_or_empty
 from nubila.shipping import ship_package
 from nubila.sources.tables import read_table
 
@@ -44,7 +46,8 @@ MIN_WORDS = 50
 MIN_DISTINCT_PERCENT = 65
 MAX_CAPITAL_PERCENT = 5
 MARKS = b"#$%&*|"
-SHARD_BYTES = 4_000_000  # of text
+SHARD_BYTES = 16_000_000  # of text
+SHARD_ROWS = 1 << 16
 
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 _FOLLOWING = bytes(range(0x80, 0xC0))  # bytes of a code point after its first one
@@ -56,87 +59,113 @@ def _too_many_capitals(text: bytes) -> bool:
     return 100 * capitals > MAX_CAPITAL_PERCENT * len(text.translate(None, _FOLLOWING))
 
 
-def _shard(texts: list[bytes]) -> dict[str, object]:
-    """Rows of word counts over the shard's own words, in compressed row form."""
+def _binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Runs of ``counts`` values each as byte strings."""
+    offsets = np.append(0, np.cumsum(counts) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _word_columns(texts: list[bytes]) -> tuple[list[bytes], pa.Array, pa.Array]:
+    """The words of a shard, and for each the rows it occurs in and how often."""
     numbers: defaultdict[bytes, int] = defaultdict()
     numbers.default_factory = numbers.__len__
-    starts, columns, counts = [0], [], []
+    columns, counts, lengths = [], [], []
     for text in texts:
         found = Counter(text.split())  # of bytes: ASCII white space only
         columns += [numbers[word] for word in found]
         counts += found.values()
-        starts.append(len(columns))
-    packed = {"starts": starts, "columns": columns, "counts": counts}
-    return {"words": list(numbers), **{name: np.array(values, "<u4").tobytes() for name, values in packed.items()}}
+        lengths.append(len(found))
+    columns = np.array(columns, np.uint32)
+    counts = np.array(counts, np.min_scalar_type(max(counts, default=0)))
+    by_word = np.argsort(columns, kind="stable")
+    sizes = np.bincount(columns, minlength=len(numbers))
+    rows = np.repeat(np.arange(len(texts)), lengths)[by_word].astype("<u2")
+    return list(numbers), _binary(rows, sizes), _binary(counts[by_word], sizes)
 
 
 def text_shards(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """One row per shard: its ``documents`` with what is not in the matrix, its ``words`` and the packed rows."""
+    """The texts in shards by column: a row for each word of a shard, and one with the shard's ``documents``."""
     ship_package(df.sparkSession)
     rows = df.select(F.col(id_col).alias("id"), text_or_empty(F.col(source_col)).alias("part"), text_or_empty(F.col(text_col)).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
+    document = f"id: {rows.schema['id'].dataType.simpleString()}, part: string, digest: binary, capitals: boolean, marks: boolean"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts = batch.column(2).cast(pa.binary()).to_pylist()
-            sizes = np.cumsum([len(t) for t in texts])
+            sizes = np.cumsum(pc.binary_length(batch.column(2)).to_numpy(zero_copy_only=False))
             at = 0
-            while at < len(texts):  # whole texts, up to the size of a shard
+            while at < len(sizes):  # whole texts, up to the size of a shard
                 reached = sizes[at - 1] if at else 0
-                to = max(at + 1, int(np.searchsorted(sizes, reached + SHARD_BYTES, "right")))
-                own = texts[at:to]
-                documents = pa.StructArray.from_arrays(
-                    [
-                        batch.column(0).slice(at, to - at),
-                        batch.column(1).slice(at, to - at),
-                        pa.array([hashlib.sha256(t).digest() for t in own]),
-                        pa.array([_too_many_capitals(t) for t in own]),
-                        pa.array([_MARK.search(t) is not None for t in own]),
-                    ],
-                    ["id", "part", "digest", "capitals", "marks"],
-                )
-                shard = _shard(own)
+                to = min(at + SHARD_ROWS, max(at + 1, int(np.searchsorted(sizes, reached + SHARD_BYTES, "right"))))
+                own = batch.slice(at, to - at)
+                texts = own.column(2).cast(pa.binary()).to_pylist()
+                fields = {
+                    "id": own.column(0),
+                    "part": own.column(1),
+                    "digest": pa.array([hashlib.sha256(t).digest() for t in texts]),
+                    "capitals": pa.array([_too_many_capitals(t) for t in texts]),
+                    "marks": pa.array([_MARK.search(t) is not None for t in texts]),
+                }
+                documents = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+                none = pa.nulls(1, pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([number]), documents, none, none, none], names)
+                words, places, counts = _word_columns(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([number]),
-                        pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), documents),
-                        pa.array([shard.pop("words")], pa.list_(pa.binary())),
-                        *[pa.array([packed]) for packed in shard.values()],
-                    ],
-                    ["shard", "documents", "words", *shard],
+                    [pa.array(np.full(len(words), number)), pa.nulls(len(words), documents.type), pa.array(words, pa.binary()), places, counts], names
                 )
                 at, number = to, number + 1
 
-    return rows.mapInArrow(
-        run,
-        f"shard long, documents array<struct<id: {kind}, part: string, digest: binary, capitals: boolean, marks: boolean>>, "
-        "words array<binary>, starts binary, columns binary, counts binary",
-    )
+    names = ["shard", "documents", "word", "rows", "counts"]
+    return rows.mapInArrow(run, f"shard long, documents array<struct<{document}>>, word binary, rows binary, counts binary")
+
 
+def encoded_words(shards: DataFrame) -> DataFrame:
+    """:func:`text_shards` with the ``code`` of each word, the same in all shards.
 
-def document_term_matrix(shards: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The shards with global word numbers as columns (8 bytes each), and the dictionary ``word, number``."""
-    own = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    words = saved(own.select("word").distinct(), "distinct-words")
-    dictionary = running_totals(words, ["word"], {"number": F.lit(1)})
-    # A word occurs once in a shard, so no word has more than its share of these rows.
-    numbers = own.join(dictionary, "word").groupBy("shard").agg(F.collect_list(F.struct("place", "number")).alias("numbers"))
-    joined = shards.drop("words").join(numbers, "shard", "left")
+    All rows of a word meet in one task, sorted, where the words are numbered as they
+    pass; a word has one row for each shard, so none has more than its share.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code, before = (TaskContext.get().partitionId() << 40) - 1, None
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                known = row.column("numbers").flatten()
-                number = np.zeros(len(known), "<i8")
-                number[known.field(0).to_numpy()] = known.field(1).to_numpy()
-                columns = number[np.frombuffer(row.column("columns")[0].as_py(), "<u4")]
-                changed = [row.column("shard"), row.column("documents"), row.column("starts"), pa.array([columns.tobytes()]), row.column("counts")]
-                yield pa.RecordBatch.from_arrays(changed, ["shard", "documents", "starts", "columns", "counts"])
-
-    schema = shards.drop("words").schema
-    return joined.select("shard", "documents", "starts", "columns", "counts", "numbers").mapInArrow(run, schema), dictionary
+            found = batch.column("word").dictionary_encode(null_encoding="encode")
+            if not batch.num_rows:
+                continue
+            codes = found.indices.to_numpy().astype(np.int64) + code + (found.dictionary[0] != before)
+            code, before = int(codes[-1]), found.dictionary[-1]
+            columns = [batch.column(n) for n in ("shard", "documents", "word")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(codes), batch.column("rows"), batch.column("counts")], names)
+
+    names = ["shard", "documents", "word", "code", "rows", "counts"]
+    schema = StructType([*shards.schema.fields[:3], StructField("code", LongType()), *shards.schema.fields[3:]])
+    key = F.when(F.col("word").isNull(), F.xxhash64("shard")).otherwise(F.xxhash64("word"))
+    return shards.repartition(key).sortWithinPartitions("word").mapInArrow(run, schema)
+
+
+def document_term_matrix(words: DataFrame) -> DataFrame:
+    """:func:`encoded_words` as shards in compressed row form, one row each.
+
+    Row ``i`` of a shard belongs to ``documents[i]`` and has the entries ``starts[i]`` to
+    ``starts[i + 1]`` of ``columns`` (codes of words, 8 bytes each) and ``counts`` (4 bytes each).
+    """
+
+    def build(table: pa.Table) -> pa.Table:
+        empty = pc.is_null(table["documents"])
+        documents = table["documents"].filter(pc.invert(empty)).combine_chunks()
+        own = table.filter(empty)
+        rows = np.frombuffer(b"".join(own["rows"].to_pylist()), "<u2")
+        counts = own["counts"].to_pylist()
+        data = b"".join(counts)
+        counts = np.frombuffer(data, f"<u{max(1, len(data) // max(1, len(rows)))}")
+        columns = np.repeat(own["code"].to_numpy(), pc.binary_length(own["rows"]).to_numpy() // 2)
+        by_row = np.lexsort((columns, rows))
+        starts = np.append(0, np.cumsum(np.bincount(rows, minlength=len(documents[0]))))
+        packed = [starts.astype("<i8"), columns[by_row].astype("<i8"), counts[by_row].astype("<u4")]
+        return pa.table([table["shard"][:1], documents, *[pa.array([p.tobytes()]) for p in packed]], ["shard", "documents", "starts", "columns", "counts"])
+
+    documents = words.schema["documents"].dataType.simpleString()
+    return words.drop("word").groupBy("shard").applyInArrow(build, f"shard long, documents {documents}, starts binary, columns binary, counts binary")
 
 
 def row_statistics(matrix: DataFrame) -> DataFrame:
@@ -145,7 +174,7 @@ def row_statistics(matrix: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for documents, starts, counts in zip(*batch.columns):
-                starts = np.frombuffer(starts.as_py(), "<u4").astype(np.int64)
+                starts = np.frombuffer(starts.as_py(), "<i8")
                 upto = np.append(0, np.cumsum(np.frombuffer(counts.as_py(), "<u4"), dtype=np.int64))
                 fields = documents.values.flatten()
                 names = [f.name for f in documents.type.value_type]
@@ -157,7 +186,7 @@ def row_statistics(matrix: DataFrame) -> DataFrame:
 
 def failure_counts(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Documents by ``part``, ``failed`` filters (bit 0 for ``A``), and whether labelled ``good`` or ``toxic``."""
-    matrix, _ = document_term_matrix(saved(text_shards(df, id_col, text_col, source_col), "text-shards"))
+    matrix = document_term_matrix(encoded_words(text_shards(df, id_col, text_col, source_col)))
     fails = [
         F.col("n_words") < MIN_WORDS,
         100 * F.col("n_distinct") < MIN_DISTINCT_PERCENT * F.col("n_words"),

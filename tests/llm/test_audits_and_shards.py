@@ -8,9 +8,11 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import numpy as np
 import pytest
 
 from nubila.llm import filter_audit, sharding, source_divergence
+from nubila.llm.common import saved
 from nubila.llm.transducer import built
 from nubila.sources.tables import run_dir
 
@@ -80,15 +82,13 @@ def test_filter_audit_equals_running_the_filters(spark, docs, rows):
 
 
 def test_document_term_matrix_holds_every_word(docs, rows):
-    import numpy as np
-
-    shards = filter_audit.text_shards(docs)
-    matrix, dictionary = filter_audit.document_term_matrix(shards)
-    words = {r["number"]: bytes(r["word"]).decode() for r in dictionary.collect()}
-    assert sorted(words) == list(range(len(words)))
+    encoded = saved(filter_audit.encoded_words(filter_audit.text_shards(docs)), "test-words")
+    pairs = encoded.where("word is not null").select("code", "word").distinct().collect()
+    words = {r["code"]: bytes(r["word"]).decode() for r in pairs}
+    assert len(words) == len(pairs) == len(set(words.values()))
     got = {}
-    for r in matrix.collect():
-        starts, columns, counts = (np.frombuffer(r[n], k) for n, k in (("starts", "<u4"), ("columns", "<i8"), ("counts", "<u4")))
+    for r in filter_audit.document_term_matrix(encoded).collect():
+        starts, columns, counts = (np.frombuffer(r[n], k) for n, k in (("starts", "<i8"), ("columns", "<i8"), ("counts", "<u4")))
         for d, a, b in zip(r["documents"], starts, starts[1:]):
             got[d["id"]] = {words[c]: n for c, n in zip(columns[a:b], counts[a:b])}
     assert got == {r[0]: dict(Counter(WORD.findall(r[1] or ""))) for r in rows}
