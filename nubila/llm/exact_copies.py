@@ -41,13 +41,13 @@ def _bits(digest: Column, size: int) -> list[Column]:
     return [F.pmod(F.xxhash64(digest, F.lit(seed)), F.lit(size)) for seed in (1, 2)]
 
 
-def repeated_bits(digests: DataFrame, digest: str, size: int) -> DataFrame:
-    """First pass: bitmaps of the filter bits that two or more rows hit."""
+def repeated_bits(digests: DataFrame, digest: str, size: int, least: int = 2) -> DataFrame:
+    """First pass: bitmaps of the filter bits that ``least`` or more rows hit."""
     return (
         digests.select(F.explode(F.array_distinct(F.array(*_bits(F.col(digest), size)))).alias("bit"))
         .groupBy("bit")
         .count()
-        .where("count > 1")
+        .where(F.col("count") >= least)
         .groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bitmap"))
     )
@@ -71,6 +71,19 @@ def with_possible_copies(df: DataFrame, digest: str, flag: str, bitmaps: DataFra
     return df.select(*columns, hit.alias(flag))
 
 
+def without_ids(df: DataFrame, id_col: str, ids: DataFrame, max_filter_bits: int = MAX_FILTER_BITS) -> DataFrame:
+    """The rows of ``df`` whose id is not in the one column of ``ids``, a stored table.
+
+    A Bloom filter of the ids lets nearly all other rows pass without a shuffle.
+    """
+    (name,), flag = ids.columns, unused(df, "possible")
+    size = filter_bits(ids.count(), max_filter_bits)
+    marked = with_possible_copies(df, id_col, flag, repeated_bits(ids, name, size, least=1), size)
+    other = unused(df, "other_id")
+    left = marked.where(F.col(flag)).join(ids.select(F.col(name).alias(other)), F.col(id_col) == F.col(other), "left_anti")
+    return marked.where(~F.col(flag)).unionByName(left).drop(flag)
+
+
 def exact_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_filter_bits: int = MAX_FILTER_BITS) -> DataFrame:
     """One row per document: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``."""
     rows = saved(df.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest")), "text-digests")

@@ -27,6 +27,7 @@ from nubila.sources.tables import read_table
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "[#*$%&|<>]"
+TRAINING_LABELS = 500_000
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -254,11 +255,13 @@ def judged(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: s
 def without_poor_texts(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``df`` that the limits and the learned rules keep, all columns as they were.
 
-    The rules are learned from the labelled rows first; the texts are then
-    judged where they are read, without a shuffle.
+    The rules are learned first, from ``TRAINING_LABELS`` labelled rows or so, if there are
+    more; the texts are then judged where they are read.  Neither shuffles a text.
     """
-    labelled = df.join(labels.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_semi")
-    rules = learn_from_labels(_statistics(labelled, id_col, text_col), labels)
+    every = max(1, -(-labels.count() // TRAINING_LABELS))
+    sample = saved(labels.where(F.pmod(F.xxhash64("doc_id", F.lit("label")), F.lit(every)) == 0), "training-labels")
+    known = F.broadcast(sample.select(F.col("doc_id").alias(id_col)).distinct())
+    rules = learn_from_labels(_statistics(df.join(known, id_col, "left_semi"), id_col, text_col), sample)
     name = unused(df, "stats")
     s = F.col(name)
     keep = ~fails_limits(s["n_words"], s["n_repeat_words"]) & ~is_rejected(rules, features(s))

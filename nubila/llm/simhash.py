@@ -35,8 +35,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nubila.llm.common import lower_ascii, saved, text_or_empty, unused
+from nubila.llm.common import lower_ascii, saved, text_or_empty
 from nubila.llm.components import connected_components
+from nubila.llm.exact_copies import without_ids
 from nubila.shipping import ship_package
 from nubila.sources.tables import read_table
 
@@ -150,9 +151,8 @@ def near_duplicates(
 def without_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``df`` whose id is the smallest of its component; rows with a null id stay."""
     found = near_duplicates(df, id_col, text_col, **options)
-    dropped = unused(df, "dropped")
-    drop = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(dropped)).distinct()
-    return df.join(drop, F.col(id_col) == F.col(dropped), "left_anti")
+    dropped = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    return without_ids(df, id_col, saved(dropped, "near-duplicates"))
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

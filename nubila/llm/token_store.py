@@ -24,9 +24,11 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +42,17 @@ from nubila.sources.tables import read_table
 
 BLOCK_IDS = 1 << 18
 END_ID = 1
-LEARN_TEXTS = 500  # whose words are encoded together
+LEARN_CHARACTERS = 1_000_000  # of texts whose new words are encoded together
 _SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split(), but characters with ids to the tokenizer
 _WORD = re.compile(rf"[\S{_SEPARATORS}]+")
-_LETTERS_AND_MARKS = re.compile("([A-Za-z]+)([.,;:!?*&%$#]*)")
+# Letters with one form each, which the tokenizer only turns to lower case and spells as bytes.
+_LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
+_LETTERS = re.compile(f"[{_LATIN}]+")
+_LETTERS_AND_MARKS = re.compile(f"([{_LATIN}]+)([.,;:!?*&%$#]*)")
+# Byte-level vocabularies write printable bytes as themselves and the others as characters from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_OTHERS = [b for b in range(256) if b not in _PRINTABLE]
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_OTHERS)}
 KNOWN_WORDS = 600_000  # held by a worker; more are encoded anew
 
 
@@ -83,33 +92,43 @@ class WordEncoder:
         steps = self.tokenizer
         if "<|" in word:  # may hold a special token
             ids = steps.encode(word, add_special_tokens=False).ids
-        elif word.isascii() and word.isalpha():  # the other steps leave these letters as they are
-            ids = [t.id for t in self.merges.tokenize(word)]
+        elif _LETTERS.fullmatch(word):
+            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = [t.id for t in self.merges.tokenize(spelled)]
         else:
             parts = steps.pre_tokenizer.pre_tokenize_str(steps.normalizer.normalize_str(word))
             ids = [t.id for part, _ in parts for t in self.merges.tokenize(part)]
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def learn(self, texts: list[str]) -> None:
-        """Encodes the words of ``texts`` that are not known yet.
+    def learn(self, texts: list[list[str]]) -> None:
+        """Encodes the words of some split texts that are not known yet.
 
         The tokenizer lower-cases and splits letters from punctuation, so a word
-        of ASCII letters and a few marks is put together from its two parts.
+        of Latin letters and a few marks is put together from its two parts.
         """
         known = self.known
         if len(known) > KNOWN_WORDS:
             known.clear()
-        new = {word for text in texts for word in split_words(text) if word not in known}
+        new = [word for word in set().union(*texts) if word not in known]
         parts = {word: (m[1].lower(), m[2]) for word in new if (m := _LETTERS_AND_MARKS.fullmatch(word))}
-        for word in {x for both in parts.values() for x in both} | {word for word in new if word not in parts}:
+        for word in {x for both in parts.values() for x in both}.union(word for word in new if word not in parts):
             if word not in known:
                 known[word] = self._word_ids(word) if word else b""
         for word, (letters, marks) in parts.items():
             known[word] = known[letters] + known[marks]
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of a text whose words are known."""
-        return np.frombuffer(b"".join(map(self.known.__getitem__, split_words(text))), "<u4")
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        held, characters = [], 0
+        for text in chain(texts, [None]):
+            if held and (text is None or characters + len(text) > LEARN_CHARACTERS):
+                self.learn(held)
+                for words in held:
+                    yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+                held, characters = [], 0
+            if text is not None:
+                held.append(split_words(text))
+                characters += len(text)
 
 
 @cache
@@ -142,11 +161,9 @@ def write_store(df: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for i, (doc_id, text) in enumerate(zip(batch.column(0), texts)):
-                if i % LEARN_TEXTS == 0:
-                    encoder.learn(texts[i : i + LEARN_TEXTS])
-                pieces += [encoder.encode(text), np.array([end_id], "<u4")]
+            texts = (text.as_py() for text in batch.column(1))
+            for doc_id, found in zip(batch.column(0), encoder.encode(texts)):
+                pieces += [found, np.array([end_id], "<u4")]
                 ids.append(doc_id.as_py())
                 offsets.append(offsets[-1] + len(pieces[-2]) + 1)
                 if offsets[-1] >= BLOCK_IDS:

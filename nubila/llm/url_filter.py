@@ -8,8 +8,9 @@ rule that fits decides.  Other URLs are judged by the template of their path:
 2. templates that differ only in their last fixed segment are branches of one
    node; a branch whose share of blocked pages does not differ significantly
    from that of its siblings is merged with them;
-3. a template is rejected if the share of blocked pages among its pages with a
-   rule, smoothed towards one half, reaches ``min_purity``.
+3. a template is rejected if rules decide at least ``MIN_DECIDED`` of its pages and
+   the share of blocked ones among these, smoothed towards one half, reaches
+   ``min_purity``.
 
 Defined cases: a null URL or one without ``://`` has an empty host and path and
 is allowed unless a rule fits; repeated rows are judged alike; without any page
@@ -52,6 +53,7 @@ RULES = (
 
 FIXED_SHARE = 0.02  # of a host's segments at one depth, for a segment to stay fixed
 MIN_PURITY = 0.9
+MIN_DECIDED = 0.5  # of a template's pages, so that a few blocked ones do not speak for the others
 PRIOR_PAGES = 2.0  # weight of the even prior, in pages
 SIGNIFICANT = 2.0  # standard errors
 
@@ -113,7 +115,9 @@ def rejected_templates(pages: DataFrame, min_purity: float = MIN_PURITY) -> Data
         "node", F.when((others > 0) & (apart <= SIGNIFICANT * error), F.col("parent")).otherwise(F.col("template"))
     )
     purity = (F.sum("blocked") + PRIOR_PAGES / 2) / (F.sum("decided") + PRIOR_PAGES)
-    nodes = branches.groupBy("host", "node").agg(purity.alias("purity")).where(F.col("purity") >= min_purity)
+    decided = F.sum("decided") / F.sum("pages")
+    nodes = branches.groupBy("host", "node").agg(purity.alias("purity"), decided.alias("decided"))
+    nodes = nodes.where((F.col("purity") >= min_purity) & (F.col("decided") >= MIN_DECIDED))
     return branches.join(nodes, ["host", "node"], "left_semi").select("host", "template")
 
 

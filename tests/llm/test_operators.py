@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -272,8 +273,7 @@ def test_separator_characters_keep_their_ids():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoder, tokenizer = token_store.WordEncoder(path), Tokenizer.from_file(path)
     texts = [t for c in "\x1c\x1d\x1e\x1f" for t in (c, f"ab{c}cd", f"Ab {c} cd.\n{c}{c}", f"{c}ab\u2003cd\x85{c}")]
-    encoder.learn(texts)
-    assert [list(encoder.encode(t)) for t in texts] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [list(ids) for ids in encoder.encode(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_best_segmentations_equal_brute_force():
@@ -314,3 +314,45 @@ def test_words_solved_together_equal_single_ones():
         start = model.starts_at[k]
         assert model.flat[start : start + model.sizes[k]].tolist() == ids and model.scores[k] == score
         assert model.losses[k] == loss or min(model.losses[k], loss) > 1e200  # no second way
+
+
+def test_counts_of_personal_data(spark):
+    """Made-up contact data of each kind in different numbers."""
+    parts = ["a@b.example", "10.1.2.3", "4111 1111 1111 1111", "+39 055 123456"]
+    rows = [(i, " ; ".join(p for k, p in enumerate(parts) for _ in range((i >> k) & 1) for _ in range(k + 1))) for i in range(16)]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {r["doc_id"]: (r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]) for r in found}
+    assert got == {i: tuple(((i >> k) & 1) * (k + 1) for k in range(4)) for i in range(16)}
+
+
+def test_personal_data_in_a_text_full_of_it():
+    text = "mail a@b.example or call +39 055 123456, " * 50_000  # made up
+    started = time.monotonic()
+    fixed = personal_data.fixed_spans(text)
+    found = personal_data.candidates(text, fixed)
+    assert len(fixed) == 100_000 and time.monotonic() - started < 60
+    few = personal_data.fixed_spans(text[:4000])
+    for c in personal_data.candidates(text[:4000], few):
+        assert c["made"] or c["overlaps"] == any(c["start"] < e and s < c["end"] for _, s, e in few)
+    assert len(found) > len(fixed)
+
+
+def test_a_few_blocked_pages_do_not_block_their_site(spark):
+    rows = [(i, f"http://made-up.test/section{i % 100}/page{i}") for i in range(2000)]
+    rules = (url_filter.UrlRule("block", "made-up.test", "/section7/"),)
+    got = url_filter.judged_urls(spark.createDataFrame(rows, "page_id long, url string"), rules=rules).where("verdict = 'block'")
+    assert {r["page_id"] for r in got.collect()} == {i for i in range(2000) if i % 100 == 7}
+
+
+def test_a_template_that_rules_mostly_block_is_rejected(spark):
+    rows = [(i, f"http://made-up.test/{'shop' if i % 2 else 'news'}/{i}/{'x' if i % 20 else 'y'}") for i in range(1000)]
+    rules = tuple(url_filter.UrlRule("block", "made-up.test", f"/shop/{d}") for d in range(1, 9))
+    got = {r["page_id"] for r in url_filter.judged_urls(spark.createDataFrame(rows, "page_id long, url string"), rules=rules).where("verdict = 'block'").collect()}
+    assert got == {i for i in range(1000) if i % 2}
+
+
+def test_rows_without_dropped_ids(spark, docs):
+    ids = spark.createDataFrame([(i,) for i in (1, 5, 999)], "gone long")
+    left = exact_copies.without_ids(docs, "doc_id", ids)
+    assert left.columns == docs.columns
+    assert sorted(map(str, left.collect())) == sorted(str(r) for r in docs.collect() if r["doc_id"] not in (1, 5))
