@@ -18,3 +18,12 @@ def condition_code(condition: Column) -> Column:
         .when(condition.isin(*CLOUDY_CONDITIONS), F.lit(1))
         .otherwise(F.lit(2))
     )
+
+
+# Every kind of rain has this word in its condition text.
+RAIN = "PIOGGIA"
+
+
+def is_rain(condition: Column) -> Column:
+    """Whether the condition names any kind of rain; false for a missing one."""
+    return F.coalesce(condition.contains(RAIN), F.lit(False))

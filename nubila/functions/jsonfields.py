@@ -26,9 +26,11 @@ def is_one_value(text: Column) -> Column:
 
     Spark's parsers stop after that value.  Inside an array with one more
     element, other text is an error and a second value changes the length.
+    Text that closes the array itself must also leave a field after it readable.
     """
     length = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce(length == 2, F.lit(False))
+    after = F.get_json_object(F.concat(F.lit('{"v":'), text, F.lit(',"w":0}')), "$.w")
+    return F.coalesce((length == 2) & (~text.contains("]") | F.coalesce(after == "0", F.lit(False))), F.lit(False))
 
 
 def parse_json(text: Column) -> Column:

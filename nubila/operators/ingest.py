@@ -15,6 +15,7 @@ READINGS_TAG = "feed.data"
 FRAMES_TAG = "feed.image"
 READINGS_TOPIC = "web_data"
 FRAMES_TOPIC = "web_image"
+RESTART_TOPIC = "restart_request"
 
 RESTART = "True"
 
@@ -88,13 +89,15 @@ def station_page_ingest(pages: DataFrame) -> DataFrame:
     return readings.select("page_id", F.col("City").alias("key"), reading_body(readings).alias("value"))
 
 
+def topic_of(tag: Column) -> Column:
+    """The topic that a tag names exactly, else null."""
+    return F.when(tag == READINGS_TAG, F.lit(READINGS_TOPIC)).when(tag == FRAMES_TAG, F.lit(FRAMES_TOPIC))
+
+
 def route_by_tag(events: DataFrame) -> DataFrame:
     """``event_id, topic, value`` of events whose tag names a topic exactly."""
-    topic = F.when(F.col("tag") == READINGS_TAG, F.lit(READINGS_TOPIC)).when(
-        F.col("tag") == FRAMES_TAG, F.lit(FRAMES_TOPIC)
-    )
     return (
-        events.select("event_id", topic.alias("topic"), F.col("record").alias("value"))
+        events.select("event_id", topic_of(F.col("tag")).alias("topic"), F.col("record").alias("value"))
         .where(F.col("topic").isNotNull())
     )
 

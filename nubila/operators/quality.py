@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nubila.functions.condition import is_rain
 from nubila.functions.timefmt import STATION_TIME_ZONE, wall_clock
 from nubila.operators.asof import asof_backward
 from nubila.operators.observations import MEASURES, SENTINEL
@@ -182,14 +183,11 @@ def station_condition_hours(stored: DataFrame, cap_seconds: int = CONDITION_HOUR
     )
 
 
-RAIN = "PIOGGIA"
-
-
-def station_rain_spells(stored: DataFrame, rain: str = RAIN) -> DataFrame:
+def station_rain_spells(stored: DataFrame) -> DataFrame:
     """Spells of consecutive rain readings per station: start, end and duration.
 
     A spell is a maximal run of a station's stored readings, in time order,
-    whose condition is exactly ``rain``.  A reading starts a spell when its
+    whose condition names rain.  A reading starts a spell when its
     predecessor is not rain (or it has none) and ends one when its
     successor is not rain; predecessors and successors come from windows per
     station-day plus a per-day table of first and last readings.  Each end
@@ -198,7 +196,7 @@ def station_rain_spells(stored: DataFrame, rain: str = RAIN) -> DataFrame:
     Output: ``City, spell_start, spell_end, duration_seconds``.
     """
     rows = stored.select(
-        "City", "Schedule", F.coalesce(F.col("Condition") == F.lit(rain), F.lit(False)).alias("_rain")
+        "City", "Schedule", is_rain(F.col("Condition")).alias("_rain")
     ).withColumn("Day", F.to_date("Schedule"))
     by_day = Window.partitionBy("City", "Day").orderBy("Schedule")
     rows = rows.withColumn("_prev", F.lag("_rain").over(by_day)).withColumn("_next", F.lead("_rain").over(by_day))

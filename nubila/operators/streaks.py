@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nubila.functions.condition import is_rain
+
 CLOUDY = "nuvoloso"
 UNUSABLE = "nd"
 ALERT_RUN_LENGTH = 2
@@ -37,37 +39,22 @@ def distinct_labels(labels: DataFrame) -> DataFrame:
     return labels.dropDuplicates(["seq"])
 
 
-def run_lengths(
-    labels: DataFrame,
-    key: str = "Camera",
-    label: str = "Evaluate",
-    chunk: int = DEFAULT_CHUNK,
-    cloudy: str = CLOUDY,
-) -> DataFrame:
-    """Adds ``run_length`` (bigint) to every distinct frame label.
-
-    ``labels`` may hold copies under one ``seq``; they count once.  Work
-    per task is bounded by ``chunk`` rows, whatever the size of a camera.
-    """
-    is_cloudy: Column = F.coalesce(F.col(label) == F.lit(cloudy), F.lit(False))
-    # Copies collapse map-side first, so a label replayed many times never
-    # gathers in one task; chunk windows then see distinct labels only.
-    rows = (
-        labels.dropDuplicates(["seq"])
-        .withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)))
-        .withColumn("_reset", ~is_cloudy)
-    )
+def runs_in_chunks(rows: DataFrame, key: str, cloudy: Column) -> DataFrame:
+    """Adds, within each ``(key, _chunk)``, the position, that of the last reset and the run length."""
     in_chunk = Window.partitionBy(key, "_chunk").orderBy("seq")
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_pos", F.row_number().over(in_chunk))
-    rows = rows.withColumn("_last_reset", F.max(F.when(F.col("_reset"), F.col("_pos"))).over(upto))
-    rows = rows.withColumn("_local", F.col("_pos") - F.coalesce(F.col("_last_reset"), F.lit(0)))
+    rows = rows.withColumn("_last_reset", F.max(F.when(~cloudy, F.col("_pos"))).over(upto))
+    return rows.withColumn("_local", F.col("_pos") - F.coalesce(F.col("_last_reset"), F.lit(0)))
 
-    ends = rows.groupBy(key, "_chunk").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max(F.when(F.col("_reset"), F.col("_pos"))).alias("_chunk_reset"),
-    )
-    # Run length at the end of each chunk, scanned over the chunk table.
+
+def chunk_ends(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``(key, _chunk)`` of :func:`runs_in_chunks`: its rows and where its last reset is."""
+    return rows.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_n"), F.max("_last_reset").alias("_chunk_reset"))
+
+
+def carried_runs(ends: DataFrame, key: str) -> DataFrame:
+    """``key, _chunk, _carry``: the run length that reaches each chunk from those before it."""
     by_chunk = Window.partitionBy(key).orderBy("_chunk")
     before = by_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = ends.withColumn("_total", F.sum("_n").over(before))
@@ -88,16 +75,31 @@ def run_lengths(
         F.col("_anchor").isNull(), F.col("_total")
     ).otherwise(F.col("_anchor.tail") + F.col("_total") - F.col("_anchor.total"))
     ends = ends.withColumn("_end_run", end_run)
-    carry = ends.select(
-        key, "_chunk", F.coalesce(F.lag("_end_run").over(by_chunk), F.lit(0)).alias("_carry")
-    )
-    joined = rows.join(carry, [key, "_chunk"], "left")
+    return ends.select(key, "_chunk", F.coalesce(F.lag("_end_run").over(by_chunk), F.lit(0)).alias("_carry"))
+
+
+def run_lengths(
+    labels: DataFrame,
+    key: str = "Camera",
+    label: str = "Evaluate",
+    chunk: int = DEFAULT_CHUNK,
+    cloudy: str = CLOUDY,
+) -> DataFrame:
+    """Adds ``run_length`` (bigint) to every distinct frame label.
+
+    ``labels`` may hold copies under one ``seq``; they count once.  Work
+    per task is bounded by ``chunk`` rows, whatever the size of a camera.
+    """
+    is_cloudy: Column = F.coalesce(F.col(label) == F.lit(cloudy), F.lit(False))
+    # Copies collapse map-side first, so a label replayed many times never
+    # gathers in one task; chunk windows then see distinct labels only.
+    rows = labels.dropDuplicates(["seq"]).withColumn("_chunk", F.floor(F.col("seq") / F.lit(chunk)))
+    rows = runs_in_chunks(rows, key, is_cloudy)
+    joined = rows.join(carried_runs(chunk_ends(rows, key), key), [key, "_chunk"], "left")
     run = F.when(
         F.col("_last_reset").isNull(), F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))
     ).otherwise(F.col("_local"))
-    return joined.withColumn("run_length", run.cast("bigint")).drop(
-        "_chunk", "_reset", "_pos", "_last_reset", "_local", "_carry"
-    )
+    return joined.withColumn("run_length", run.cast("bigint")).drop("_chunk", "_pos", "_last_reset", "_local", "_carry")
 
 
 def cloudy_alerts(labels: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -259,6 +261,7 @@ def frame_label_drift(labels: DataFrame) -> DataFrame:
 
 
 # Station conditions counted as cloudy when compared with a camera's labels.
+# (with any kind of rain, whose conditions contain the word for it).
 CLOUDY_STATION_CONDITIONS = ("POCO NUVOLOSO", "NUVOLOSO")
 AGREEMENT_TOLERANCE_SECONDS = 1800
 
@@ -285,7 +288,9 @@ def camera_station_weather_agreement(
     refs = stored.select("City", "Schedule", "Condition")
     matched = asof_backward(probes, refs, "City", "Schedule", "Schedule", ["Condition"], tolerance_seconds)
     frame_cloudy = F.coalesce(F.col("Evaluate") == F.lit(CLOUDY), F.lit(False))
-    station_cloudy = F.coalesce(F.col("ref_Condition").isin(*CLOUDY_STATION_CONDITIONS), F.lit(False))
+    station_cloudy = F.coalesce(
+        F.col("ref_Condition").isin(*CLOUDY_STATION_CONDITIONS) | is_rain(F.col("ref_Condition")), F.lit(False)
+    )
     return (
         matched.where(F.col("ref_Schedule").isNotNull())
         .withColumn("Day", F.to_date("Schedule"))

@@ -751,9 +751,9 @@ matched AS (
 )
 SELECT Camera, CAST(Schedule AS DATE) AS Day, count(*) AS frames,
        count(*) FILTER (WHERE coalesce(Evaluate = 'nuvoloso', false)
-                            = coalesce(ref_condition IN ('POCO NUVOLOSO', 'NUVOLOSO'), false)) AS agree,
+                            = coalesce(ref_condition IN ('POCO NUVOLOSO', 'NUVOLOSO') OR contains(ref_condition, 'PIOGGIA'), false)) AS agree,
        count(*) FILTER (WHERE coalesce(Evaluate = 'nuvoloso', false)
-                            = coalesce(ref_condition IN ('POCO NUVOLOSO', 'NUVOLOSO'), false)) / count(*) AS agreement
+                            = coalesce(ref_condition IN ('POCO NUVOLOSO', 'NUVOLOSO') OR contains(ref_condition, 'PIOGGIA'), false)) / count(*) AS agreement
 FROM matched
 WHERE ref_schedule IS NOT NULL AND Schedule - ref_schedule <= INTERVAL 30 MINUTE
 GROUP BY Camera, CAST(Schedule AS DATE)
@@ -765,7 +765,7 @@ STATION_RAIN_SPELLS_SQL = (
     + VALID_READINGS_CTE
     + """,
 flags AS (
-    SELECT City, Schedule, coalesce(Condition = 'PIOGGIA', false) AS rain FROM stored
+    SELECT City, Schedule, coalesce(contains(Condition, 'PIOGGIA'), false) AS rain FROM stored
 ),
 islands AS (
     SELECT *, row_number() OVER (PARTITION BY City ORDER BY Schedule)

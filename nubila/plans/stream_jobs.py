@@ -2,9 +2,7 @@
 
 Each job streams a raw table's files through its query, one file a batch, with
 an ``availableNow`` trigger and a checkpoint below the shared folder, and
-returns the table the query maintains.  Only the alerts need frames in order, so
-their table is first landed as consecutive ``seq`` ranges, oldest first.  In
-production :mod:`nubila.streaming.service` runs the same queries over Kafka
+returns the table the query maintains.  In production :mod:`nubila.streaming.service` runs the same queries over Kafka
 topics.
 """
 
@@ -19,17 +17,15 @@ from nubila.operators.summary import SUMMARY_COLUMNS
 from nubila.plans.queries import STAND_IN_MODEL
 from nubila.sources.tables import read_table, run_dir
 from nubila.operators import ingest
-from nubila.sources.topics import folder_topic, land_topic, table_topic, without_replays
-from nubila.streaming.alerts import start_alert_stream
+from nubila.sources.replays import SeenMessages
+from nubila.sources.topics import table_topic
+from nubila.streaming.alerts import AlertTables, current_alerts, start_alert_stream
+from nubila.streaming.feed import FeedTables, ledger, run_feed
 from nubila.streaming.frames import FrameTables, start_frame_stream
 from nubila.streaming.labels import start_label_stream
 from nubila.streaming.readings import ReadingTables, start_reading_stream
 from nubila.streaming.service import run_service
 
-# Ranges that the label table is cut into for the alerts.
-LABEL_BATCHES = 4
-
-
 def run_reading_stream(
     spark: SparkSession,
     base_dir: str,
@@ -83,8 +79,15 @@ def _file_sink(frame: DataFrame, path: str, checkpoint: str, partition_by: list[
 def _scanned(spark: SparkSession, base_dir: str, table: str, job: str) -> DataFrame:
     """A topic's messages as landed, each once."""
     root = run_dir(spark, job)
-    scan = without_replays(table_topic(spark, base_dir, table)).select("seq", "kafka_ts", "key", "value")
-    _file_sink(scan, f"{root}/scan", f"{root}/checkpoint").awaitTermination()
+    seen = SeenMessages(spark, f"{root}/seen")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        fresh = seen.fresh(batch, batch_id).select("seq", "kafka_ts", "key", "value")
+        fresh.write.mode("overwrite").parquet(f"{root}/scan/batch_id={batch_id}")
+
+    source = table_topic(spark, base_dir, table)
+    writer = source.writeStream.foreachBatch(append).option("checkpointLocation", f"{root}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
     return spark.read.parquet(f"{root}/scan").select("seq", "kafka_ts", "key", "value")
 
 
@@ -170,19 +173,17 @@ def append_frame_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_cloudy_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts raised by the stateful streak stream over the label topic, written to the outbox."""
+    """Alerts kept current over the stream of labels, whatever order its files are read in."""
     root = run_dir(spark, "stream_cloudy_alerts")
-    labels = read_table(spark, base_dir, "frame_labels")
-    land_topic(labels, f"{root}/topic", files=LABEL_BATCHES)
-    source = folder_topic(spark, f"{root}/topic", labels.schema)
+    tables = AlertTables(root)
     start_alert_stream(
-        source,
-        f"{root}/outbox",
+        table_topic(spark, base_dir, "frame_labels"),
+        tables,
         f"{root}/checkpoint",
         trigger={"availableNow": True},
         stations=read_table(spark, base_dir, "stations"),
     ).awaitTermination()
-    return spark.read.parquet(f"{root}/outbox").select("Camera", "seq", "Schedule")
+    return current_alerts(spark, tables).select("Camera", "seq", "Schedule")
 
 
 def run_all_streams(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,3 +208,19 @@ def run_all_streams(spark: SparkSession, base_dir: str) -> DataFrame:
     return observations.select(F.lit("readings").alias("stream"), "rows").unionByName(
         labels.select(F.lit("frames").alias("stream"), "rows")
     )
+
+
+def live_feed_service(spark: SparkSession, base_dir: str, model=None, frame_model=None) -> DataFrame:
+    """Run the live service over the tagged feed; returns what became of every event."""
+    root = run_dir(spark, "live_feed")
+    tables = FeedTables(f"{root}/tables")
+    run_feed(
+        table_topic(spark, base_dir, "ingest_events"),
+        tables,
+        f"{root}/checkpoints",
+        model or STAND_IN_MODEL,
+        trigger={"availableNow": True},
+        frame_model=frame_model,
+        stations=read_table(spark, base_dir, "stations"),
+    )
+    return ledger(spark, tables)

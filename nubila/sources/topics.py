@@ -43,6 +43,7 @@ def kafka_topic(
     return raw.select(
         (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("seq"),
         F.col("partition").alias("kafka_partition"),
+        "offset",
         F.col("timestamp").alias("kafka_ts"),
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
@@ -113,14 +114,3 @@ def folder_topic(spark: SparkSession, path: str, schema, max_files_per_trigger:
     and every file landed later.
     """
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
-
-
-def without_replays(messages: DataFrame) -> DataFrame:
-    """Drop replayed copies of a message from a stream.
-
-    A message is known by its offset (``seq``) and, where the topic has several,
-    its partition, whose offsets repeat.  The state keeps these numbers for every
-    message without a time limit, so that no message is ever too late.
-    """
-    identity = [c for c in ("kafka_partition", "seq") if c in messages.columns]
-    return messages.dropDuplicates(identity)

@@ -1,89 +1,123 @@
-"""Cloudy-streak alerts on a stream of frame labels.
-
-Each camera keeps two numbers of state across micro-batches: the length of
-its current cloudy streak and the last ``seq`` applied.  Within a batch a
-camera's labels are sorted by ``seq``; labels at or below the last applied
-``seq`` (replays and copies) are skipped, so a restart from the checkpoint
-never raises an alert twice.  Labels must reach the stream in ``seq``
-order per camera, as a topic keyed by camera guarantees.
+"""Cloudy-streak alerts from frame labels that arrive in any order.
+
+Labels are kept by blocks of consecutive ``seq``.  A batch summarises only the blocks
+it touches: for each camera the number of frames, the place of the last frame that
+was not cloudy, and the frames where an alert can fall.  Inside a block an alert is
+certain once a frame that is not cloudy came before it; the first streak of a block
+also depends on the streak that reaches it.  The summaries, one row per camera and
+block, carry streaks from block to block, so a late or corrected label moves
+the alerts it concerns wherever they lie, no camera needs one task, and any split
+into batches gives the alerts of all labels together.
+
+The outbox gets every alert once, when it first holds; an alert that a late label
+takes back leaves the table of current alerts, not the messages already written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from nubila.operators.streaks import ALERT_RUN_LENGTH, CLOUDY, alert_outbox
-from nubila.shipping import ship_package
+from nubila.operators.store import table_exists
+from nubila.operators.streaks import ALERT_RUN_LENGTH, CLOUDY, alert_outbox, carried_runs, chunk_ends, runs_in_chunks
+from nubila.streaming.labels import BUCKET, BUCKET_WIDTH, append_labels
 
-ALERT_SCHEMA = "Camera string, seq bigint, Schedule timestamp_ntz"
-STATE_SCHEMA = "run_length long, last_seq long"
+CANDIDATES = "Camera string, seq long, Schedule timestamp_ntz, reached long, seq_bucket long"
+RUNS = "Camera string, _n long, _chunk_reset int, seq_bucket long"
+OUTBOX = "Camera string, seq long, Schedule timestamp_ntz, City string, message string, batch_id long, seq_bucket long"
 
 
-def advance(
-    run_length: int, last_seq: int, seqs: np.ndarray, cloudy: np.ndarray
-) -> tuple[np.ndarray, int, int]:
-    """Run lengths of ordered labels continuing a streak of ``run_length``.
+@dataclass(frozen=True)
+class AlertTables:
+    """Where the alerts keep their tables, all below one root."""
 
-    Returns the run lengths and the new ``(run_length, last_seq)``.
+    root: str
+
+    @property
+    def labels(self) -> str:
+        return f"{self.root}/labels"
+
+    @property
+    def candidates(self) -> str:
+        return f"{self.root}/candidates"
+
+    @property
+    def runs(self) -> str:
+        return f"{self.root}/runs"
+
+    @property
+    def outbox(self) -> str:
+        return f"{self.root}/outbox"
+
+
+def _write_blocks(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+
+
+def current_alerts(spark: SparkSession, tables: AlertTables, from_block: int | None = None) -> DataFrame:
+    """``Camera, seq, Schedule`` of all alerts that hold by the labels so far, from a block on."""
+    runs = spark.read.schema(RUNS).parquet(tables.runs).withColumnRenamed(BUCKET, "_chunk")
+    found = spark.read.schema(CANDIDATES).parquet(tables.candidates)
+    if from_block is not None:
+        found = found.where(F.col(BUCKET) >= from_block)
+    found = found.withColumnRenamed(BUCKET, "_chunk").join(carried_runs(runs, "Camera"), ["Camera", "_chunk"])
+    # ``reached`` is the run length within the block, null where a reset came before.
+    holds = F.col("reached").isNull() | (F.col("reached") + F.col("_carry") == ALERT_RUN_LENGTH)
+    return found.where(holds).select("Camera", "seq", "Schedule", F.col("_chunk").alias(BUCKET))
+
+
+def record_labels(
+    batch: DataFrame,
+    batch_id: int,
+    tables: AlertTables,
+    stations: DataFrame | None = None,
+    publish: Callable[[DataFrame], None] | None = None,
+) -> None:
+    """Take in a batch of labels and write the alerts that are new to the outbox.
+
+    ``publish`` also gets the new outbox rows; a batch repeated after a failure publishes them again.
     """
-    n = len(seqs)
-    if n == 0:
-        return np.zeros(0, dtype=np.int64), run_length, last_seq
-    pos = np.arange(1, n + 1)
-    last_reset = np.maximum.accumulate(np.where(~cloudy, pos, 0))
-    runs = np.where(last_reset == 0, run_length + pos, pos - last_reset)
-    return runs.astype(np.int64), int(runs[-1]), int(seqs[-1])
-
-
-def _streak_state(key, batches: Iterator[pd.DataFrame], state):
-    run_length, last_seq = state.get if state.exists else (0, -(2**62))
-    frames = pd.concat(list(batches), ignore_index=True)
-    frames = frames[frames["seq"] > last_seq].drop_duplicates("seq").sort_values("seq")
-    if len(frames):
-        cloudy = (frames["Evaluate"] == CLOUDY).fillna(False).to_numpy(dtype=bool)
-        runs, run_length, last_seq = advance(run_length, last_seq, frames["seq"].to_numpy(), cloudy)
-        state.update((run_length, last_seq))
-        alerts = frames.loc[runs == ALERT_RUN_LENGTH, ["Camera", "seq", "Schedule"]]
-        if len(alerts):
-            yield alerts
-    else:
-        state.update((run_length, last_seq))
-
-
-def cloudy_alert_stream(labels: DataFrame) -> DataFrame:
-    """Alerts (``Camera, seq, Schedule``) from a streaming DataFrame of frame labels."""
-    ship_package(labels.sparkSession)
-    return labels.select("Camera", "seq", "Schedule", "Evaluate").groupBy("Camera").applyInPandasWithState(
-        _streak_state, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    spark = batch.sparkSession
+    blocks = append_labels(batch, tables.labels)
+    if not blocks:
+        return
+    stored = spark.read.parquet(tables.labels).where(F.col(BUCKET).isin(blocks)).withColumnRenamed(BUCKET, "_chunk")
+    rows = runs_in_chunks(stored, "Camera", F.coalesce(F.col("Evaluate") == CLOUDY, F.lit(False))).persist()
+    try:
+        first = F.col("_last_reset").isNull()
+        can_alert = (first & (F.col("_local") <= ALERT_RUN_LENGTH)) | (~first & (F.col("_local") == ALERT_RUN_LENGTH))
+        reached = F.when(first, F.col("_local").cast("long")).alias("reached")
+        _write_blocks(rows.where(can_alert).select("Camera", "seq", "Schedule", reached, F.col("_chunk").alias(BUCKET)), tables.candidates)
+        _write_blocks(chunk_ends(rows, "Camera").withColumnRenamed("_chunk", BUCKET), tables.runs)
+    finally:
+        rows.unpersist()
+    alerts = current_alerts(spark, tables, min(blocks))
+    if table_exists(spark, tables.outbox):
+        sent = spark.read.schema(OUTBOX).parquet(tables.outbox).where((F.col("batch_id") < batch_id) & (F.col(BUCKET) >= min(blocks)))
+        alerts = alerts.join(sent.select("Camera", "seq"), ["Camera", "seq"], "left_anti")
+    if stations is None:
+        stations = spark.createDataFrame([], "Camera string, City string")
+    messages = alert_outbox(alerts, stations).withColumn(BUCKET, F.floor(F.col("seq") / F.lit(BUCKET_WIDTH)))
+    folder = f"{tables.outbox}/batch_id={batch_id}"
+    messages.write.mode("overwrite").parquet(folder)
+    if publish is not None:
+        publish(spark.read.schema(OUTBOX).parquet(folder).drop("batch_id", BUCKET))
 
 
 def start_alert_stream(
     labels: DataFrame,
-    outbox: str,
+    tables: AlertTables,
     checkpoint: str,
     trigger: dict | None = None,
     stations: DataFrame | None = None,
+    publish: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
-    """Write alerts to the outbox folder (an exactly-once file sink).
-
-    With ``stations``, each alert carries its camera's station and the
-    outbox message text.
-    """
-    alerts = cloudy_alert_stream(labels)
-    if stations is not None:
-        alerts = alert_outbox(alerts, stations)
-    writer = (
-        alerts
-        .writeStream.format("parquet")
-        .option("path", outbox)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    """Keep the alert tables current with a stream of frame labels."""
+    writer = labels.writeStream.foreachBatch(
+        lambda batch, batch_id: record_labels(batch, batch_id, tables, stations, publish)
+    ).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()

@@ -2,8 +2,9 @@
 
 Each micro-batch of frame messages is parsed once; frames that fail a
 check go to the rejects table, the rest are classified on the executors,
-their labels appended to the label table and one restart request per
-frame written to the control topic (``True`` for an unusable frame).
+their labels appended to the label table, one restart request per
+frame written to the control topic (``True`` for an unusable frame) and
+cloudy-streak alerts to the outbox.
 Every output is a folder named by the batch id, so a replayed batch
 rewrites the same rows.  The requests can also be published, for example to
 Kafka; a batch replayed after a failure publishes them again, which does no
@@ -21,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nubila.functions.timefmt import schedule_text
 from nubila.operators import frames, streaks
-from nubila.sources.topics import without_replays
+from nubila.sources.replays import SeenMessages
+from nubila.streaming.alerts import AlertTables, record_labels
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,10 @@ class FrameTables:
     def restart_requests(self) -> str:
         return f"{self.root}/restart_requests"
 
+    @property
+    def alerts(self) -> AlertTables:
+        return AlertTables(f"{self.root}/alerts")
+
 
 def process_frame_batch(
     batch: DataFrame,
@@ -49,8 +55,14 @@ def process_frame_batch(
     tables: FrameTables,
     model,
     publish: Callable[[DataFrame], None] | None = None,
+    stations: DataFrame | None = None,
+    publish_alerts: Callable[[DataFrame], None] | None = None,
 ) -> None:
-    """Apply one micro-batch of frame messages; ``publish`` gets its restart requests (``key, value``)."""
+    """Apply one micro-batch of frame messages.
+
+    ``publish`` gets its restart requests (``key, value``) and ``publish_alerts`` its new
+    cloudy-streak alerts, which name their station if ``stations`` are given.
+    """
     parsed = frames.parse_frames(batch).persist()
     try:
         if parsed.isEmpty():
@@ -77,6 +89,7 @@ def process_frame_batch(
         streaks.restart_messages(labels).write.mode("overwrite").parquet(requests)
         if publish is not None:
             publish(batch.sparkSession.read.parquet(requests).select("key", "value"))
+        record_labels(labels, batch_id, tables.alerts, stations, publish_alerts)
         labels.unpersist()
     finally:
         parsed.unpersist()
@@ -89,11 +102,15 @@ def start_frame_stream(
     model=None,
     trigger: dict | None = None,
     publish: Callable[[DataFrame], None] | None = None,
+    stations: DataFrame | None = None,
+    publish_alerts: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Start the frames stream over a topic-shaped streaming DataFrame."""
     model = model or frames.MeanBrightnessModel()
-    messages = without_replays(source).select("seq", "key", "value")
-    writer = messages.writeStream.foreachBatch(
-        lambda df, bid: process_frame_batch(df, bid, tables, model, publish)
-    ).option("checkpointLocation", checkpoint)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = SeenMessages(batch.sparkSession, f"{checkpoint}-seen").fresh(batch, batch_id).select("seq", "key", "value")
+        process_frame_batch(fresh, batch_id, tables, model, publish, stations, publish_alerts)
+
+    writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()

@@ -20,8 +20,8 @@ BUCKET = "seq_bucket"
 BUCKET_WIDTH = 1_000_000
 
 
-def append_labels(batch: DataFrame, store_path: str) -> None:
-    """Append the batch's labels that the store does not hold yet."""
+def append_labels(batch: DataFrame, store_path: str) -> list[int]:
+    """Append the batch's labels that the store does not hold yet; returns the buckets they belong to."""
     spark = batch.sparkSession
     rows = batch.dropDuplicates(["seq"]).select(
         "seq",
@@ -34,12 +34,13 @@ def append_labels(batch: DataFrame, store_path: str) -> None:
     try:
         buckets = [r[0] for r in rows.select(BUCKET).distinct().collect()]
         if not buckets:
-            return
+            return []
         fresh = rows
         if table_exists(spark, store_path):
             stored = spark.read.parquet(store_path).where(F.col(BUCKET).isin(buckets)).select("seq")
             fresh = rows.join(stored, "seq", "left_anti")
         fresh.write.mode("append").partitionBy(BUCKET).parquet(store_path)
+        return buckets
     finally:
         rows.unpersist()
 

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from nubila.operators import archive, regression, store, summary
 from nubila.operators.observations import MEASURES, OBSERVATION_COLUMNS, parse_readings
 from nubila.sources.archives import write_archive
-from nubila.sources.topics import without_replays
+from nubila.sources.replays import SeenMessages
 
 
 @dataclass(frozen=True)
@@ -130,10 +130,11 @@ def start_reading_stream(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start the readings stream over a topic-shaped streaming DataFrame."""
-    messages = without_replays(source).select("seq", "value")
-    writer = (
-        messages.writeStream.foreachBatch(lambda df, bid: process_reading_batch(df, bid, tables, model))
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = SeenMessages(batch.sparkSession, f"{checkpoint}-seen").fresh(batch, batch_id).select("seq", "value")
+        process_reading_batch(fresh, batch_id, tables, model)
+
+    writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "120 seconds"}))
     return writer.start()

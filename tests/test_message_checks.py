@@ -11,7 +11,7 @@ from nubila.functions.timefmt import parse_schedule_text, to_rome_wall_clock
 from nubila.operators.ingest import control_requests
 from nubila.operators.observations import parse_readings
 from nubila.sources.pages import block_paragraphs
-from nubila.sources.topics import without_replays
+from nubila.sources.replays import SeenMessages
 
 GOOD = '{"City": "Roma", "Schedule": "2025-11-02 10:00:00"}'
 
@@ -72,19 +72,22 @@ def test_late_messages_and_equal_offsets_are_kept(spark, tmp_path):
     new, old = dt.datetime(2025, 11, 20), dt.datetime(2025, 11, 1)
     batches = [[(0, 5, new, "a"), (1, 5, new, "b")], [(0, 4, old, "late"), (0, 5, new, "a")]]
     schema = "kafka_partition int, seq long, kafka_ts timestamp, value string"
-    for rows in batches:
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "topic"))
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "topic"))
-    query = (
-        without_replays(source)
-        .writeStream.format("parquet")
-        .option("path", str(tmp_path / "out"))
-        .option("checkpointLocation", str(tmp_path / "state"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    assert sorted(r["value"] for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["a", "b", "late"]
+    seen, got = SeenMessages(spark, str(tmp_path / "seen")), []
+    for batch_id, rows in enumerate(batches):
+        for _ in range(2):  # a batch repeated after a failure gives the same messages
+            fresh = sorted(r["value"] for r in seen.fresh(spark.createDataFrame(rows, schema), batch_id).collect())
+        got += fresh
+    assert got == ["a", "b", "late"]
+
+
+def test_record_of_a_million_messages_stays_small(spark, tmp_path):
+    seen = SeenMessages(spark, str(tmp_path / "seen"))
+    million = spark.range(1_000_000).select(F.lit(0).alias("kafka_partition"), F.col("id").alias("seq"))
+    parts = [million.where("seq >= 600000"), million.where("seq < 300000"), million.where("seq between 299990 and 700000 and seq != 400000")]
+    assert [seen.fresh(part, i).count() for i, part in enumerate(parts)] == [400_000, 300_000, 299_999]
+    assert [r["seq"] for r in seen.fresh(million, 3).collect()] == [400_000]
+    record = seen.read(3).collect()
+    assert len(record) == 2 and sum(len(r["bitmap"] or b"") for r in record) <= 4096
 
 
 def test_paragraphs_stop_with_their_block():

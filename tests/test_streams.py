@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from nubila.operators import frames, ingest, streaks
@@ -12,18 +12,11 @@ from nubila.plans import queries, stream_jobs
 from nubila.plans import reference_sql as ref
 from nubila.sources.tables import read_table, run_dir
 from nubila.sources.topics import folder_topic, land_topic
-from nubila.streaming.alerts import advance, start_alert_stream
+from nubila.streaming.alerts import AlertTables, current_alerts, record_labels, start_alert_stream
 from nubila.streaming.labels import start_label_stream
 from tests.compare import assert_same_rows, duckdb_rows, normalised
 
 
-def test_advance_carries_state():
-    seqs = np.array([5, 6, 7, 8])
-    cloudy = np.array([True, False, True, True])
-    runs, run, last = advance(3, 4, seqs, cloudy)
-    assert runs.tolist() == [4, 0, 1, 2] and (run, last) == (2, 8)
-
-
 def test_cloudy_alert_stream_equals_batch(spark, odd_dir):
     assert_same_rows(stream_jobs.stream_cloudy_alerts(spark, odd_dir), duckdb_rows(odd_dir, ref.CLOUDY_ALERTS_SQL))
 
@@ -35,14 +28,35 @@ def test_alert_stream_survives_restart_and_splits_inside_streaks(spark):
     rows = [(i + 1, "C0", t0 + dt.timedelta(minutes=i), ev) for i, ev in enumerate(labels)]
     df = spark.createDataFrame(rows, "seq bigint, Camera string, Schedule timestamp_ntz, Evaluate string")
     root = run_dir(spark, "test_alert_restart")
-    topic, outbox, checkpoint = f"{root}/topic", f"{root}/outbox", f"{root}/checkpoint"
+    topic, tables = f"{root}/topic", AlertTables(f"{root}/alerts")
     for lo, hi in [(1, 2), (2, 9), (9, 10)]:
         df.where((F.col("seq") >= lo) & (F.col("seq") < hi)).coalesce(1).write.mode("append").parquet(topic)
         # a fresh query each time resumes from the checkpoint
         source = folder_topic(spark, topic, df.schema)
-        start_alert_stream(source, outbox, checkpoint, trigger={"availableNow": True}).awaitTermination()
-    got = sorted(r["seq"] for r in spark.read.parquet(outbox).collect())
-    assert got == [2, 9]
+        start_alert_stream(source, tables, f"{root}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    assert sorted(r["seq"] for r in current_alerts(spark, tables).collect()) == [2, 9]
+    assert sorted(r["seq"] for r in spark.read.parquet(tables.outbox).collect()) == [2, 9]
+
+
+def test_shuffled_labels_give_the_alerts_of_the_whole(spark):
+    draw, t0 = random.Random(8), dt.datetime(2025, 10, 1)
+    # Frames of two cameras over several blocks of numbers.
+    rows = [(i * 90_000, f"C{draw.randrange(2)}", t0, draw.choice(["nuvoloso", "nuvoloso", "nd", None])) for i in range(120)]
+    schema = "seq bigint, Camera string, Schedule timestamp_ntz, Evaluate string"
+    tables = AlertTables(run_dir(spark, "test_alert_order"))
+    shuffled = draw.sample(rows, len(rows))
+    for batch_id in range(4):
+        batch = spark.createDataFrame(shuffled[batch_id * 30 : batch_id * 30 + 30], schema)
+        record_labels(batch, batch_id, tables)
+        record_labels(batch, batch_id, tables)  # repeated after a failure
+    got = sorted((r["Camera"], r["seq"]) for r in current_alerts(spark, tables).collect())
+    expected, run = [], {}
+    for seq, camera, _, label in rows:
+        run[camera] = run.get(camera, 0) + 1 if label == "nuvoloso" else 0
+        if run[camera] == 2:
+            expected.append((camera, seq))
+    assert got == sorted(expected)
+    assert {(r["Camera"], r["seq"]) for r in spark.read.parquet(tables.outbox).collect()} >= set(expected)
 
 
 def test_label_store_appends_once(spark, odd_dir):
