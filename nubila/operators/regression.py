@@ -161,10 +161,28 @@ def standardize_features(training_rows: DataFrame) -> DataFrame:
     return train.select("row_id", F.array(*scaled).alias("scaled"))
 
 
+def model_from_terms(terms: DataFrame) -> LinearModel:
+    """The model of a table with a row for each term, as :func:`term_table` writes it."""
+    rows = {r["term"]: r for r in terms.collect()}
+    columns = [tuple(rows[f][c] for f in FEATURES) for c in ("mean", "std", "coefficient")]
+    return LinearModel(*columns, rows["intercept"]["coefficient"])
+
+
+def save_model(spark, model: LinearModel, path: str) -> None:
+    """Save a model that was not fitted by MLlib, as a table of its terms."""
+    term_table(spark, model).coalesce(1).write.mode("overwrite").parquet(f"{path}/terms")
+
+
 def load_model(path: str) -> LinearModel:
-    """Load a saved pipeline once; a clear error when the path holds none."""
+    """Load a saved pipeline or table of terms once; a clear error when the path holds neither."""
     from pyspark.ml import PipelineModel
+    from pyspark.sql import SparkSession
+
+    from nubila.operators.store import table_exists
 
+    spark = SparkSession.active()
+    if table_exists(spark, f"{path}/terms"):
+        return model_from_terms(spark.read.parquet(f"{path}/terms"))
     try:
         fitted = PipelineModel.load(path)
     except Exception as exc:

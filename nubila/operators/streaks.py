@@ -301,3 +301,33 @@ def camera_station_weather_agreement(
         )
         .withColumn("agreement", F.col("agree") / F.col("frames"))
     )
+
+
+def station_alert_coincidence(labels: DataFrame, stations: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per station with a camera and day: cloudy-streak alerts, rain spells, and alerts raised while it rained.
+
+    A day counts if the station has a stored reading or a frame on it.  A spell counts on
+    every day it has a reading; within a day, spells are the runs of rain readings.  An
+    alert was in rain if the station's latest reading up to then was.
+    Output: ``station_id, City, Day, alerts, rain_spells, alerts_in_rain``.
+    """
+    from nubila.operators.asof import asof_backward
+
+    cams = F.broadcast(stations.where(F.col("Camera").isNotNull()).select("station_id", "City", "Camera"))  # the station list
+    keys = ["station_id", "City", "Day"]
+    readings = stored.join(cams, "City").select("station_id", "City", F.to_date("Schedule").alias("Day"), "Schedule", is_rain(F.col("Condition")).alias("rain"))
+    dry_before = ~F.coalesce(F.lag("rain").over(Window.partitionBy("station_id", "Day").orderBy("Schedule")), F.lit(False))
+    spells = readings.withColumn("starts", F.col("rain") & dry_before).select(
+        *keys, F.lit(0).alias("alerts"), F.col("starts").cast("int").alias("rain_spells"), F.lit(0).alias("alerts_in_rain")
+    )
+    frames = labels.select("Camera", F.to_date("Schedule").alias("Day")).distinct().join(cams, "Camera")
+    frames = frames.select(*keys, *[F.lit(0).alias(c) for c in ("alerts", "rain_spells", "alerts_in_rain")])
+    alerts = cloudy_alerts(labels).join(cams, "Camera").select("station_id", "City", "Schedule")
+    refs = stored.select("City", "Schedule", "Condition")
+    matched = asof_backward(alerts, refs, "City", "Schedule", "Schedule", ["Condition"], tolerance_seconds=2**62)
+    alerts = matched.select(
+        "station_id", "City", F.to_date("Schedule").alias("Day"), F.lit(1).alias("alerts"), F.lit(0).alias("rain_spells"),
+        is_rain(F.col("ref_Condition")).cast("int").alias("alerts_in_rain"),
+    )
+    counts = [F.sum(c).cast("bigint").alias(c) for c in ("alerts", "rain_spells", "alerts_in_rain")]
+    return spells.unionByName(frames).unionByName(alerts).groupBy(*keys).agg(*counts)

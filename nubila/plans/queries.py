@@ -6,7 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nubila.operators import observations as obs
-from nubila.operators import archive, frames, ingest, quality, quarantine, regression, store, streaks, summary, views
+from nubila.operators import (
+    archive,
+    charts,
+    climate,
+    frames,
+    frozen,
+    ingest,
+    moments,
+    neighbours,
+    quality,
+    quarantine,
+    regression,
+    store,
+    streaks,
+    summary,
+    views,
+)
 from nubila.sources import archives as sources_archives
 from nubila.sources import pages as sources_pages
 from nubila.sources.tables import read_table, run_dir
@@ -535,3 +551,70 @@ def camera_station_weather_agreement(spark: SparkSession, base_dir: str) -> Data
 def station_rain_spells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spells of consecutive rain readings per station."""
     return quality.station_rain_spells(_stored(spark, base_dir))
+
+
+# --- climate, charts and sensor checks ---------------------------------------------------------
+
+
+def dew_point_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dew point of every stored reading, for the intraday charts."""
+    return climate.dew_point_series(_stored(spark, base_dir))
+
+
+def monthly_climate_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly temperatures, wind and frost days per station, over archived and live days."""
+    return climate.monthly_climate_report(replace_daily_summary(spark, base_dir))
+
+
+def station_climate_normals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is usual, low and high for each station on each day of the year.
+
+    The normals are kept as mergeable sketches in a table, to which a new year's can be added.
+    """
+    root = run_dir(spark, "climate_normals")
+    climate.normal_sketches(merge_history_and_live(spark, base_dir)).write.parquet(f"{root}/sketches")
+    return climate.normals(spark.read.parquet(f"{root}/sketches"))
+
+
+def chart_series(spark: SparkSession, base_dir: str, points: int = 200) -> DataFrame:
+    """Each station's long series thinned for the dashboard charts."""
+    return charts.chart_series(_stored(spark, base_dir), points)
+
+
+def station_neighbour_check(spark: SparkSession, base_dir: str, nearest: int = 5) -> DataFrame:
+    """Each station's daily temperature against that of its nearest neighbours."""
+    return neighbours.station_neighbour_check(read_table(spark, base_dir, "stations"), _stored(spark, base_dir), nearest)
+
+
+def station_alert_coincidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cloudy-streak alerts next to rain spells, to see whether alerts mean rain."""
+    return streaks.station_alert_coincidence(_labels(spark, base_dir), read_table(spark, base_dir, "stations"), _stored(spark, base_dir))
+
+
+BACKTEST_CUTOFF = "2025-12-01 00:00:00"
+
+
+def regression_backtest(spark: SparkSession, base_dir: str, cutoff: str = BACKTEST_CUTOFF) -> DataFrame:
+    """Error per station of a model fitted on earlier labelled readings."""
+    return moments.regression_backtest(read_table(spark, base_dir, "training_rows"), cutoff)
+
+
+def incremental_regression(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """The model after every day of labelled readings, from sums kept by day; the latest one is saved."""
+    root = run_dir(spark, "incremental_regression")
+    sums = moments.MomentStore(spark, f"{root}/days")
+    sums.overwrite(moments.daily_moments(read_table(spark, base_dir, "training_rows")))
+    moments.models_by_day(sums.days()).write.parquet(f"{root}/models")
+    models = spark.read.parquet(f"{root}/models")
+    latest = moments.latest_model(models)
+    if latest is not None:
+        regression.save_model(spark, latest, model_path or f"{root}/latest")
+    return models
+
+
+def frozen_camera_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spells in which a camera kept sending the same picture."""
+    root = run_dir(spark, "frozen_cameras")
+    frozen.frame_signatures(_frames(spark, base_dir)).write.parquet(f"{root}/signatures")
+    frozen.repeated_frames(_frames(spark, base_dir), spark.read.parquet(f"{root}/signatures")).write.parquet(f"{root}/frames")
+    return frozen.frozen_spells(spark.read.parquet(f"{root}/frames"))
