@@ -165,6 +165,10 @@ class DayPartitionedTable:
                 rows.unpersist()
         return self.read_days(days)
 
+    def rewrite(self, rows: DataFrame, staging: str) -> None:
+        """Put ``rows``, which may be read from this table, in place of all rows of their days."""
+        self._write_days(rows, staging)
+
     def replace_days(self, rows: DataFrame, days: list) -> None:
         """Overwrite the given day partitions with exactly ``rows``.
 

@@ -52,15 +52,18 @@ def summary_aggregates(missing: str = MISSING_EXCLUDE) -> list[Column]:
     ]
 
 
-def daily_summary(stored: DataFrame, missing: str = MISSING_EXCLUDE) -> DataFrame:
+def daily_summary(stored: DataFrame, missing: str = MISSING_EXCLUDE, having: Column | None = None) -> DataFrame:
     """One integer summary row per ``(City, Day)`` of the stored observations.
 
+    With ``having``, only station-days with a row for which it is true.
+
     A single hash aggregate with map-side partial aggregation, so a busy
     station-day never gathers its raw rows in one task.
     """
     if "Day" not in stored.columns:
         stored = stored.withColumn("Day", F.to_date("Schedule"))
-    raw = stored.groupBy("City", "Day").agg(*summary_aggregates(missing))
+    wanted = F.bool_or(F.lit(True) if having is None else having).alias("_wanted")
+    raw = stored.groupBy("City", "Day").agg(*summary_aggregates(missing), wanted).where("_wanted")
     return raw.select(
         "City",
         "Day",

@@ -9,11 +9,14 @@ from nubila.operators import observations as obs
 from nubila.operators import (
     archive,
     charts,
+    classifier,
     climate,
+    forecast,
     frames,
     frozen,
     ingest,
     moments,
+    names,
     neighbours,
     quality,
     quarantine,
@@ -330,9 +333,8 @@ def replace_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = _archive_lines(spark, base_dir)
     live = obs.valid_readings(_messages(spark, base_dir))
     readings = archive.merge_history_and_live(archive.reading_documents(lines), live)
-    touched = archive.live_days(live)
-    # Aggregate first, then keep the touched station-days of the small result.
-    fresh = summary.daily_summary(readings).join(touched, ["City", "Day"], "left_semi")
+    # Live messages beat the archive, so every station-day they touch has a live reading.
+    fresh = summary.daily_summary(readings, having=F.col("source") == archive.LIVE)
     root = run_dir(spark, "replace_daily_summary")
     table = store.SummaryStore(spark, f"{root}/daily_summary")
     table.overwrite(archive.bulk_archive_load(lines))
@@ -347,10 +349,7 @@ def upsert_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The day-partitioned observations table after merging every message."""
     root = run_dir(spark, "upsert_observations")
     parsed = obs.parse_readings(_messages(spark, base_dir))
-    parsed.where(F.col("reason").isNotNull()).select("seq", "reason", "value").dropDuplicates(
-        ["seq"]
-    ).write.mode("overwrite").parquet(f"{root}/rejects")
-    valid = parsed.where(F.col("reason").isNull()).select(*obs.OBSERVATION_COLUMNS)
+    valid = quarantine.split(parsed, obs.OBSERVATION_COLUMNS, f"{root}/_staging/valid", f"{root}/rejects")
     table = store.ObservationStore(spark, f"{root}/observations")
     table.merge(store.with_day(valid), f"{root}/_staging")
     return table.read().select(*obs.OBSERVATION_COLUMNS, "Day")
@@ -365,9 +364,10 @@ def upsert_predictions(
     root = run_dir(spark, "upsert_predictions")
     valid = obs.valid_readings(_messages(spark, base_dir))
     observations = store.ObservationStore(spark, f"{root}/observations")
-    rows = store.with_day(valid)
+    rows = store.with_day(valid).persist()  # parsed once
     days = observations.touched_days(rows)
     merged = observations.merge(rows, f"{root}/_staging/observations", days)
+    rows.unpersist()
     predictions = store.PredictionStore(spark, f"{root}/predictions")
     predictions.replace_days(prediction_rows(merged, model or STAND_IN_MODEL), days)
     return predictions.read().select(
@@ -618,3 +618,55 @@ def frozen_camera_spells(spark: SparkSession, base_dir: str) -> DataFrame:
     frozen.frame_signatures(_frames(spark, base_dir)).write.parquet(f"{root}/signatures")
     frozen.repeated_frames(_frames(spark, base_dir), spark.read.parquet(f"{root}/signatures")).write.parquet(f"{root}/frames")
     return frozen.frozen_spells(spark.read.parquet(f"{root}/frames"))
+
+
+def station_name_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings under the official name of their station, whatever spelling they were sent with.
+
+    The observations and daily summaries kept under other spellings are put right as well,
+    and messages that fit no station are quarantined.
+    """
+    root = run_dir(spark, "station_name_repair")
+    stations = read_table(spark, base_dir, "stations")
+    obs.decode_observations(_messages(spark, base_dir)).write.parquet(f"{root}/messages")
+    valid = spark.read.parquet(f"{root}/messages")
+    observations = store.ObservationStore(spark, f"{root}/observations")
+    observations.overwrite(obs.stored_observations(valid))  # as sent
+    days = names.repair_store(observations, stations, f"{root}/_staging/observations")
+    summaries = store.SummaryStore(spark, f"{root}/daily_summary")
+    if days:
+        summaries.replace_days(summary.daily_summary(observations.read_days(days)), days)
+    names.station_spellings(valid, stations).write.parquet(f"{root}/spellings")
+    spellings = spark.read.parquet(f"{root}/spellings")
+    unresolved = valid.join(spellings.where("station_id is null"), "City").select("seq", "City")
+    unresolved.write.parquet(f"{root}/unresolved")
+    return names.repaired_readings(valid, spellings)
+
+
+FORECAST_FROM = "2025-12-01"
+
+
+def station_forecast(spark: SparkSession, base_dir: str, test_from: str = FORECAST_FROM) -> DataFrame:
+    """Each station's mean temperature of the coming day, and how past days were forecast."""
+    return forecast.station_forecast(_stored(spark, base_dir), test_from)
+
+
+def train_frame_classifier(
+    spark: SparkSession, base_dir: str, labels: DataFrame | None = None, cutoff: str = BACKTEST_CUTOFF, model_path: str | None = None
+) -> DataFrame:
+    """Learn the frame classifier from frames before ``cutoff`` and try the saved model on the later ones.
+
+    ``labels`` (``seq, Evaluate``) come from people; by default the current classifier stands in for them.
+    """
+    root = run_dir(spark, "frame_classifier")
+    parsed = frames.parse_frames(_frames(spark, base_dir))
+    if labels is None:
+        label_frames(spark, base_dir).select("seq", "Evaluate").write.parquet(f"{root}/labels")
+        labels = spark.read.parquet(f"{root}/labels")
+    early = parsed.where((F.col("Schedule") < F.lit(cutoff).cast("timestamp_ntz"))).select("seq", "key", "value")
+    path = model_path or f"{root}/model"
+    classifier.train_classifier(early, labels).save(spark, path)
+    later = parsed.where(F.col("Schedule") >= F.lit(cutoff).cast("timestamp_ntz"))
+    found = frames.classify(later, classifier.LinearPictureModel.saved(spark, path)).dropDuplicates(["seq"])
+    labels = labels.select("seq", F.col("Evaluate").alias("label"))
+    return found.join(labels, "seq", "left").select("seq", "Camera", "label", F.col("Evaluate").alias("predicted"), "confidence")
