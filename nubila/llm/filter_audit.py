@@ -1,8 +1,8 @@
 """How text filters interact: what each removes in every order they can run in.
 
 The texts become a sparse document-term matrix.  Tasks count the words of a shard of
-texts; all shards' rows for one word meet, where the word gets its code, and go on to
-their shard, which is put together in compressed row form.  The sum of a matrix row is
+texts; the words with one hash from all shards meet, where they get their codes, and go on
+to their shard, which is put together in compressed row form.  The sum of a matrix row is
 a text's number of words, its number of nonzero entries that of the distinct ones,
 which decides the first two filters:
 
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import permutations
@@ -35,7 +36,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from nubila.llm.common import text_or_empty
 from nubila.shipping import ship_package
@@ -47,7 +48,8 @@ MIN_DISTINCT_PERCENT = 65
 MAX_CAPITAL_PERCENT = 5
 MARKS = b"#$%&*|"
 SHARD_BYTES = 16_000_000  # of text
-SHARD_ROWS = 1 << 16
+SHARD_ROWS = (1 << 16) - 1
+BUCKETS = 4096  # of words by their hash, so that a task holds few at a time
 
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 _FOLLOWING = bytes(range(0x80, 0xC0))  # bytes of a code point after its first one
@@ -65,8 +67,8 @@ def _binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _word_columns(texts: list[bytes]) -> tuple[list[bytes], pa.Array, pa.Array]:
-    """The words of a shard, and for each the rows it occurs in and how often."""
+def _buckets(texts: list[bytes]) -> list[pa.Array]:
+    """The words of a shard by bucket: its number, the words, and for each word its ``sizes``, ``rows`` and ``counts``."""
     numbers: defaultdict[bytes, int] = defaultdict()
     numbers.default_factory = numbers.__len__
     columns, counts, lengths = [], [], []
@@ -75,12 +77,21 @@ def _word_columns(texts: list[bytes]) -> tuple[list[bytes], pa.Array, pa.Array]:
         columns += [numbers[word] for word in found]
         counts += found.values()
         lengths.append(len(found))
-    columns = np.array(columns, np.uint32)
-    counts = np.array(counts, np.min_scalar_type(max(counts, default=0)))
+    words = list(numbers)
+    bucket = np.array([zlib.crc32(word) for word in words], np.int64) % BUCKETS
+    in_order = np.argsort(bucket, kind="stable")
+    place = np.empty(len(words), np.int64)
+    place[in_order] = np.arange(len(words))
+    columns = place[np.array(columns, np.int64)]
     by_word = np.argsort(columns, kind="stable")
-    sizes = np.bincount(columns, minlength=len(numbers))
+    sizes = np.bincount(columns, minlength=len(words))
     rows = np.repeat(np.arange(len(texts)), lengths)[by_word].astype("<u2")
-    return list(numbers), _binary(rows, sizes), _binary(counts[by_word], sizes)
+    counts = np.array(counts, np.min_scalar_type(max(counts, default=0)))[by_word]
+    own, starts = np.unique(bucket[in_order], return_index=True)
+    ends = np.append(starts[1:], len(words))
+    entries = np.diff(np.append(0, np.cumsum(sizes))[np.append(starts, len(words))])
+    joined = [b" ".join([words[i] for i in in_order[start:end]]) for start, end in zip(starts, ends)]
+    return [pa.array(own), pa.array(joined, pa.binary()), _binary(sizes.astype("<u2"), ends - starts), _binary(rows, entries), _binary(counts, entries)]
 
 
 def text_shards(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -107,40 +118,40 @@ def text_shards(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
                     "marks": pa.array([_MARK.search(t) is not None for t in texts]),
                 }
                 documents = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), pa.StructArray.from_arrays(list(fields.values()), list(fields)))
-                none = pa.nulls(1, pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array([number]), documents, none, none, none], names)
-                words, places, counts = _word_columns(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(words), number)), pa.nulls(len(words), documents.type), pa.array(words, pa.binary()), places, counts], names
-                )
+                spread = pa.array([-1 - zlib.crc32(b"%d" % number) % BUCKETS])  # a bucket apart from those of words
+                none = [pa.nulls(1, pa.binary())] * 4
+                yield pa.RecordBatch.from_arrays([pa.array([number]), documents, spread, *none], names)
+                found = _buckets(texts)
+                n = len(found[0])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(n, number)), pa.nulls(n, documents.type), *found], names)
                 at, number = to, number + 1
 
-    names = ["shard", "documents", "word", "rows", "counts"]
-    return rows.mapInArrow(run, f"shard long, documents array<struct<{document}>>, word binary, rows binary, counts binary")
+    names = ["shard", "documents", "bucket", "words", "sizes", "rows", "counts"]
+    packed = ", ".join(f"{name} binary" for name in names[3:])
+    return rows.mapInArrow(run, f"shard long, documents array<struct<{document}>>, bucket long, {packed}")
 
 
 def encoded_words(shards: DataFrame) -> DataFrame:
-    """:func:`text_shards` with the ``code`` of each word, the same in all shards.
+    """:func:`text_shards` with ``codes`` of the words (8 bytes each), the same in all shards.
 
-    All rows of a word meet in one task, sorted, where the words are numbered as they
-    pass; a word has one row for each shard, so none has more than its share.
+    All rows of a bucket meet in one task, which numbers their words as they pass and
+    holds the words of one bucket at a time.  The order is fixed, so a repeated task
+    gives the same codes.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, before = (TaskContext.get().partitionId() << 40) - 1, None
+        current, known = None, {}
         for batch in batches:
-            found = batch.column("word").dictionary_encode(null_encoding="encode")
-            if not batch.num_rows:
-                continue
-            codes = found.indices.to_numpy().astype(np.int64) + code + (found.dictionary[0] != before)
-            code, before = int(codes[-1]), found.dictionary[-1]
-            columns = [batch.column(n) for n in ("shard", "documents", "word")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(codes), batch.column("rows"), batch.column("counts")], names)
+            codes = []
+            for bucket, words in zip(batch.column("bucket").to_pylist(), batch.column("words").to_pylist()):
+                if bucket != current:
+                    current, known = bucket, defaultdict()
+                    known.default_factory = known.__len__
+                codes.append(None if words is None else (np.array([known[w] for w in words.split(b" ")]) + (bucket << 40)).astype("<i8").tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.binary())], [*batch.schema.names, "codes"])
 
-    names = ["shard", "documents", "word", "code", "rows", "counts"]
-    schema = StructType([*shards.schema.fields[:3], StructField("code", LongType()), *shards.schema.fields[3:]])
-    key = F.when(F.col("word").isNull(), F.xxhash64("shard")).otherwise(F.xxhash64("word"))
-    return shards.repartition(key).sortWithinPartitions("word").mapInArrow(run, schema)
+    schema = StructType([*shards.schema.fields, StructField("codes", BinaryType())])
+    return shards.repartition("bucket").sortWithinPartitions("bucket", "shard").mapInArrow(run, schema)
 
 
 def document_term_matrix(words: DataFrame) -> DataFrame:
@@ -154,18 +165,18 @@ def document_term_matrix(words: DataFrame) -> DataFrame:
         empty = pc.is_null(table["documents"])
         documents = table["documents"].filter(pc.invert(empty)).combine_chunks()
         own = table.filter(empty)
-        rows = np.frombuffer(b"".join(own["rows"].to_pylist()), "<u2")
-        counts = own["counts"].to_pylist()
-        data = b"".join(counts)
-        counts = np.frombuffer(data, f"<u{max(1, len(data) // max(1, len(rows)))}")
-        columns = np.repeat(own["code"].to_numpy(), pc.binary_length(own["rows"]).to_numpy() // 2)
+        codes, sizes, rows, counts = (b"".join(own[name].to_pylist()) for name in ("codes", "sizes", "rows", "counts"))
+        rows = np.frombuffer(rows, "<u2")
+        counts = np.frombuffer(counts, f"<u{max(1, len(counts) // max(1, len(rows)))}")
+        columns = np.repeat(np.frombuffer(codes, "<i8"), np.frombuffer(sizes, "<u2"))
         by_row = np.lexsort((columns, rows))
         starts = np.append(0, np.cumsum(np.bincount(rows, minlength=len(documents[0]))))
-        packed = [starts.astype("<i8"), columns[by_row].astype("<i8"), counts[by_row].astype("<u4")]
+        packed = [starts.astype("<i8"), columns[by_row], counts[by_row].astype("<u4")]
         return pa.table([table["shard"][:1], documents, *[pa.array([p.tobytes()]) for p in packed]], ["shard", "documents", "starts", "columns", "counts"])
 
     documents = words.schema["documents"].dataType.simpleString()
-    return words.drop("word").groupBy("shard").applyInArrow(build, f"shard long, documents {documents}, starts binary, columns binary, counts binary")
+    kept = words.select("shard", "documents", "codes", "sizes", "rows", "counts")
+    return kept.groupBy("shard").applyInArrow(build, f"shard long, documents {documents}, starts binary, columns binary, counts binary")
 
 
 def row_statistics(matrix: DataFrame) -> DataFrame:

@@ -83,8 +83,10 @@ def test_filter_audit_equals_running_the_filters(spark, docs, rows):
 
 def test_document_term_matrix_holds_every_word(docs, rows):
     encoded = saved(filter_audit.encoded_words(filter_audit.text_shards(docs)), "test-words")
-    pairs = encoded.where("word is not null").select("code", "word").distinct().collect()
-    words = {r["code"]: bytes(r["word"]).decode() for r in pairs}
+    pairs = set()
+    for r in encoded.where("words is not null").collect():
+        pairs |= set(zip(np.frombuffer(r["codes"], "<i8").tolist(), bytes(r["words"]).decode().split(" ")))
+    words = dict(pairs)
     assert len(words) == len(pairs) == len(set(words.values()))
     got = {}
     for r in filter_audit.document_term_matrix(encoded).collect():
