@@ -47,9 +47,9 @@ MIN_WORDS = 50
 MIN_DISTINCT_PERCENT = 65
 MAX_CAPITAL_PERCENT = 5
 MARKS = b"#$%&*|"
-SHARD_BYTES = 16_000_000  # of text
+SHARD_BYTES = 4_000_000  # of text
 SHARD_ROWS = (1 << 16) - 1
-BUCKETS = 4096  # of words by their hash, so that a task holds few at a time
+BUCKETS = 2048  # of words by their hash, so that a task holds few at a time
 
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 _FOLLOWING = bytes(range(0x80, 0xC0))  # bytes of a code point after its first one
