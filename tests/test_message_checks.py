@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from nubila.functions.jsonfields import is_one_value
 from nubila.functions.timefmt import parse_schedule_text, to_rome_wall_clock
 from nubila.operators.ingest import control_requests
 from nubila.operators.observations import parse_readings
@@ -94,3 +95,11 @@ def test_paragraphs_stop_with_their_block():
     block = '<div id="tempoinatto-dati">'
     assert block_paragraphs(block + "<p>1<p>2<li>x</span></div><p>after") == (True, ["1", "2x"])
     assert block_paragraphs(block + "<p>1</span></p><p>2</p></div><p>after") == (True, ["1", "2"])
+
+
+def test_text_after_a_value_is_noticed(spark):
+    """Made-up bodies, some of which close an array that surrounds them."""
+    good = ['{"a": 1}', ' {"a": [1, 2]} ', '{"a": "],0]"}', "[1]", "3"]
+    bad = ['{"a": 1},0]', '{"a": 1},0],[1', '{"a": 1},0],[{}', '{"a": 1} {}', '{"a": 1}, 2', '{"a": 1', ""]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    assert [r[0] for r in rows.select(is_one_value(F.col("t"))).collect()] == [True] * len(good) + [False] * len(bad)
