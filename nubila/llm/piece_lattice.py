@@ -27,7 +27,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import product
+from itertools import product, tee
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +40,10 @@ from nubila.sources.tables import read_table
 
 SPACE = "▁"
 BEST = 3
-KNOWN_WORDS = 500_000  # held by a worker; more are solved anew
+KNOWN_WORDS = 200_000  # held by a worker; more are solved anew
 BATCH_IDS = 2_000_000
-SOLVE_CHARS = 2_000_000  # of texts whose words are solved together
-GRID_CELLS = 4_000_000  # of lattices held at once
+SOLVE_CHARS = 1_000_000  # of texts whose words are solved together
+GRID_CELLS = 1_000_000  # of lattices held at once
 LONGEST = 40  # letters of words that numpy solves
 
 # Ids and score of the best segmentation; score and changes ``(at, drop, ids)`` of the next best.
@@ -358,8 +358,8 @@ def encoded(df: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "
         pieces = _model(model, best)
         for batch in batches:
             start, size, out = 0, 0, []
-            texts = batch.column(1).to_pylist()
-            for i, (text, (ids, score, others)) in enumerate(zip(texts, pieces.encode_all(texts))):
+            texts, ahead = tee(text.as_py() for text in batch.column(1))  # never all texts of a batch at once
+            for i, (text, (ids, score, others)) in enumerate(zip(texts, pieces.encode_all(ahead))):
                 same = pieces.decode(ids.tolist()) == text
                 ways = [{"score": s, "changes": [dict(zip(("at", "drop", "ids"), c)) for c in cs]} for s, cs in others]
                 out.append((ids, score, ways, same))
