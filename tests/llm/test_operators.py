@@ -128,9 +128,21 @@ def test_changed_paragraphs_are_removed_whole(spark):
 def test_paragraphs_do_not_depend_on_neighbouring_texts():
     for i in range(50):
         text = words(40, i)
-        alone = passages.paragraphs(pa.array([text]))
-        among = passages.paragraphs(pa.array([words(9, 100 + i), text, words(9, 200 + i)]))
-        assert list(alone["paragraph"]) == list(among["paragraph"][among["row"] == 1])
+        alone = passages.Paragraphs(pa.array([text]))
+        among = passages.Paragraphs(pa.array([words(9, 100 + i), text, words(9, 200 + i)]))
+        assert list(alone.hash()) == list(among.hash()[among.row == 1])
+
+
+def test_paragraphs_with_a_common_phrase_are_paired_by_their_rarest_shingles(spark):
+    phrase = words(12, 1)
+    rows = [(i, f"{phrase} {words(24, 100 + i)}") for i in range(1500)]
+    for i in range(20):  # near copies of some, with the last word changed
+        rows.append((5000 + i, rows[i * 7][1].rsplit(" ", 1)[0] + " other"))
+    texts = {i: set(zip(*[t.split()[k:] for k in range(5)])) for i, t in rows}
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    whole = {(r["keep_id"], r["doc_id"]) for r in got if r["words"] == 36}
+    assert whole == {(i * 7, 5000 + i) for i in range(20)}
+    assert all(len(texts[a] & texts[b]) >= 0.8 * len(texts[a] | texts[b]) for a, b in whole)
 
 
 def test_text_statistics(docs):
