@@ -1,6 +1,6 @@
 """Named streaming jobs over the service's tables.
 
-Each job streams a raw table's files through its query, one file a batch, with
+Each job streams a raw table's files through its query, in batches of bounded size, with
 an ``availableNow`` trigger and a checkpoint below the shared folder, and
 returns the table the query maintains.  In production :mod:`nubila.streaming.service` runs the same queries over Kafka
 topics.
@@ -97,7 +97,7 @@ def observation_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def frame_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The frames topic read from its earliest message, one file a batch."""
+    """The frames topic read from its earliest message, in batches of bounded size."""
     return _scanned(spark, base_dir, "frame_messages", "frame_scan")
 
 

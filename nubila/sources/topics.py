@@ -5,7 +5,9 @@ Every topic row has the broker's shape: ``seq`` (its number), ``kafka_ts``,
 several).  A folder-backed topic stores consecutive ``seq`` ranges as
 separate files appended in order, so a file stream source with
 ``maxFilesPerTrigger`` replays it in bounded, ordered batches, like a Kafka
-source with ``maxOffsetsPerTrigger``.
+source with ``maxOffsetsPerTrigger``.  A stored table is replayed in batches of
+a bounded size instead: every batch has fixed costs, so their number should follow
+the amount of data, not the number of files that it lies in.
 """
 
 from __future__ import annotations
@@ -18,6 +20,9 @@ from nubila.sources.tables import table_path
 # Partitions of one Kafka topic that ``seq`` can tell apart.
 MAX_PARTITIONS = 4096
 
+# What a batch over a stored table reads; a larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
+
 
 def kafka_topic(
     spark: SparkSession,
@@ -93,17 +98,16 @@ def land_topic(
     return written
 
 
-def table_topic(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stored table as a streaming DataFrame, ``max_files_per_trigger`` of its files a batch.
+def table_topic(spark: SparkSession, base_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stored table as a streaming DataFrame, up to ``batch_bytes`` of its files a batch.
 
     The table's files are read where they are, in no promised order.
     """
     path = table_path(base_dir, name)
-    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", batch_bytes)
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     if location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isDirectory():
-        return folder_topic(spark, path, schema, max_files_per_trigger)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", location.getName()).parquet(base_dir)
 
 

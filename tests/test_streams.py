@@ -11,7 +11,7 @@ from nubila.operators import frames, ingest, streaks
 from nubila.plans import queries, stream_jobs
 from nubila.plans import reference_sql as ref
 from nubila.sources.tables import read_table, run_dir
-from nubila.sources.topics import folder_topic, land_topic
+from nubila.sources.topics import folder_topic, land_topic, table_topic
 from nubila.streaming.alerts import AlertTables, current_alerts, record_labels, start_alert_stream
 from nubila.streaming.labels import start_label_stream
 from tests.compare import assert_same_rows, duckdb_rows, normalised
@@ -120,3 +120,14 @@ def test_restart_flags_match_labels(spark, odd_dir):
 def test_tensor_shape(spark, odd_dir):
     row = queries.frame_tensors(spark, odd_dir).first()
     assert len(row["tensor"]) == frames.TENSOR_HEIGHT * frames.TENSOR_WIDTH * 3
+
+
+def test_small_files_of_a_table_share_a_batch(spark):
+    root = run_dir(spark, "test_batches")
+    spark.range(60).repartition(6).write.parquet(f"{root}/numbers.parquet")
+    for name, limit, expected in (("whole", {}, 1), ("single", {"batch_bytes": 1}, 6)):
+        sizes = []
+        source = table_topic(spark, root, "numbers", **limit)
+        writer = source.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+        writer.option("checkpointLocation", f"{root}/{name}").trigger(availableNow=True).start().awaitTermination()
+        assert len(sizes) == expected and sum(sizes) == 60
