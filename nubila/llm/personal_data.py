@@ -4,8 +4,8 @@ Four patterns find mail addresses, IP addresses, card numbers and phone numbers;
 these spans are always reported.  Generators with high recall propose further
 spans that may overlap: addresses written out with "at" and "dot", and numbers
 of any grouping.  Gradient-boosted trees score a candidate by its format and by
-the words before it.  They are trained on a bounded sample of candidates, where
-those that a pattern confirms are positive.  Each confirmed span is also written in
+the words before it.  They are trained on all candidates, where those that a pattern
+confirms are positive; equal ones are one example with their number as its weight.  Each confirmed span is also written in
 a notation that the patterns miss, as a further positive example in the same place.
 For each kind the threshold is the lowest score at which held-out candidates outside
 the fixed spans reach ``MIN_PRECISION``, and of the overlapping spans above it the
@@ -34,10 +34,9 @@ from nubila.shipping import ship_package
 from nubila.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-TRAINING_ROWS = 20_000
 MIN_PRECISION = 0.98
 CONTEXT = 24  # characters before a candidate
-LEAF_ROWS = 50  # so that no tree singles out the few real spans that no pattern confirms
+LEAF_ROWS = 50  # candidates, so that no tree singles out the few real spans that no pattern confirms
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -210,30 +209,31 @@ def found_spans(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def added_spans(found: DataFrame, training_rows: int = TRAINING_ROWS, min_precision: float = MIN_PRECISION) -> DataFrame | None:
+def added_spans(found: DataFrame, min_precision: float = MIN_PRECISION) -> DataFrame | None:
     """``id, key, added`` for documents with spans that only the trees select; None without a model."""
     rows = found.select("id", "key", F.explode("candidates").alias("c")).select("id", "key", "c.*")
     rows = rows.withColumn("label", F.col("known").cast("double")).withColumn("vector", array_to_vector("features"))
-    count = rows.count()
-    every = max(1, -(-count // training_rows))
-    draw = F.xxhash64("id", "start", "kind")
-    sample = saved(rows.where(F.pmod(draw, F.lit(every)) == 0).select("kind", "label", "overlaps", "features", draw.alias("draw")).coalesce(1), "candidates")
-    sample = sample.withColumn("vector", array_to_vector("features"))
-    held = F.pmod(F.xxhash64("draw"), F.lit(4)) == 0
-    if sample.where(~held).agg(F.countDistinct("label")).first()[0] < 2:
+    held = F.pmod(F.xxhash64(F.xxhash64("id", "start", "kind")), F.lit(4)) == 0
+    kinds = ["kind", "label", "overlaps", "held", "features"]
+    examples = rows.withColumn("held", held).groupBy(*kinds).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    examples = saved(examples.sort(*kinds), "candidates").withColumn("vector", array_to_vector("features"))
+    training = examples.where("not held")
+    labels, total = training.agg(F.countDistinct("label"), F.sum("n")).first()
+    if labels < 2:
         return None
-    trees = GBTClassifier(labelCol="label", featuresCol="vector", maxIter=10, maxDepth=4, minInstancesPerNode=LEAF_ROWS, seed=1).fit(sample.where(~held))
+    leaf = min(LEAF_ROWS / total, 0.49)
+    trees = GBTClassifier(labelCol="label", featuresCol="vector", weightCol="n", maxIter=10, maxDepth=4, minWeightFractionPerNode=leaf, seed=1).fit(training)
     score = F.round(F.get(vector_to_array("probability"), F.lit(1)), 2).alias("score")
-    steps = trees.transform(sample.where(held & ~F.col("overlaps"))).select("kind", "label", score).groupBy("kind", "score").agg(
-        F.sum("label").alias("good"), F.count(F.lit(1)).alias("all")
+    steps = trees.transform(examples.where("held and not overlaps")).select("kind", "label", "n", score).groupBy("kind", "score").agg(
+        F.sum(F.col("label") * F.col("n")).alias("good"), F.sum("n").alias("all")
     )
     thresholds: dict[int, float] = {}
     good: dict[int, float] = {}
-    total: dict[int, float] = {}
+    seen: dict[int, float] = {}
     for r in sorted(steps.collect(), key=lambda r: -r["score"]):  # 101 scores for each kind at most
         good[r["kind"]] = good.get(r["kind"], 0) + r["good"]
-        total[r["kind"]] = total.get(r["kind"], 0) + r["all"]
-        if good[r["kind"]] >= min_precision * total[r["kind"]]:
+        seen[r["kind"]] = seen.get(r["kind"], 0) + r["all"]
+        if good[r["kind"]] >= min_precision * seen[r["kind"]]:
             thresholds[r["kind"]] = r["score"]
     if not thresholds:
         return None

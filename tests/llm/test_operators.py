@@ -227,6 +227,15 @@ def test_personal_data_in_other_notations_is_added(spark):
     assert sum(spans.count(",") > 1 for spans in got.values()) <= 30  # order numbers stay
 
 
+def test_all_candidates_teach_the_trees(spark):
+    """One in 400 candidates is confirmed: few enough to be lost in a part of them."""
+    known = "(id % 400 = 0)"
+    features = f"transform(sequence(0, 18), i -> if(i = 1 and ({known} or id = 7), 12D, if(i = 0, 3D, 5D)))"
+    candidate = f"named_struct('kind', 3, 'start', 0, 'end', 9, 'known', {known}, 'overlaps', false, 'made', {known}, 'features', {features})"
+    found = spark.range(48_000).selectExpr("id", "0L as key", f"array({candidate}) as candidates")
+    assert [r["id"] for r in personal_data.added_spans(found).collect()] == [7]
+
+
 def test_long_numbers_are_no_ip_candidates():
     kinds = [{c["kind"] for c in personal_data.candidates(text, [])} for text in ("4524132264652876", "192-168-10-25")]
     assert kinds == [{2, 3}, {1, 2, 3}]
