@@ -65,7 +65,8 @@ def repeated_frames(messages: DataFrame, signatures: DataFrame) -> DataFrame:
     before = frames.select(
         "Camera", (F.col("position") + 1).alias("position"), *[F.col(c).alias(f"{c}_before") for c in ("seq", "digest", "blocks")]
     )
-    pairs = frames.join(before, ["Camera", "position"], "left")
+    # Block means compress so well that they would pass for a small table and be sent to the driver.
+    pairs = frames.join(before.hint("merge"), ["Camera", "position"], "left")
     differences = F.zip_with("blocks", "blocks_before", lambda a, b: F.abs(a - b))
     apart = F.aggregate(differences, F.lit(0.0), lambda total, d: total + d) / F.size("blocks") > SAME + 1e-6
     equal = F.col("digest") == F.col("digest_before")
@@ -73,7 +74,7 @@ def repeated_frames(messages: DataFrame, signatures: DataFrame) -> DataFrame:
     unclear = pairs.where("not equal and not apart").select("seq", "seq_before")
     pictures = parse_frames(messages).where("reason is null").select("seq", "png")
     earlier = pictures.withColumnsRenamed({"seq": "seq_before", "png": "png_before"})
-    both = unclear.join(pictures, "seq").join(earlier, "seq_before").select("seq", "png", "png_before")
+    both = unclear.join(pictures.hint("merge"), "seq").join(earlier.hint("merge"), "seq_before").select("seq", "png", "png_before")
     near = both.mapInPandas(_compared, "seq long, near boolean").dropDuplicates(["seq"])
     same = F.coalesce(F.col("equal") | F.coalesce("near", F.lit(False)), F.lit(False))
     return pairs.join(near, "seq", "left").select("Camera", "seq", "Schedule", "position", same.alias("same"))
