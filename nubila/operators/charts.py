@@ -55,8 +55,7 @@ def chart_series(stored: DataFrame, points: int = 200) -> DataFrame:
     seconds = F.expr("timestampdiff(SECOND, timestamp_ntz'1970-01-01 00:00:00', Schedule)")
     values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), present(m).alias("value")) for m in MEASURES]))
     rows = stored.select("City", seconds.alias("at"), values.alias("v")).select("City", "at", "v.*").where("value is not null")
-    counts = rows.groupBy("City", "measure").agg(F.count(F.lit(1)).alias("n"))
-    placed = with_positions(rows, ["City", "measure"], "at", F.floor(F.col("at") / 86400)).join(counts, ["City", "measure"])
+    placed = with_positions(rows, ["City", "measure"], "at", F.floor(F.col("at") / 86400), total="n")
     short = placed.where(F.col("n") <= points).select("City", "measure", "at", "value")
     # Point i is in group k where floor(k (n - 2) / (N - 2)) < i <= floor((k + 1) (n - 2) / (N - 2)).
     inside = F.expr(f"(position * {points - 2} + n - 3) div (n - 2) - 1")
