@@ -5,7 +5,7 @@ cut lies before a word whose hash is the smallest among its neighbours.  A
 passage copied into the middle of another text therefore has the same paragraphs
 there, whatever surrounds it.  Each paragraph gets MinHash bands over its
 five-word shingles, one value per band for high recall.  Paragraphs that share a
-band are compared by the exact Jaccard similarity of their shingles, and
+band and may be similar by a small sketch are compared by the exact Jaccard similarity of their shingles, and
 connected components of similar ones form the groups of which the first
 occurrence (smallest id, then position) stays.  Removed paragraphs that touch are
 joined, and both ends are then extended over the words that equal those beside the
@@ -50,7 +50,8 @@ MIN_WORDS = 8
 REACH = MIN_WORDS - 1  # words on either side that decide about a cut
 BANDS = 3
 FILTER_BITS = 1 << 28  # 32 MB
-CROWD = 50  # paragraphs of a band that are compared pair by pair
+CROWD = 1000  # paragraphs of a band that are compared pair by pair
+PIVOTED = 3  # paragraphs of which every pair has the lowest or the highest one
 SLICE_BYTES = 2_000_000
 
 _BITMAP_BITS = 32768  # of one bucket of Spark's bitmap functions
@@ -164,6 +165,21 @@ class Paragraphs:
         place = (np.arange(len(own)) - np.repeat(own_starts, self.count)).astype(np.uint64)
         return (np.add.reduceat(_mixed(own + place, _MULTIPLIERS[-1]), own_starts) ^ self.apart).view(np.int64)
 
+    def sketches(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of different shingles of some paragraphs, and 64 bits of which each shingle flips one.
+
+        Two paragraphs differ in at least as many shingles as their sketches in bits.
+        """
+        begin, count = self.begin[which], self.count[which]
+        if not len(begin):
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        owner = np.repeat(np.arange(len(begin)), count)
+        own = self.shingles[np.arange(len(owner)) - np.repeat(np.cumsum(count) - count - begin, count)]
+        different = np.unique((owner.astype(np.uint64) << np.uint64(32)) | (own >> np.uint64(32)))
+        sizes = np.bincount((different >> np.uint64(32)).astype(np.int64), minlength=len(begin))
+        flips = np.uint64(1) << (_mixed(different & np.uint64(0xFFFFFFFF), _MULTIPLIERS[0]) >> np.uint64(58))
+        return sizes.astype(np.int32), np.bitwise_xor.reduceat(flips, np.cumsum(sizes) - sizes).view(np.int64)
+
     def letters(self) -> np.ndarray:
         """Code points before each byte."""
         return np.concatenate(([0], np.cumsum((self.data & 0xC0) != 0x80)))
@@ -195,10 +211,12 @@ def band_bits(found: Paragraphs, keys: np.ndarray, bitmap: np.ndarray) -> tuple[
 
 
 def places(found: Paragraphs, keys: np.ndarray, bitmap: np.ndarray) -> tuple[np.ndarray, dict]:
-    """Place, hash and bands of the paragraphs of which the bitmap has a band value."""
+    """Place, hash and sketch of the paragraphs of which the bitmap has a band value, with those values."""
     bands = found.bands()
-    hit = np.any([_has(bitmap, _bits(band)) for band in bands], axis=0)
+    shared = [_has(bitmap, _bits(band)) for band in bands]
+    hit = np.any(shared, axis=0)
     begin, stop, letters = found.begin[hit], found.stop[hit], found.letters()
+    sizes, sketches = found.sketches(hit)
     base, zero = letters[found.offsets[found.row[hit]]], found.text_first[begin]
     return found.row[hit], {
         "first": (begin - zero).astype(np.int32),
@@ -207,7 +225,9 @@ def places(found: Paragraphs, keys: np.ndarray, bitmap: np.ndarray) -> tuple[np.
         "end": (letters[found.ends[stop - 1]] - base).astype(np.int32),
         "written": found.written[hit],
         "paragraph": found.hash()[hit],
-        **{f"band{b}": band[hit] for b, band in enumerate(bands)},
+        "size": sizes,
+        "sketch": sketches,
+        **{f"band{b}": pa.array(band[hit], mask=~own[hit]) for b, (band, own) in enumerate(zip(bands, shared))},
     }
 
 
@@ -258,7 +278,7 @@ def surroundings(found: Paragraphs, keys: np.ndarray, bitmap: np.ndarray) -> tup
 
 _COLUMNS = {
     band_bits: "bit long, n long",
-    places: "first int, last int, start int, end int, written boolean, paragraph long, " + ", ".join(f"band{b} long" for b in range(BANDS)),
+    places: "first int, last int, start int, end int, written boolean, paragraph long, size int, sketch long, " + ", ".join(f"band{b} long" for b in range(BANDS)),
     shingle_sets: "paragraph long, shingles array<int>",
     surroundings: "at int, after boolean, near binary, grown binary",
 }
@@ -295,59 +315,86 @@ def _alike(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFram
     return both.where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def _to_first(keyed: DataFrame) -> DataFrame:
-    """Pairs of each paragraph ``a`` and the first one ``b`` of its ``key``."""
-    firsts = keyed.groupBy("key").agg(F.min("paragraph").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = keyed.join(firsts.drop("n"), "key").where("paragraph != b").select("key", F.col("paragraph").alias("a"), "b")
-    return saved(pairs, "paragraphs-to-compare")
+def _may_be_alike(a: Callable[[str], Column], b: Callable[[str], Column], similarity: float) -> Column:
+    """Whether two paragraphs can be similar by their sizes and sketches; true for all that are."""
+    sizes = a("size") + b("size")
+    differ = F.greatest(F.bit_count(a("sketch").bitwiseXOR(b("sketch"))), F.abs(a("size") - b("size")))
+    return differ * (1 + similarity) <= sizes * (1 - similarity) + 1e-6
 
 
-def _compared(pairs: DataFrame, shingles: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """The similar ones of the pairs from ``_to_first``, and the paragraphs of the others by ``key``.
+def _grouped(keyed: DataFrame, similarity: float) -> DataFrame:
+    """Paragraphs under each shared key, with the key's lowest and highest paragraph where those may be similar.
 
-    Those like the first are linked by it and need no pairs among themselves.
+    Up to ``PIVOTED`` paragraphs have no other pairs; of so few, only those with such a pair are returned.
     """
-    near = saved(_alike(pairs.select("a", "b"), shingles, similarity), "near-paragraphs")
-    rest = pairs.join(near, ["a", "b"], "left_anti").select("key", F.col("a").alias("paragraph"))
-    return near, saved(rest, "other-paragraphs")
+    keyed = keyed.repartition("key")
+    own = F.struct("paragraph", "size", "sketch")
+    ends = keyed.groupBy("key").agg(F.min(own).alias("low"), F.max(own).alias("high"), F.count(F.lit(1)).alias("n"))
+
+    def end(name: str) -> Column:
+        return F.when(_may_be_alike(F.col, lambda c: F.col(name)[c], similarity), F.col(name)["paragraph"]).alias(name)
+
+    both = keyed.join(ends.where("n > 1"), "key").select("key", "paragraph", "size", "sketch", "n", end("low"), end("high"))
+    return saved(both.where((F.col("n") > PIVOTED) | (F.col("low") != F.col("paragraph")) | (F.col("high") != F.col("paragraph"))), "paragraphs-by-key")
+
 
+def _to_ends(grouped: DataFrame) -> DataFrame:
+    """The pairs of each paragraph ``a`` with the lowest and highest one ``b`` of its keys."""
+    return grouped.select(F.col("paragraph").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
 
-def _pairs(keyed: DataFrame) -> DataFrame:
-    """All pairs of different paragraphs with the same ``key``."""
-    other = keyed.select("key", F.col("paragraph").alias("b"))
-    return keyed.join(other, "key").where("paragraph > b").select(F.col("paragraph").alias("a"), "b")
+
+def _links(grouped: DataFrame, shingles: DataFrame, similarity: float, largest: int | None = None) -> DataFrame:
+    """Pairs that connect all similar paragraphs with a common key.
+
+    Two that are both similar to the lowest or both to the highest one are connected by it.
+    All others are compared with each other, unless the key has over ``largest`` paragraphs.
+    """
+    near = saved(_alike(_to_ends(grouped), shingles, similarity), "near-paragraphs")
+    many = grouped.where(F.col("n") > PIVOTED)
+    if largest is not None:
+        many = many.where(F.col("n") <= largest)
+    ends = F.inline(F.array(F.struct(F.col("low").alias("b"), F.lit(1).alias("end")), F.struct(F.col("high").alias("b"), F.lit(2).alias("end"))))
+    to_end = many.select("key", "paragraph", "size", "sketch", ends).where("b is not null").withColumnRenamed("paragraph", "a")
+    linked = to_end.where("a = b").unionByName(to_end.where("a != b").join(near, ["a", "b"], "left_semi"))
+    columns = ["key", "paragraph", "size", "sketch", "end"]
+    marked = many.withColumn("end", F.lit(0)).select(*columns).unionByName(linked.withColumnRenamed("a", "paragraph").select(*columns))
+    marked = marked.repartition("key").groupBy("key", "paragraph", "size", "sketch").agg(F.bit_or("end").alias("ends"))
+    other = marked.select(*[F.col(c).alias(f"b_{c}") for c in ("key", "paragraph", "size", "sketch", "ends")])
+    apart = F.col("ends").bitwiseAND(F.col("b_ends")) == 0
+    possible = _may_be_alike(F.col, lambda c: F.col(f"b_{c}"), similarity)
+    met = (F.col("key") == F.col("b_key")) & (F.col("paragraph") > F.col("b_paragraph")) & apart & possible
+    others = marked.join(other, met).select(F.col("paragraph").alias("a"), F.col("b_paragraph").alias("b"))
+    return near.union(saved(_alike(others, shingles, similarity), "other-near-paragraphs"))
 
 
 def _rarest(shingles: DataFrame, similarity: float) -> DataFrame:
     """Each paragraph under its rarest shingles, as many as it takes for similar ones to share one."""
-    each = shingles.select("paragraph", F.explode("shingles").alias("key"))
+    own = ["paragraph", "size", "sketch"]
+    each = shingles.select(*own, F.explode("shingles").alias("key"))
     counts = each.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    ranked = each.join(counts, "key").groupBy("paragraph").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("s"))
-    enough = F.size("s") - F.ceil(similarity * F.size("s")).cast("int") + 1
-    return ranked.select("paragraph", F.explode(F.slice("s", F.lit(1), enough)).alias("s")).where("s.n > 1").select("paragraph", "s.key")
+    ranked = each.join(counts, "key").groupBy(*own).agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("s"))
+    enough = F.size("s") - F.ceil(similarity * F.size("s") - 1e-6).cast("int") + 1
+    return ranked.select(*own, F.explode(F.slice("s", F.lit(1), enough)).alias("s")).where("s.n > 1").select(*own, F.col("s.key").cast("long").alias("key"))
 
 
 def similar_paragraphs(rows: DataFrame, read_shingles: Callable[[DataFrame], DataFrame], similarity: float = SIMILARITY) -> DataFrame:
     """Pairs ``(a, b)`` that connect all paragraphs that share a band and enough shingles.
 
-    Many paragraphs can share a band through one common phrase.  If more than ``CROWD`` of
-    them are unlike the first, they are not paired by band but by their rarest shingles.
+    Many paragraphs can share a band through one common phrase.  More than ``CROWD`` of
+    them are not paired by band but by their rarest shingles.
     """
-    texts = rows.groupBy("paragraph").agg(*[F.min(f"band{b}").alias(f"band{b}") for b in range(BANDS)])
+    bands = [f"band{b}" for b in range(BANDS)]
+    texts = rows.groupBy("paragraph").agg(*[F.min(c).alias(c) for c in ("size", "sketch", *bands)])
     # Bands differ in how they mix shingles, so a value is a key without its band's number.
-    keyed = texts.select("paragraph", F.explode(F.array(*[f"band{b}" for b in range(BANDS)])).alias("key"))
-    pairs = _to_first(keyed)
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("paragraph"))
+    grouped = _grouped(texts.select("paragraph", "size", "sketch", F.explode(F.array_distinct(F.array(*bands))).alias("key")).where("key is not null"), similarity)
+    compared = _to_ends(grouped).select(F.explode(F.array("a", "b")).alias("paragraph"))
+    compared = compared.union(grouped.where(F.col("n") > PIVOTED).select("paragraph"))
     shingles = saved(read_shingles(compared), "paragraph-shingles")
-    near, rest = _compared(pairs, shingles, similarity)
-    crowded = rest.groupBy("key").count().where(F.col("count") > CROWD).select("key")
-    others = _pairs(rest.join(crowded, "key", "left_anti"))
-    crowd = saved(rest.join(crowded, "key", "left_semi").select("paragraph").distinct(), "crowded-paragraphs")
+    near = _links(grouped, shingles, similarity, CROWD)
+    crowd = saved(grouped.where(F.col("n") > CROWD).select("paragraph", "size", "sketch").distinct(), "crowded-paragraphs")
     if not crowd.isEmpty():
-        rare = saved(_rarest(shingles.join(crowd, "paragraph"), similarity), "rare-shingles")
-        by_phrase, rest = _compared(_to_first(rare), shingles, similarity)
-        near, others = near.union(by_phrase), others.union(_pairs(rest))
-    return near.union(_alike(others, shingles, similarity))
+        near = near.union(_links(_grouped(_rarest(shingles.join(crowd, "paragraph"), similarity), similarity), shingles, similarity))
+    return near
 
 
 def _repeats(placed: DataFrame) -> DataFrame:
@@ -449,9 +496,11 @@ def repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return _read(docs, shingle_sets, _bitmap(bits)).groupBy("paragraph").agg(F.first("shingles").alias("shingles"))
 
     parts = connected_components(similar_paragraphs(rows, read_shingles, similarity))
-    places_only = rows.drop(*[f"band{b}" for b in range(BANDS)])
-    placed = places_only.join(parts, places_only.paragraph == parts.node, "left").withColumn("component", F.coalesce("component", "paragraph"))
-    placed = placed.select("id", "first", "last", "start", "end", "written", "component")
+    places_only = rows.drop("size", "sketch", *[f"band{b}" for b in range(BANDS)])
+    copied = rows.groupBy(F.col("paragraph").alias("node")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    alone = copied.join(parts, "node", "left_anti").select("node", F.col("node").alias("component"))
+    placed = places_only.join(parts.union(alone), places_only.paragraph == F.col("node"))
+    placed = saved(placed.select("id", "first", "last", "start", "end", "written", "component"), "places-of-repeats")
     whole = saved(_repeats(placed.where("written").withColumn("lost", F.lit(False))), "repeated-paragraphs")
     gone = whole.groupBy(F.col("id").alias("gone_id")).agg(F.collect_list(F.struct("first", "last")).alias("gone"))
     inside = F.exists("gone", lambda g: (g["first"] < F.col("last")) & (F.col("first") < g["last"]))

@@ -133,6 +133,30 @@ def test_paragraphs_do_not_depend_on_neighbouring_texts():
         assert list(alone.hash()) == list(among.hash()[among.row == 1])
 
 
+@pytest.mark.parametrize("crowd", [3, 1000])
+def test_all_similar_paragraphs_of_a_band_are_connected(spark, monkeypatch, crowd):
+    monkeypatch.setattr(passages, "CROWD", crowd)
+    draw = random.Random(2)
+    sets, band = {}, {}
+    for group in range(40):  # chains: each has two shingles that the one before lacks, so its ends are unlike
+        names = draw.sample(range(1 << 40), draw.choice([3, 4, 9]))
+        for k, name in enumerate(names):
+            sets[name], band[name] = set(range(1000 * group + 2 * k, 1000 * group + 2 * k + 20)), group
+    flips = {name: 0 for name in sets}
+    for name, own in sets.items():
+        for shingle in own:
+            flips[name] ^= 1 << shingle % 63
+    rows = [(name, len(own), flips[name], *[band[name]] * passages.BANDS) for name, own in sets.items()]
+    columns = "paragraph long, size int, sketch long, " + ", ".join(f"band{b} long" for b in range(passages.BANDS))
+    shingles = spark.createDataFrame([(name, sorted(own)) for name, own in sets.items()], "paragraph long, shingles array<int>")
+    pairs = passages.similar_paragraphs(
+        spark.createDataFrame(rows, columns), lambda wanted: shingles.join(wanted.distinct(), "paragraph", "left_semi")
+    )
+    assert all(len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) for a, b in pairs.collect())
+    got = dict(map(tuple, connected_components(pairs).collect()))
+    assert got == {name: min(n for n in sets if band[n] == band[name]) for name in sets}
+
+
 def test_paragraphs_with_a_common_phrase_are_paired_by_their_rarest_shingles(spark):
     phrase = words(12, 1)
     rows = [(i, f"{phrase} {words(24, 100 + i)}") for i in range(1500)]
