@@ -43,11 +43,11 @@ class SeenMessages:
         """The messages of ``batch`` that no earlier batch had, each once; records them."""
         offset = F.col("offset" if "offset" in batch.columns else "seq") + 1  # the functions number from 1
         part = F.col("kafka_partition") if "kafka_partition" in batch.columns else F.lit(0)
-        rows = batch.withColumns(
-            {"_part": part, "_block": F.bitmap_bucket_number(offset), "_bit": F.bitmap_bit_position(offset)}
-        ).dropDuplicates(["_part", "_block", "_bit"])
+        places = {"_part": part, "_block": F.bitmap_bucket_number(offset), "_bit": F.bitmap_bit_position(offset)}
         before = self.read(batch_id - 1)
-        self._write(rows, before, batch_id)
+        self._write(batch.withColumns(places), before, batch_id)  # a bit may be set twice, so copies need no shuffle here
+        # Offsets come first, as they tell rows apart when these are sorted; partitions hardly do.
+        rows = batch.withColumns({"_offset": offset, "_part": part}).dropDuplicates(["_offset", "_part"]).withColumns(places)
         if before is not None:
             opened = before.where("bitmap is not null").select(F.col("part").alias("_part"), F.col("first").alias("_block"), "bitmap")
             ranges = before.where("bitmap is null").groupBy(F.col("part").alias("_part")).agg(F.collect_list(F.struct("first", "last")).alias("_ranges"))

@@ -82,21 +82,22 @@ def prediction_rows(observations: DataFrame, model: regression.LinearModel) -> D
 def process_reading_batch(
     batch: DataFrame, batch_id: int, tables: ReadingTables, model: regression.LinearModel
 ) -> None:
-    """Apply one micro-batch of reading messages to every table."""
+    """Apply one micro-batch of reading messages, each of them once, to every table.
+
+    The parsed batch is staged as a small table: every step reads only its columns,
+    in as few tasks as they need.  Only rejects keep their text there.
+    """
     spark = batch.sparkSession
-    parsed = parse_readings(batch).persist()
-    try:
-        parsed.where(F.col("reason").isNotNull()).select("seq", "reason", "value").write.mode(
-            "overwrite"
-        ).parquet(f"{tables.rejects}/batch_id={batch_id}")
-        valid = parsed.where(F.col("reason").isNull()).select(*OBSERVATION_COLUMNS).distinct()
-        rows = store.with_day(valid).persist()
-        try:
-            _apply_valid(spark, rows, batch_id, tables, model)
-        finally:
-            rows.unpersist()
-    finally:
-        parsed.unpersist()
+    invalid = F.col("reason").isNotNull()
+    parsed = store.with_day(parse_readings(batch).withColumn("value", F.when(invalid, F.col("value"))))
+    staged = tables.staging("parsed")
+    parsed.write.mode("overwrite").parquet(staged)
+    parsed = spark.read.schema(parsed.schema).parquet(staged)
+    parsed.where(invalid).select("seq", "reason", "value").write.mode("overwrite").parquet(
+        f"{tables.rejects}/batch_id={batch_id}"
+    )
+    rows = parsed.where(~invalid).select(*OBSERVATION_COLUMNS, "Day")
+    _apply_valid(spark, rows, batch_id, tables, model)
 
 
 def _apply_valid(spark, rows: DataFrame, batch_id: int, tables: ReadingTables, model) -> None:

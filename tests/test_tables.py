@@ -143,3 +143,16 @@ def test_streamed_archive_keeps_the_later_document(spark):
     lines = sources_archives.read_archive_files(spark, f"{tables.archive_text}/*", sources_archives.DAILY_ROWS)
     loaded = archive.reading_archive_load(lines.withColumn("line_id", F.monotonically_increasing_id()))
     assert [r["Temperature"] for r in loaded.collect()] == [12]
+
+
+def test_a_batch_of_readings_is_held_without_the_text_of_valid_ones(spark):
+    from nubila.plans.queries import STAND_IN_MODEL
+    from nubila.streaming.readings import ReadingTables, process_reading_batch
+
+    tables = ReadingTables(run_dir(spark, "test_held_batch"))
+    rows = [reading(1, "2025-10-01 10:00:00", 10), (2, "made-up text that is no reading")]
+    process_reading_batch(spark.createDataFrame(rows, "seq long, value string"), 0, tables, STAND_IN_MODEL)
+    held = {r["seq"]: r["value"] for r in spark.read.parquet(tables.staging("parsed")).collect()}
+    assert held == {1: None, 2: rows[1][1]}
+    assert [tuple(r) for r in spark.read.parquet(tables.rejects).select("seq", "reason", "value").collect()] == [(2, "not_json", rows[1][1])]
+    assert [r["seq"] for r in spark.read.parquet(tables.observations).collect()] == [1]
