@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nubila.functions.png import decode_png
-from nubila.operators.frames import CLASSES, parse_frames, to_tensor
+from nubila.operators.frames import CLASSES, TENSOR_HEIGHT, TENSOR_WIDTH, parse_frames, to_tensor
 
 
 def picture_features(tensors: np.ndarray) -> np.ndarray:
@@ -58,11 +58,12 @@ class LinearPictureModel:
 
 
 def _described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    tensor = np.empty((TENSOR_HEIGHT, TENSOR_WIDTH, 3), np.float32)
     for batch in batches:
         rows = []
         for seq, data in zip(batch["seq"], batch["png"]):
             try:
-                rows.append((seq, picture_features(to_tensor(decode_png(bytes(data)))[None])[0]))
+                rows.append((seq, picture_features(to_tensor(decode_png(bytes(data)), out=tensor)[None])[0]))
             except Exception:  # no readable picture
                 continue
         yield pd.DataFrame(rows, columns=["seq", "features"])
